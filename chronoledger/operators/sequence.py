@@ -114,6 +114,7 @@ def ordered_scan(
     running: dict[str, Column] | None = None,
     following: dict[str, Column] | None = None,
     hot_rows: int | None = None,
+    preceding_max: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Add, per row, running sums and next-row values within ``keys`` under ``order``.
 
@@ -121,6 +122,8 @@ def ordered_scan(
       of the addend in order (``F.lit(1)`` gives the row number).
     * ``following``: name -> expression; the output column is the expression's value on
       the next row of the same key, NULL on the last row.
+    * ``preceding_max``: name -> expression; the output column is the greatest value of the
+      expression over the rows before this one in the same key (NULL for the first row).
     * ``split_value``: a number that never decreases along ``order`` within a key (NULL
       only where such rows sort first).
 
@@ -131,6 +134,7 @@ def ordered_scan(
     """
     running = running or {}
     following = following or {}
+    preceding_max = preceding_max or {}
     spark = df.sparkSession
     hot_rows = hot_rows or hot_rows_setting(spark)
 
@@ -139,13 +143,15 @@ def ordered_scan(
         base = base.withColumn(f"_f_{name}", expr)
     for name, expr in running.items():
         base = base.withColumn(f"_r_{name}", expr)
+    for name, expr in preceding_max.items():
+        base = base.withColumn(f"_m_{name}", expr)
 
     # 1. hot keys (one scalar reaches the driver: the largest number of chunks).
     counts = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > F.lit(hot_rows))
     parts_expr = (F.ceil(F.col("_n") / F.lit(hot_rows)) * F.lit(CHUNKS_PER_HOT_SHARE)).cast("int")
     max_parts = counts.agg(F.max(parts_expr)).first()[0]
     if max_parts is None:
-        return plain_ordered_scan(df, keys, order, running, following)
+        return plain_ordered_scan(df, keys, order, running, following, preceding_max)
     grid = min(int(max_parts), MAX_GRID)
 
     # 2. cut points per hot key from approximate quantiles, thinned to the key's own need.
@@ -185,12 +191,17 @@ def ordered_scan(
         scanned = scanned.withColumn(f"_local_{name}", F.sum(f"_r_{name}").over(w_run))
     for name in following:
         scanned = scanned.withColumn(f"_lnext_{name}", F.lead(f"_f_{name}").over(w))
+    for name in preceding_max:
+        scanned = scanned.withColumn(
+            f"_lmax_{name}", F.max(f"_m_{name}").over(w.rowsBetween(Window.unboundedPreceding, -1))
+        )
     if following:
         scanned = scanned.withColumn("_last_in_chunk", F.lead(F.lit(True), 1, False).over(w) == F.lit(False))
 
     # 4. stitch chunks of hot keys.
     hot_rows_df = bucketed.where(F.col("_is_hot"))
     chunk_aggs = [F.sum(f"_r_{name}").alias(f"_tot_{name}") for name in running]
+    chunk_aggs += [F.max(f"_m_{name}").alias(f"_max_{name}") for name in preceding_max]
     if following:
         first = F.min(
             F.struct(order_struct(order).alias("o"), *[F.col(f"_f_{n}").alias(n) for n in following])
@@ -206,6 +217,11 @@ def ordered_scan(
             f"_off_{name}", F.sum(f"_tot_{name}").over(wc.rowsBetween(Window.unboundedPreceding, -1))
         )
         stitch_cols.append(f"_off_{name}")
+    for name in preceding_max:
+        chunks = chunks.withColumn(
+            f"_pmax_{name}", F.max(f"_max_{name}").over(wc.rowsBetween(Window.unboundedPreceding, -1))
+        )
+        stitch_cols.append(f"_pmax_{name}")
     if following:
         chunks = chunks.withColumn("_next_first", F.lead("_first").over(wc))
         stitch_cols.append("_next_first")
@@ -219,7 +235,9 @@ def ordered_scan(
             name,
             F.when(F.col("_last_in_chunk"), F.col(f"_next_first.{name}")).otherwise(F.col(f"_lnext_{name}")),
         )
-    keep = list(df.columns) + list(running) + list(following)
+    for name in preceding_max:
+        out = out.withColumn(name, F.greatest(F.col(f"_lmax_{name}"), F.col(f"_pmax_{name}")))
+    keep = list(df.columns) + list(running) + list(following) + list(preceding_max)
     return out.select(*keep)
 
 
@@ -229,10 +247,13 @@ def plain_ordered_scan(
     order: list[SortTerm],
     running: dict[str, Column] | None = None,
     following: dict[str, Column] | None = None,
+    preceding_max: dict[str, Column] | None = None,
 ) -> DataFrame:
     """The same result with one window per key, for small inputs and as a test reference."""
     w = Window.partitionBy(*keys).orderBy(*[t.sort_expr() for t in order])
     out = df
+    for name, expr in (preceding_max or {}).items():
+        out = out.withColumn(name, F.max(expr).over(w.rowsBetween(Window.unboundedPreceding, -1)))
     for name, expr in (running or {}).items():
         out = out.withColumn(name, F.sum(expr).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     for name, expr in (following or {}).items():
