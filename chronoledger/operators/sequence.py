@@ -54,17 +54,11 @@ class SortTerm:
     def struct_fields(self, i: int) -> list[Column]:
         """Fields whose ascending comparison reproduces this term (for ``min`` over structs)."""
         null_rank = self.expr.isNotNull() if self.nulls_first else self.expr.isNull()
-        value = self.expr
-        if not self.ascending:
-            value = -_as_number(value)
+        # descending terms are numeric, so negating flips their order
+        value = self.expr if self.ascending else -self.expr
         return [null_rank.alias(f"n{i}"), value.alias(f"v{i}")]
 
 
-def _as_number(c: Column) -> Column:
-    """Descending terms must be numeric; negating flips their order."""
-    return c
-
-
 def asc(c: Column | str, nulls_first: bool = True) -> SortTerm:
     return SortTerm(F.col(c) if isinstance(c, str) else c, True, nulls_first)
 

@@ -12,7 +12,6 @@ No watermark is used: late rows are never dropped, they are merged where they be
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import history as H
