@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 
 def valid_at(at, from_col: str = "effective_from_date", to_col: str = "effective_to_date", closed: str = "both") -> Column:
-    """True when ``at`` lies in the row's validity; a NULL bound makes it false.
+    """True when ``at`` lies in the row's validity; a NULL bound makes it NULL, which a
+    filter treats as false. Plain comparisons so that Parquet scans can skip row groups.
 
     ``closed="both"`` reads ``[from, to]`` (effective-dated inputs);
     ``closed="left"`` reads ``[from, to)`` (versions of the order history).
@@ -20,4 +21,4 @@ def valid_at(at, from_col: str = "effective_from_date", to_col: str = "effective
         cond = (lo <= at_col) & (at_col < hi)
     else:
         raise ValueError(f"unknown interval closure {closed!r}")
-    return F.coalesce(cond, F.lit(False))
+    return cond

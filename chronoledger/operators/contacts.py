@@ -271,26 +271,26 @@ def first_ranked(dup_marked: DataFrame, dialect: Dialect, prefer_unique: bool, n
     )
 
 
-def phone_mart(
-    party: DataFrame,
-    type_dict: DataFrame,
-    contact: DataFrame,
-    links: DataFrame,
-    as_of,
-    dialect: Dialect = NORMALIZED,
-) -> DataFrame:
-    """The contact mart of current individual customers (columns :data:`MART_COLS`).
+def flagged_contacts(contact: DataFrame, links: DataFrame, dialect: Dialect = NORMALIZED) -> DataFrame:
+    """Mapped contacts with duplicate counts and the two rank-1 marks (``_win_dup``, ``_win_phone``).
 
-    Each mapped row appears once per current-party row of its master customer; the main
-    flags go to the first copy of the rank-1 row.
+    None of this depends on the run date, so several mart builds can share it.
     """
     mapped = with_duplicate_counts(mapped_contacts(contact, links))
     winners = first_ranked(mapped, dialect, True, "_win_dup").join(
         first_ranked(mapped, dialect, False, "_win_phone"), ["mdm_customer_rk", "contact_id"], "full"
     )
-    flagged = mapped.join(winners, ["mdm_customer_rk", "contact_id"], "left")
-    parties = party_copies(current_parties(party, type_dict, as_of))
-    rows = flagged.join(parties, F.col("mdm_customer_rk") == F.col("_party_rk"), "inner")
+    return mapped.join(winners, ["mdm_customer_rk", "contact_id"], "left")
+
+
+def mart_rows(flagged: DataFrame, parties: DataFrame, dialect: Dialect = NORMALIZED) -> DataFrame:
+    """Mart rows (columns :data:`MART_COLS`) of flagged contacts whose master is a current party.
+
+    Each mapped row appears once per current-party row of its master customer; the main
+    flags go to the first copy of the rank-1 row.
+    """
+    counts = party_copies(parties)
+    rows = flagged.join(counts, F.col("mdm_customer_rk") == F.col("_party_rk"), "inner")
     # copies of one mapped row: the first copy (times each party row) carries the main flags
     total = F.col(COPIES) * F.col("_party_rows")
     exploded = rows.withColumn("_i", F.explode(F.sequence(F.lit(1), total.cast("int"))))
@@ -315,6 +315,19 @@ def phone_mart(
     )
 
 
+def phone_mart(
+    party: DataFrame,
+    type_dict: DataFrame,
+    contact: DataFrame,
+    links: DataFrame,
+    as_of,
+    dialect: Dialect = NORMALIZED,
+) -> DataFrame:
+    """The contact mart of current individual customers at ``as_of``."""
+    flagged = flagged_contacts(contact, links, dialect)
+    return mart_rows(flagged, current_parties(party, type_dict, as_of), dialect)
+
+
 def main_phone(party: DataFrame, type_dict: DataFrame, contact: DataFrame, links: DataFrame, as_of,
                dialect: Dialect = NORMALIZED) -> DataFrame:
     """Each current individual's main phone (rank 1 without the duplicate key).

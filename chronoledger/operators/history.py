@@ -221,6 +221,20 @@ def merge_chained(hist: DataFrame, stage: DataFrame, hot_rows: int | None = None
     return kept.select(*HIST_COLS).unionByName(rebuilt.select(*HIST_COLS))
 
 
+def load_increment(log: DataFrame, hist: DataFrame, mode: str = "chained", hot_rows: int | None = None) -> DataFrame:
+    """One scheduled load: stage the unseen log rows and merge them with ``mode`` rules.
+
+    ``mode="reference"`` closes and appends as the original loads do; ``mode="chained"``
+    re-chains the touched keys. Repeating a load on its own output changes nothing.
+    """
+    stage = stage_changes(log, hist)
+    if mode == "reference":
+        return merge_reference(hist, stage)
+    if mode == "chained":
+        return merge_chained(hist, stage, hot_rows=hot_rows)
+    raise ValueError(f"unknown merge mode {mode!r}")
+
+
 def last_change(changes: DataFrame, order: list[SortTerm] | None = None) -> DataFrame:
     """Each key's last distinct change by ``order`` (default: capture order).
 

@@ -29,7 +29,7 @@ def status_durations(chained: DataFrame) -> DataFrame:
     )
 
 
-def status_duration_quantiles(chained: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def status_duration_quantiles(chained: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of closed durations per status.
 
     ``percentile_approx`` returns observed values within about ``n / accuracy`` ranks of

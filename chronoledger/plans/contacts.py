@@ -41,8 +41,12 @@ def build_phone_mart(spark: SparkSession, d: str, as_of=RUN_DATE, dialect: K.Dia
 
 def replace_phone_mart(spark: SparkSession, d: str, out_dir: str, as_of=RUN_DATE,
                        dialect: K.Dialect = K.NORMALIZED) -> DataFrame:
-    """Replace the mart table at ``out_dir`` with a fresh build and return it."""
-    build_phone_mart(spark, d, as_of, dialect).to(PHONE_MART).write.mode("overwrite").parquet(out_dir)
+    """Replace the mart table at ``out_dir`` with a fresh build and return it.
+
+    Rows are written sorted by customer and start date within each file.
+    """
+    mart = build_phone_mart(spark, d, as_of, dialect).to(PHONE_MART)
+    mart.sortWithinPartitions("mdm_customer_rk", "business_start_dt").write.mode("overwrite").parquet(out_dir)
     return spark.read.schema(PHONE_MART).parquet(out_dir)
 
 
@@ -64,8 +68,17 @@ def phone_mart_sqlite(spark: SparkSession, d: str) -> DataFrame:
 
 def phone_mart_changes(spark: SparkSession, d: str, before=RUN_DATE - dt.timedelta(days=1),
                        after=RUN_DATE) -> DataFrame:
-    """Change feed of the mart between runs on ``before`` and ``after``."""
-    return K.mart_changes(build_phone_mart(spark, d, before), build_phone_mart(spark, d, after))
+    """Change feed of the mart between runs on ``before`` and ``after``.
+
+    Duplicate counts and rankings do not depend on the run date, so they are computed
+    once; only the current parties differ between the two builds.
+    """
+    party, type_dict, contact, links = _inputs(spark, d)
+    flagged = K.flagged_contacts(contact, links)
+    return K.mart_changes(
+        K.mart_rows(flagged, K.current_parties(party, type_dict, before)),
+        K.mart_rows(flagged, K.current_parties(party, type_dict, after)),
+    )
 
 
 def current_parties(spark: SparkSession, d: str, as_of=RUN_DATE) -> DataFrame:

@@ -20,7 +20,8 @@ from ..operators import changes as C
 from ..operators import history as H
 from ..operators import lifecycle as LC
 from ..operators import quality as Q
-from ..schemas import HIST_COLS, LOG_COLS, ORDER_COLS, ORDER_DATA_CHANGES, ORDER_DATA_HIST, ORDER_DATA_STAGE
+from ..operators.calendar import calendar_attributes, days_between
+from ..schemas import DIM_DATE, HIST_COLS, LOG_COLS, ORDER_COLS, ORDER_DATA_CHANGES, ORDER_DATA_HIST, ORDER_DATA_STAGE
 from ..session import work_path
 from ..sources import versioned
 from ..sources.tables import load, reload_table
@@ -60,14 +61,13 @@ def epoch_text(spark: SparkSession, d: str) -> DataFrame:
     return ts.select("ts", epoch_text_expr("ts").alias("epoch_text"))
 
 
-def stage_changes(spark: SparkSession, d: str) -> DataFrame:
-    """Log rows history has not seen, with fingerprints."""
-    return H.stage_changes(_log(spark, d), _hist(spark, d))
+def stage_changes(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    """Stage the log rows history has not seen, with fingerprints.
 
-
-def reload_stage(spark: SparkSession, d: str, stage_dir: str) -> DataFrame:
-    """Truncate and reload the stage table with the unseen rows; returns the stage table."""
-    reload_table(stage_changes(spark, d), stage_dir, ORDER_DATA_STAGE)
+    The stage table ``<out>/stage`` is truncated and reloaded with them, and returned.
+    """
+    stage_dir = f"{_work(spark, 'stage_changes', out_dir)}/stage"
+    reload_table(H.stage_changes(_log(spark, d), _hist(spark, d)), stage_dir, ORDER_DATA_STAGE)
     return spark.read.schema(ORDER_DATA_STAGE).parquet(stage_dir)
 
 
@@ -205,6 +205,18 @@ def history_reference_daily_replay(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def date_dimension(spark: SparkSession, d: str) -> DataFrame:
+    """The calendar dimension over every day the change log's timestamps touch.
+
+    The span (least to greatest date among create, update and capture times) is derived
+    from the log, so the calendar always covers the facts that join to it.
+    """
+    log = _log(spark, d)
+    days = F.explode(F.array(F.to_date("create_dttm"), F.to_date("update_dttm"), F.to_date("updated_dttm")))
+    span = log.select(days.alias("day")).agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
+    return calendar_attributes(days_between(span)).to(DIM_DATE)
+
+
 # --- chained history reads ----------------------------------------------------------
 
 

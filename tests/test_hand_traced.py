@@ -140,6 +140,7 @@ def test_fingerprint_nulls_and_fractions(spark):
 
 
 # --- phone mart -----------------------------------------------------------------------
+# Customers, links and phone numbers below are made up for the test.
 
 D = dt.date
 OPEN_D = D(2999, 12, 31)
