@@ -277,10 +277,33 @@ def flagged_contacts(contact: DataFrame, links: DataFrame, dialect: Dialect = NO
     None of this depends on the run date, so several mart builds can share it.
     """
     mapped = with_duplicate_counts(mapped_contacts(contact, links))
-    winners = first_ranked(mapped, dialect, True, "_win_dup").join(
-        first_ranked(mapped, dialect, False, "_win_phone"), ["mdm_customer_rk", "contact_id"], "full"
+    return mapped.join(rank_one_marks(mapped, dialect), ["mdm_customer_rk", "contact_id"], "left")
+
+
+def rank_one_marks(dup_marked: DataFrame, dialect: Dialect = NORMALIZED) -> DataFrame:
+    """Rank-1 contacts of both rankings in one aggregation per customer.
+
+    One row per ``(mdm_customer_rk, contact_id)`` that wins at least one ranking, with
+    ``_win_dup`` and ``_win_phone`` marks (NULL where it does not win).
+    """
+    def best(prefer_unique: bool) -> Column:
+        order = rank_order(dialect, prefer_unique)
+        return F.min(F.struct(order_struct(order).alias("o"), F.col("contact_id").alias("cid")))["cid"]
+
+    both = dup_marked.groupBy("mdm_customer_rk").agg(best(True).alias("_dup"), best(False).alias("_phone"))
+    same = F.col("_dup") == F.col("_phone")
+    picks = F.when(
+        same, F.array(F.struct(F.col("_dup").alias("contact_id"), F.lit(True).alias("d"), F.lit(True).alias("p")))
+    ).otherwise(
+        F.array(
+            F.struct(F.col("_dup").alias("contact_id"), F.lit(True).alias("d"), F.lit(None).cast("boolean").alias("p")),
+            F.struct(F.col("_phone").alias("contact_id"), F.lit(None).cast("boolean").alias("d"), F.lit(True).alias("p")),
+        )
+    )
+    return both.select("mdm_customer_rk", F.explode(picks).alias("w")).select(
+        "mdm_customer_rk", F.col("w.contact_id").alias("contact_id"),
+        F.col("w.d").alias("_win_dup"), F.col("w.p").alias("_win_phone"),
     )
-    return mapped.join(winners, ["mdm_customer_rk", "contact_id"], "left")
 
 
 def mart_rows(flagged: DataFrame, parties: DataFrame, dialect: Dialect = NORMALIZED) -> DataFrame:
