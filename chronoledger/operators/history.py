@@ -173,12 +173,14 @@ def split_rejected(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.where(ok), rows.where(~F.coalesce(ok, F.lit(False)))
 
 
-def chain_versions(changes: DataFrame, hot_rows: int | None = None) -> DataFrame:
+def chain_versions(changes: DataFrame, hot_rows: int | None = None, raw: DataFrame | None = None) -> DataFrame:
     """Chained versions of distinct, valid changes (see :func:`split_rejected`).
 
     Each change is valid from its effective time until the next change of its key takes
     effect, the last one until the open end. The next-change lookup runs as a skew-aware
     ordered scan, so a key with a large share of the log is split over many tasks.
+    ``raw`` (the rows before de-duplication) lets the scan find hot keys from the key
+    column alone.
     """
     eff = effective_time()
     scanned = ordered_scan(
@@ -188,6 +190,7 @@ def chain_versions(changes: DataFrame, hot_rows: int | None = None) -> DataFrame
         split_value=epoch_micros(eff),
         following={"_next_eff": eff},
         hot_rows=hot_rows,
+        key_counts_from=raw,
     )
     is_delete = F.col("operation_cd") == "D"
     hashed = with_row_hash(scanned)
@@ -204,7 +207,15 @@ def chain_versions(changes: DataFrame, hot_rows: int | None = None) -> DataFrame
 def chained_history(*sources: DataFrame, hot_rows: int | None = None) -> DataFrame:
     """The chained history of all changes in the given logs and histories."""
     valid, _ = split_rejected(distinct_changes(*sources))
-    return chain_versions(valid, hot_rows=hot_rows)
+    return chain_versions(valid, hot_rows=hot_rows, raw=raw_keys(*sources))
+
+
+def raw_keys(*sources: DataFrame) -> DataFrame:
+    """The key column of all input rows, repeats kept (upper bounds for per-key counts)."""
+    keys = sources[0].select(KEY)
+    for other in sources[1:]:
+        keys = keys.unionByName(other.select(KEY))
+    return keys
 
 
 def merge_chained(hist: DataFrame, stage: DataFrame, hot_rows: int | None = None) -> DataFrame:
@@ -217,7 +228,9 @@ def merge_chained(hist: DataFrame, stage: DataFrame, hot_rows: int | None = None
     touched = staged_ok.select(KEY).distinct()
     kept = hist.join(touched, KEY, "left_anti")
     touched_hist = hist.join(touched, KEY, "left_semi")
-    rebuilt = chain_versions(distinct_changes(touched_hist, staged_ok), hot_rows=hot_rows)
+    rebuilt = chain_versions(
+        distinct_changes(touched_hist, staged_ok), hot_rows=hot_rows, raw=raw_keys(touched_hist, staged_ok)
+    )
     return kept.select(*HIST_COLS).unionByName(rebuilt.select(*HIST_COLS))
 
 

@@ -45,8 +45,12 @@ def status_duration_quantiles(chained: DataFrame, accuracy: int = 1_000) -> Data
     )
 
 
-def with_next_change(changes: DataFrame, order=None, hot_rows: int | None = None) -> DataFrame:
-    """Distinct changes of non-null keys with the next change's operation, status and capture time."""
+def with_next_change(changes: DataFrame, order=None, hot_rows: int | None = None,
+                     raw: DataFrame | None = None) -> DataFrame:
+    """Distinct changes of non-null keys with the next change's operation, status and capture time.
+
+    ``raw`` (rows before de-duplication) lets hot keys be found from the key column alone.
+    """
     order = order or capture_order()
     return ordered_scan(
         changes.where(F.col(KEY).isNotNull()),
@@ -59,6 +63,7 @@ def with_next_change(changes: DataFrame, order=None, hot_rows: int | None = None
             "next_updated": F.col("updated_dttm"),
         },
         hot_rows=hot_rows,
+        key_counts_from=raw,
     )
 
 

@@ -130,7 +130,8 @@ def order_history_load_chained(spark: SparkSession, d: str, out_dir: str | None
     rows = H.distinct_changes(_log(spark, d), base)
     valid, rejected = H.split_rejected(rows)
     rejected.write.mode("overwrite").parquet(f"{out}/rejected")
-    path = versioned.publish(H.chain_versions(valid), hist_dir, ORDER_DATA_HIST)
+    raw = H.raw_keys(_log(spark, d), base)
+    path = versioned.publish(H.chain_versions(valid, raw=raw), hist_dir, ORDER_DATA_HIST)
     return spark.read.schema(ORDER_DATA_HIST).parquet(path)
 
 
@@ -298,12 +299,12 @@ def approx_status_duration_quantiles(spark: SparkSession, d: str) -> DataFrame:
 
 def order_status_transitions(spark: SparkSession, d: str) -> DataFrame:
     valid, _ = H.split_rejected(H.distinct_changes(_log(spark, d)))
-    return LC.status_transitions(LC.with_next_change(valid, H.chain_order()))
+    return LC.status_transitions(LC.with_next_change(valid, H.chain_order(), raw=H.raw_keys(_log(spark, d))))
 
 
 def final_status_violations(spark: SparkSession, d: str) -> DataFrame:
     rows = H.distinct_changes(_log(spark, d))
-    return LC.final_status_violations(LC.with_next_change(rows, H.capture_order()))
+    return LC.final_status_violations(LC.with_next_change(rows, H.capture_order(), raw=H.raw_keys(_log(spark, d))))
 
 
 def order_lifecycle_summary(spark: SparkSession, d: str) -> DataFrame:
@@ -323,8 +324,9 @@ def timestamp_consistency_check(spark: SparkSession, d: str) -> DataFrame:
 
 
 def order_daily_status_counts(spark: SparkSession, d: str) -> DataFrame:
-    valid, _ = H.split_rejected(H.distinct_changes(_log(spark, d)))
-    return LC.daily_status_counts(H.chain_versions(valid), valid)
+    log = _log(spark, d)
+    valid, _ = H.split_rejected(H.distinct_changes(log))
+    return LC.daily_status_counts(H.chain_versions(valid, raw=H.raw_keys(log)), valid)
 
 
 def order_changes_by_calendar(spark: SparkSession, d: str) -> DataFrame:
