@@ -92,6 +92,23 @@ def final_status_violations(with_next: DataFrame) -> DataFrame:
     )
 
 
+def delivery_times(chained: DataFrame, status: str = "delivered") -> DataFrame:
+    """Time from creation to the first version with ``status``, per order instance.
+
+    A reused key starts a new instance, so instances are ``(order_id, create_dttm)``.
+    Only non-delete versions with exactly ``status`` count; instances never delivered
+    are absent.
+    """
+    hits = chained.where(
+        (F.col("status_nm") == F.lit(status)) & (F.col("operation_cd") != "D") & F.col("create_dttm").isNotNull()
+    )
+    first = hits.groupBy(KEY, "create_dttm").agg(F.min("valid_from_dttm").alias("delivered_dttm"))
+    return first.select(
+        KEY, "create_dttm", "delivered_dttm",
+        seconds_between(F.col("create_dttm"), F.col("delivered_dttm")).alias("delivery_seconds"),
+    )
+
+
 def lifecycle_summary(log: DataFrame) -> DataFrame:
     """One line per order: first and last capture, changes, deletes and the final change."""
     rows = distinct_changes(log).where(F.col(KEY).isNotNull())

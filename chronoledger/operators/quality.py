@@ -114,6 +114,32 @@ def overlapping_versions(hist: DataFrame, hot_rows: int | None = None) -> DataFr
     )
 
 
+def version_gaps(hist: DataFrame, hot_rows: int | None = None) -> DataFrame:
+    """Per key, the stretches of time between its first start and last end that no version covers.
+
+    Versions are half-open ``[from, to)`` over rows with a non-null key and bounds, empty
+    ones included as points. Sorted by start, a gap follows a row when the greatest end so
+    far is before the next start. ``gaps`` counts them and ``gap_seconds`` sums their length.
+    """
+    rows = hist.where(
+        F.col(KEY).isNotNull() & F.col("valid_from_dttm").isNotNull() & F.col("valid_to_dttm").isNotNull()
+    ).select(KEY, "valid_from_dttm", "valid_to_dttm")
+    scanned = ordered_scan(
+        rows,
+        keys=[KEY],
+        order=[asc("valid_from_dttm"), asc("valid_to_dttm")],
+        split_value=epoch_micros(F.col("valid_from_dttm")),
+        following={"_next_from": F.col("valid_from_dttm")},
+        preceding_max={"_prev_to": F.col("valid_to_dttm")},
+        hot_rows=hot_rows,
+    )
+    reach = F.greatest(F.col("_prev_to"), F.col("valid_to_dttm"))
+    gaps = scanned.where(F.col("_next_from") > reach).select(
+        KEY, seconds_between(reach, F.col("_next_from")).alias("_gap")
+    )
+    return gaps.groupBy(KEY).agg(F.count(F.lit(1)).alias("gaps"), F.sum("_gap").cast("double").alias("gap_seconds"))
+
+
 def key_skew(log: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Keys holding more than ``min_share`` of all log rows (NULL keys count in the total)."""
     total = log.agg(F.count(F.lit(1))).scalar()

@@ -278,6 +278,16 @@ def history_overlaps(spark: SparkSession, d: str) -> DataFrame:
     return Q.overlapping_versions(_hist(spark, d))
 
 
+def history_gaps(spark: SparkSession, d: str) -> DataFrame:
+    """Per order, the uncovered stretches between its stored history versions."""
+    return Q.version_gaps(_hist(spark, d))
+
+
+def order_delivery_times(spark: SparkSession, d: str) -> DataFrame:
+    """Seconds from creation to first delivery per order instance, from the chained history."""
+    return LC.delivery_times(_chained_log(spark, d))
+
+
 def history_hash_check(spark: SparkSession, d: str) -> DataFrame:
     return Q.hash_mismatches(_hist(spark, d))
 
