@@ -35,6 +35,7 @@ def _inputs(spark: SparkSession, d: str):
 
 
 def build_phone_mart(spark: SparkSession, d: str, as_of=RUN_DATE, dialect: K.Dialect = K.NORMALIZED) -> DataFrame:
+    """The contact mart at ``as_of`` under ``dialect``, without writing it."""
     party, type_dict, contact, links = _inputs(spark, d)
     return K.phone_mart(party, type_dict, contact, links, as_of, dialect)
 
@@ -82,11 +83,13 @@ def phone_mart_changes(spark: SparkSession, d: str, before=RUN_DATE - dt.timedel
 
 
 def current_parties(spark: SparkSession, d: str, as_of=RUN_DATE) -> DataFrame:
+    """Customer versions that are current individuals from the master source on the run date."""
     party, type_dict, _, _ = _inputs(spark, d)
     return K.current_parties(party, type_dict, as_of)
 
 
 def resolve_master_keys(spark: SparkSession, d: str) -> DataFrame:
+    """Each contact's master customer key, one row per master-source link (own key when unlinked)."""
     _, _, contact, links = _inputs(spark, d)
     mapped = K.mapped_contacts(contact, links)
     return K.expand_copies(mapped).select("contact_id", "counterparty_rk", "mdm_customer_rk")
@@ -107,6 +110,7 @@ def duplicate_phone_counts(spark: SparkSession, d: str) -> DataFrame:
 
 
 def rank_main_dup(spark: SparkSession, d: str) -> DataFrame:
+    """Per master customer, row numbers of its contacts with non-duplicate numbers first."""
     _, _, contact, links = _inputs(spark, d)
     marked = K.with_duplicate_counts(K.mapped_contacts(contact, links))
     ranked = K.rank_contacts(marked, K.NORMALIZED, prefer_unique=True, name="main_dup_rn")
@@ -114,6 +118,7 @@ def rank_main_dup(spark: SparkSession, d: str) -> DataFrame:
 
 
 def rank_main_phone(spark: SparkSession, d: str) -> DataFrame:
+    """Per master customer, row numbers of its contacts by trust, quality, source, type and recency."""
     _, _, contact, links = _inputs(spark, d)
     mapped = K.mapped_contacts(contact, links).withColumn("cnt_dubl_phone", F.lit(None).cast("long"))
     ranked = K.rank_contacts(mapped, K.NORMALIZED, prefer_unique=False, name="main_phone_rn")
@@ -121,11 +126,13 @@ def rank_main_phone(spark: SparkSession, d: str) -> DataFrame:
 
 
 def customer_main_phone(spark: SparkSession, d: str, as_of=RUN_DATE) -> DataFrame:
+    """The main phone of every current individual customer, once per current customer version."""
     party, type_dict, contact, links = _inputs(spark, d)
     return K.main_phone(party, type_dict, contact, links, as_of)
 
 
 def contact_priority_codes(spark: SparkSession, d: str) -> DataFrame:
+    """Each contact's source and type priority ranks (NULL for codes the lists do not know)."""
     contact = load(spark, d, "counterparty_contact")
     return contact.select(
         "contact_id",
@@ -135,6 +142,7 @@ def contact_priority_codes(spark: SparkSession, d: str) -> DataFrame:
 
 
 def contacts_valid_at(spark: SparkSession, d: str, as_of=RUN_DATE) -> DataFrame:
+    """Contacts in force on the run date under closed validity intervals."""
     return load(spark, d, "counterparty_contact").where(valid_at(as_of))
 
 
@@ -153,14 +161,17 @@ def shared_phone_numbers(spark: SparkSession, d: str) -> DataFrame:
 
 
 def master_key_resolution_transitive(spark: SparkSession, d: str) -> DataFrame:
+    """Each linked customer's final master key through chains of master-source links."""
     return M.resolve_transitive(load(spark, d, "counterparty_x_uniq_counterparty"))
 
 
 def master_key_conflicts(spark: SparkSession, d: str) -> DataFrame:
+    """Customers linked to more than one master-source row, with how many distinct masters."""
     return M.master_key_conflicts(load(spark, d, "counterparty_x_uniq_counterparty"))
 
 
 def party_version_conflicts(spark: SparkSession, d: str, as_of=RUN_DATE) -> DataFrame:
+    """Customers with more than one version in force on the run date."""
     return M.party_version_conflicts(load(spark, d, "counterparty"), as_of)
 
 

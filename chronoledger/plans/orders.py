@@ -271,10 +271,12 @@ def history_deduplicate(spark: SparkSession, d: str) -> DataFrame:
 
 
 def history_open_version_conflicts(spark: SparkSession, d: str) -> DataFrame:
+    """Orders holding two or more open versions in the stored history, with how many are tombstones."""
     return Q.open_version_conflicts(_hist(spark, d))
 
 
 def history_overlaps(spark: SparkSession, d: str) -> DataFrame:
+    """Per order, how many stored versions overlap another version of the same order."""
     return Q.overlapping_versions(_hist(spark, d))
 
 
@@ -289,6 +291,7 @@ def order_delivery_times(spark: SparkSession, d: str) -> DataFrame:
 
 
 def history_hash_check(spark: SparkSession, d: str) -> DataFrame:
+    """Stored history rows whose fingerprint differs from the one recomputed from their six change columns."""
     return Q.hash_mismatches(_hist(spark, d))
 
 
@@ -300,78 +303,96 @@ def _chained_log(spark: SparkSession, d: str) -> DataFrame:
 
 
 def order_status_durations(spark: SparkSession, d: str) -> DataFrame:
+    """Versions, total and mean seconds per status over closed, non-deleted versions of the chained history."""
     return LC.status_durations(_chained_log(spark, d))
 
 
 def approx_status_duration_quantiles(spark: SparkSession, d: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of time spent per status (closed versions)."""
     return LC.status_duration_quantiles(_chained_log(spark, d))
 
 
 def order_status_transitions(spark: SparkSession, d: str) -> DataFrame:
+    """Counts of status-to-status moves between consecutive non-delete versions of the chained history."""
     valid, _ = H.split_rejected(H.distinct_changes(_log(spark, d)))
     return LC.status_transitions(LC.with_next_change(valid, H.chain_order(), raw=H.raw_keys(_log(spark, d))))
 
 
 def final_status_violations(spark: SparkSession, d: str) -> DataFrame:
+    """Updates captured right after an order reached a final status, which the source should have refused."""
     rows = H.distinct_changes(_log(spark, d))
     return LC.final_status_violations(LC.with_next_change(rows, H.capture_order(), raw=H.raw_keys(_log(spark, d))))
 
 
 def order_lifecycle_summary(spark: SparkSession, d: str) -> DataFrame:
+    """One line per order: first and last capture, number of changes and deletes, and the last change."""
     return LC.lifecycle_summary(_log(spark, d))
 
 
 def deleted_orders(spark: SparkSession, d: str) -> DataFrame:
+    """Every captured deletion with the deleted row's last state and whether the key was inserted again later."""
     return LC.deleted_orders(_log(spark, d))
 
 
 def reused_order_keys(spark: SparkSession, d: str) -> DataFrame:
+    """Order keys inserted again after their first delete, with the first reuse and how many reinserts."""
     return LC.reused_keys(_log(spark, d))
 
 
 def timestamp_consistency_check(spark: SparkSession, d: str) -> DataFrame:
+    """Log rows whose timestamps contradict each other, with the first rule they break."""
     return Q.timestamp_issues(_log(spark, d))
 
 
 def order_daily_status_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Live orders per status at the end of every day the log covers, from the chained history."""
     log = _log(spark, d)
     valid, _ = H.split_rejected(H.distinct_changes(log))
     return LC.daily_status_counts(H.chain_versions(valid, raw=H.raw_keys(log)), valid)
 
 
 def order_changes_by_calendar(spark: SparkSession, d: str) -> DataFrame:
+    """Daily change counts per operation with calendar attributes of the capture date."""
     return LC.changes_by_calendar(_log(spark, d))
 
 
 def orders_created_by_fiscal_month(spark: SparkSession, d: str) -> DataFrame:
+    """Order creations (a reused key counts again) per fiscal year and calendar month."""
     return LC.created_by_fiscal_month(_log(spark, d))
 
 
 def change_rate_10min(spark: SparkSession, d: str) -> DataFrame:
+    """Log rows per operation in the 10-minute windows of the load schedule, aligned to midnight."""
     return LC.change_rate(_log(spark, d), 10)
 
 
 def approx_distinct_orders_per_day(spark: SparkSession, d: str) -> DataFrame:
+    """Approximate distinct orders changed per capture day (HyperLogLog++ sketches)."""
     return LC.approx_orders_per_day(_log(spark, d))
 
 
 def key_skew_report(spark: SparkSession, d: str) -> DataFrame:
+    """Order keys holding more than 1% of all log rows, so loads can plan for them."""
     return Q.key_skew(_log(spark, d))
 
 
 def duplicate_log_rows(spark: SparkSession, d: str) -> DataFrame:
+    """Log rows delivered more than once, with their number of copies."""
     return Q.duplicate_log_rows(_log(spark, d))
 
 
 def late_changes(spark: SparkSession, d: str) -> DataFrame:
+    """Unseen log rows captured before the history's high-water mark, with how far behind it they are."""
     return Q.late_changes(_log(spark, d), _hist(spark, d))
 
 
 def change_log_constraint_check(spark: SparkSession, d: str) -> DataFrame:
+    """Violation counts of the log's declared constraints and key; a checked sink refuses any non-zero count."""
     return Q.change_log_violations(_log(spark, d))
 
 
 def change_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Log rows per operation code (I, U and D always listed) and whether any exist."""
     return C.change_counts(_log(spark, d))
 
 
@@ -395,6 +416,7 @@ def change_log_ingest(spark: SparkSession, d: str, out_dir: str | None = None) -
 
 
 def next_order_key(spark: SparkSession, d: str) -> DataFrame:
+    """The key the source table hands out next: greatest key plus one, or 1 when empty."""
     return C.next_key(_orders(spark, d))
 
 
@@ -411,17 +433,20 @@ def _stand_in_deletes(table: DataFrame) -> DataFrame:
 
 
 def insert_rows(spark: SparkSession, d: str, n: int = 5, at=MUTATION_AT) -> DataFrame:
+    """The source table with ``n`` new orders appended under consecutive keys after the greatest one."""
     table, _ = C.insert_rows(_orders(spark, d), n, at)
     return table
 
 
 def update_rows(spark: SparkSession, d: str, at=MUTATION_AT + dt.timedelta(seconds=1)) -> DataFrame:
+    """The source table after setting 'delay' on keys divisible by 10 whose status allows an update."""
     table = _orders(spark, d)
     new_table, _ = C.update_rows(table, _stand_in_updates(table), at)
     return new_table
 
 
 def delete_rows(spark: SparkSession, d: str, at=MUTATION_AT + dt.timedelta(seconds=2)) -> DataFrame:
+    """The source table after removing every row of keys with remainder 1 modulo 10, whatever the status."""
     table = _orders(spark, d)
     new_table, _ = C.delete_rows(table, _stand_in_deletes(table), at)
     return new_table

@@ -134,6 +134,7 @@ def current_orders_view(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def current_orders_stream(spark: SparkSession, d: str, out_dir: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Process the whole change log as a stream into the current-orders table; return it."""
     out = out_dir or work_path(spark, "current_orders_stream", fresh=True)
     stream = read_log_stream(spark, table_path(d, "order_data_changes"), max_files_per_trigger)
     q = _run(stream, current_orders_handler(f"{out}/order_state"), f"{out}/_checkpoint")
