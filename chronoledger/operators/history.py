@@ -25,6 +25,7 @@ from ..functions.fingerprint import with_row_hash
 from ..functions.timestamps import epoch_micros, open_ts
 from ..schemas import HIST_COLS, LOG_COLS, ORDER_COLS
 from .sequence import SortTerm, asc, order_struct, ordered_scan
+from .sizing import at_most, broadcast_if_small
 
 KEY = "order_id"
 
@@ -78,6 +79,21 @@ def unseen_changes(log: DataFrame, hist: DataFrame) -> DataFrame:
     return log_rows(log).subtract(log_rows(hist))
 
 
+def unseen_batch_changes(batch: DataFrame, hist: DataFrame) -> DataFrame:
+    """:func:`unseen_changes` for a batch that is small next to the history.
+
+    When the batch passes a size check, the history rows equal to a batch row are found by
+    probing the history against the broadcast batch (no shuffle of the history), and the
+    difference is taken between the small sides. A large batch falls back to ``subtract``.
+    """
+    if not at_most(batch):
+        return unseen_changes(batch, hist)
+    rows = log_rows(batch).distinct()
+    h, b = log_rows(hist).alias("_h"), F.broadcast(rows).alias("_b")
+    seen = h.join(b, [F.col(f"_h.{c}").eqNullSafe(F.col(f"_b.{c}")) for c in LOG_COLS], "left_semi")
+    return rows.subtract(seen)
+
+
 def stage_changes(log: DataFrame, hist: DataFrame) -> DataFrame:
     """Staged rows: unseen distinct log rows, each with its fingerprint."""
     return with_row_hash(unseen_changes(log, hist))
@@ -126,21 +142,31 @@ def close_versions(hist: DataFrame, stage: DataFrame) -> DataFrame:
     Every history row is returned. Rows of a touched key at its greatest ``valid_from_dttm``
     (all ties, even if already closed) get ``valid_to_dttm`` = the greatest ``update_dttm``
     of the key's staged U and D rows.
+
+    A load touches few keys: when the touched set passes a size check it is broadcast, the
+    per-key maximum is taken over the touched keys' rows only, and the history is probed in
+    place instead of being shuffled. A large touched set falls back to shuffle joins.
     """
     closers = (
         stage.where(F.col(KEY).isNotNull() & F.col("operation_cd").isin("U", "D"))
         .groupBy(KEY)
         .agg(F.max("update_dttm").alias("_new_to"))
     )
+    small = at_most(stage)  # the touched keys are at most the staged rows
+    touched = F.broadcast(closers) if small else closers
     latest = (
         hist.where(F.col(KEY).isNotNull())
+        .join(touched.select(KEY), KEY, "left_semi")
         .groupBy(KEY)
         .agg(F.max("valid_from_dttm").alias("_latest_from"))
         .where(F.col("_latest_from").isNotNull())
     )
-    targets = latest.join(closers, KEY).select(
+    targets = latest.join(touched, KEY).select(
         F.col(KEY).alias("_t_key"), "_latest_from", "_new_to", F.lit(True).alias("_hit")
     )
+    if small:
+        # at most one row per touched key, so the same check bounds it
+        targets = F.broadcast(targets)
     joined = hist.join(
         targets,
         (hist[KEY] == targets["_t_key"]) & (hist["valid_from_dttm"] == targets["_latest_from"]),
@@ -226,6 +252,8 @@ def merge_chained(hist: DataFrame, stage: DataFrame, hot_rows: int | None = None
     """
     staged_ok, _ = split_rejected(log_rows(stage))
     touched = staged_ok.select(KEY).distinct()
+    if at_most(stage):  # the touched keys are at most the staged rows
+        touched = F.broadcast(touched)
     kept = hist.join(touched, KEY, "left_anti")
     touched_hist = hist.join(touched, KEY, "left_semi")
     rebuilt = chain_versions(

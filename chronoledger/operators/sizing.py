@@ -16,3 +16,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def at_most(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``).
+
+    Checking a cheap input (say a staged table) bounds every table derived from it with
+    no more rows, such as its distinct keys.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
