@@ -12,10 +12,12 @@ No watermark is used: late rows are never dropped, they are merged where they be
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import history as H
 from ..operators import lifecycle as LC
+from ..operators.sizing import at_most
 from ..schemas import HIST_COLS, LOG_COLS, ORDER_DATA_CHANGES, ORDER_DATA_HIST
 from ..session import work_path
 from ..sources import versioned
@@ -120,18 +122,29 @@ def current_orders_handler(state_dir: str):
     def handle(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         state = versioned.read_latest(spark, state_dir, STATE)
-        latest = H.last_change(H.distinct_changes(batch))
-        if latest.isEmpty():
-            return
-        touched = latest.select("order_id")
-        kept = state.join(touched, "order_id", "left_anti")
-        merged = H.last_change(state.join(touched, "order_id", "left_semi").unionByName(latest))
-        new_state = kept.select(*LOG_COLS).unionByName(merged.select(*LOG_COLS))
-        versioned.publish(new_state, state_dir, STATE)
+        rows = H.log_rows(batch).persist()
+        try:
+            latest = H.last_change(H.distinct_changes(rows))
+            if latest.isEmpty():
+                return
+            touched = latest.select("order_id")
+            if at_most(rows):  # keys of a small batch are probed against the state in place
+                latest, touched = F.broadcast(latest), F.broadcast(touched)
+            _upsert_last_changes(state, latest, touched, state_dir)
+        finally:
+            rows.unpersist()
 
     return handle
 
 
+def _upsert_last_changes(state: DataFrame, latest: DataFrame, touched: DataFrame, state_dir: str) -> None:
+    """Publish the state with the touched keys' last changes merged in."""
+    kept = state.join(touched, "order_id", "left_anti")
+    merged = H.last_change(state.join(touched, "order_id", "left_semi").unionByName(latest))
+    new_state = kept.select(*LOG_COLS).unionByName(merged.select(*LOG_COLS))
+    versioned.publish(new_state, state_dir, STATE)
+
+
 def current_orders_view(spark: SparkSession, state_dir: str) -> DataFrame:
     """Current orders: the state's rows whose last change is not a delete."""
     return H.live_orders(versioned.read_latest(spark, state_dir, STATE))
@@ -159,8 +172,13 @@ def rate_handler(table_dir: str):
             return
         current = versioned.read_latest(spark, table_dir, RATE)
         keys = ["window_start", "operation_cd"]
-        kept = current.join(batch.select(*keys), [current[k].eqNullSafe(batch[k]) for k in keys], "left_anti")
-        versioned.publish(kept.unionByName(batch.select(*RATE.names)), table_dir, RATE)
+        updated = batch.select(*RATE.names).persist()
+        try:
+            probe = F.broadcast(updated) if at_most(updated) else updated
+            kept = current.join(probe.select(*keys), [current[k].eqNullSafe(probe[k]) for k in keys], "left_anti")
+            versioned.publish(kept.unionByName(updated), table_dir, RATE)
+        finally:
+            updated.unpersist()
 
     return handle
 
