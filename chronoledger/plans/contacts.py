@@ -18,7 +18,7 @@ from ..operators import contacts as K
 from ..operators import masterkeys as M
 from ..schemas import PHONE_MART
 from ..session import work_path
-from ..sources.constraints import constraint_violations
+from ..sources.constraints import ConstraintViolation, constraint_violations, write_checked
 from ..sources.tables import load
 
 # Natural run date of the contact tables.
@@ -194,10 +194,20 @@ def unlisted_contact_codes(spark: SparkSession, d: str) -> DataFrame:
     return pairs.groupBy("p.column_name", "p.code").agg(F.count(F.lit(1)).alias("contacts"))
 
 
-def contact_key_check(spark: SparkSession, d: str) -> DataFrame:
-    """Violations of a declared not-null key on the phone number."""
+def contact_key_check(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    """Violations of a declared not-null primary key on the phone number.
+
+    The contacts are then offered to a checked sink at ``<out>/counterparty_contact``,
+    which refuses the write while any count is non-zero.
+    """
     contact = load(spark, d, "counterparty_contact")
-    return constraint_violations(
+    checks = constraint_violations(
         contact, not_null=["contact_desc"], key=["contact_desc"], key_name="contact_desc_unique",
         key_skip_nulls=["contact_desc"],
-    )
+    ).checkpoint(eager=True)
+    out = out_dir or work_path(spark, "contact_key_check", fresh=True)
+    try:
+        write_checked(contact, checks, f"{out}/counterparty_contact")
+    except ConstraintViolation:
+        pass
+    return checks

@@ -24,6 +24,7 @@ from ..operators.calendar import calendar_attributes, days_between
 from ..schemas import DIM_DATE, HIST_COLS, LOG_COLS, ORDER_COLS, ORDER_DATA_CHANGES, ORDER_DATA_HIST, ORDER_DATA_STAGE
 from ..session import work_path
 from ..sources import versioned
+from ..sources.constraints import ConstraintViolation, write_checked
 from ..sources.tables import load, reload_table
 
 # Instants used by the stand-in mutations and point-in-time reads.
@@ -386,9 +387,19 @@ def late_changes(spark: SparkSession, d: str) -> DataFrame:
     return Q.late_changes(_log(spark, d), _hist(spark, d))
 
 
-def change_log_constraint_check(spark: SparkSession, d: str) -> DataFrame:
-    """Violation counts of the log's declared constraints and key; a checked sink refuses any non-zero count."""
-    return Q.change_log_violations(_log(spark, d))
+def change_log_constraint_check(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    """Violation counts of the log's declared constraints and key.
+
+    The log is then offered to a checked sink at ``<out>/order_data_changes``, which
+    writes it only when every count is zero and otherwise refuses, writing nothing.
+    """
+    log = _log(spark, d)
+    checks = Q.change_log_violations(log).checkpoint(eager=True)
+    try:
+        write_checked(log, checks, f"{_work(spark, 'change_log_constraint_check', out_dir)}/order_data_changes")
+    except ConstraintViolation:
+        pass
+    return checks
 
 
 def change_counts(spark: SparkSession, d: str) -> DataFrame:

@@ -66,3 +66,31 @@ def test_plans_have_no_cartesian_product_or_python(spark, small_dir, job):
     plan = _plan(job(spark, small_dir))
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan
+
+
+def test_checked_jobs_write_nothing_when_counts_are_not_zero(spark, small_dir, tmp_path):
+    import os
+
+    checks = order_jobs.change_log_constraint_check(spark, small_dir, out_dir=str(tmp_path / "log"))
+    refused = any(r.violations for r in checks.collect())
+    assert os.path.exists(tmp_path / "log" / "order_data_changes") != refused
+    checks = contact_jobs.contact_key_check(spark, small_dir, out_dir=str(tmp_path / "contacts"))
+    refused = any(r.violations for r in checks.collect())
+    assert os.path.exists(tmp_path / "contacts" / "counterparty_contact") != refused
+
+
+def test_insert_rows_numbers_new_rows_after_the_greatest_key(spark):
+    from chronoledger.operators import changes as C
+    from chronoledger.schemas import ORDER_DATA
+
+    # a made-up source table with a NULL key and a repeated key
+    table = spark.createDataFrame([(3, "sent", None, None), (7, "created", None, None), (7, "created", None, None),
+                                   (None, "formed", None, None)], ORDER_DATA)
+    new = spark.createDataFrame([(f"s{i:03d}",) for i in range(250)], "status_nm string").repartition(7)
+    out, log = C.insert_rows(table, new, "2023-08-18 00:00:00", order=[F.col("status_nm")])
+    added = sorted((r.order_id, r.status_nm) for r in log.collect())
+    assert added == [(8 + i, f"s{i:03d}") for i in range(250)]
+    assert out.count() == 254 and {r.operation_cd for r in log.collect()} == {"I"}
+    empty = spark.createDataFrame([], ORDER_DATA)
+    _, first = C.insert_rows(empty, 2, "2023-08-18 00:00:00")
+    assert sorted(r.order_id for r in first.collect()) == [1, 2]
