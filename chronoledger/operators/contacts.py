@@ -186,6 +186,9 @@ def count_ends_within(
         order=[asc("_day"), asc("_kind")],
         split_value=day_number(F.col("_day")),
         running={"_cum": F.col("_w")},
+        # each input row adds at most one end point and two probes to its number
+        key_counts_from=rows.select(F.col(number).alias("_num")),
+        key_count_weight=3,
     )
     at_probe = scanned.where(F.col("_kind") != 1).groupBy("_num", "_lo", "_hi").agg(
         (F.sum(F.when(F.col("_kind") == 2, F.col("_cum")).otherwise(0))

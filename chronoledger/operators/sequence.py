@@ -110,6 +110,7 @@ def ordered_scan(
     hot_rows: int | None = None,
     preceding_max: dict[str, Column] | None = None,
     key_counts_from: DataFrame | None = None,
+    key_count_weight: int = 1,
 ) -> DataFrame:
     """Add, per row, running sums and next-row values within ``keys`` under ``order``.
 
@@ -126,7 +127,8 @@ def ordered_scan(
 
     ``key_counts_from`` (a DataFrame with the key columns, e.g. the raw rows before a
     de-duplication) can stand in for ``df`` when finding hot keys: its counts only need
-    to be upper bounds, and reading just the key columns is cheaper than computing ``df``.
+    to be upper bounds (after multiplying by ``key_count_weight``), and reading just the
+    key columns is cheaper than computing ``df``.
 
     ``order`` should be total (end with a unique column) when ``following`` or row numbers
     must be deterministic.
@@ -147,7 +149,11 @@ def ordered_scan(
 
     # 1. hot keys (one scalar reaches the driver: the largest number of chunks).
     counted = key_counts_from.select(*keys) if key_counts_from is not None else base
-    counts = counted.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > F.lit(hot_rows))
+    counts = (
+        counted.groupBy(*keys)
+        .agg((F.count(F.lit(1)) * F.lit(key_count_weight)).alias("_n"))
+        .where(F.col("_n") > F.lit(hot_rows))
+    )
     parts_expr = (F.ceil(F.col("_n") / F.lit(hot_rows)) * F.lit(CHUNKS_PER_HOT_SHARE)).cast("int")
     max_parts = counts.agg(F.max(parts_expr)).first()[0]
     if max_parts is None:
