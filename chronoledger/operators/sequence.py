@@ -167,7 +167,7 @@ def ordered_scan(
         .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("_n"),
-            F.percentile_approx("_split", percentages, max(10_000, 20 * grid)).alias("_q"),
+            F.percentile_approx("_split", percentages, max(10_000, 8 * grid)).alias("_q"),
         )
     )
     need = F.least(parts_expr, F.lit(grid))
