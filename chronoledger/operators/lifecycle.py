@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import fiscal_year
@@ -109,6 +109,24 @@ def delivery_times(chained: DataFrame, status: str = "delivered") -> DataFrame:
     )
 
 
+def stale_open_orders(state: DataFrame, as_of, days: int = 7) -> DataFrame:
+    """Live orders not in a final status whose last change took effect over ``days`` days before ``as_of``.
+
+    ``state`` holds each key's last change (six log columns); ``as_of`` is a timestamp
+    column or literal. ``age_seconds`` is the time since that change took effect.
+    """
+    at = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp_ntz")
+    since = F.when(F.col("operation_cd") == "D", F.col("updated_dttm")).otherwise(F.col("update_dttm"))
+    live = state.where(
+        (F.col("operation_cd") != "D")
+        & (F.col("status_nm").isNull() | ~F.col("status_nm").isin(*FINAL_STATUSES))
+    )
+    aged = live.select(
+        KEY, "status_nm", since.alias("since_dttm"), seconds_between(since, at).alias("age_seconds")
+    )
+    return aged.where(F.col("age_seconds") > F.lit(days * 86400))
+
+
 def lifecycle_summary(log: DataFrame) -> DataFrame:
     """One line per order: first and last capture, changes, deletes and the final change."""
     rows = distinct_changes(log).where(F.col(KEY).isNotNull())

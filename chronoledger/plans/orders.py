@@ -281,6 +281,18 @@ def history_overlaps(spark: SparkSession, d: str) -> DataFrame:
     return Q.overlapping_versions(_hist(spark, d))
 
 
+def stale_open_orders(spark: SparkSession, d: str, days: int = 7) -> DataFrame:
+    """Live orders stuck outside a final status for more than ``days`` days.
+
+    Current state comes from log and history together (last change in chained order); age
+    is measured up to the log's last capture time, so the report is reproducible.
+    """
+    log, hist = _log(spark, d), _hist(spark, d)
+    valid, _ = H.split_rejected(H.distinct_changes(log, hist))
+    state = H.last_change(valid, H.chain_order())
+    return LC.stale_open_orders(state, log.agg(F.max("updated_dttm")).scalar(), days)
+
+
 def history_gaps(spark: SparkSession, d: str) -> DataFrame:
     """Per order, the uncovered stretches between its stored history versions."""
     return Q.version_gaps(_hist(spark, d))
