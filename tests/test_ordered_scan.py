@@ -65,3 +65,40 @@ def test_interval_counts_match_brute_force(spark):
         brute = sum(1 for o in data if r.num is not None and o.num == r.num and o.hi is not None
                     and r.lo is not None and r.hi is not None and r.lo <= o.hi <= r.hi)
         assert counts.get((r.num, r.lo, r.hi), 0) == brute
+
+
+def test_version_gaps_and_overlaps_match_brute_force(spark):
+    import datetime as dt
+
+    from chronoledger.operators.quality import overlapping_versions, version_gaps
+
+    rnd = random.Random(5)
+    base = dt.datetime(2023, 5, 18)
+    rows = []
+    for _ in range(500):
+        key = 1 if rnd.random() < 0.5 else rnd.randint(2, 12)  # key 1 is hot
+        start = rnd.randint(0, 2000)
+        end = start + rnd.choice([0, 0, rnd.randint(1, 60)])
+        rows.append((key, base + dt.timedelta(minutes=start), base + dt.timedelta(minutes=end)))
+    df = spark.createDataFrame(rows, "order_id long, valid_from_dttm timestamp_ntz, valid_to_dttm timestamp_ntz")
+    spark.conf.set("spark.chronoledger.hotKeyRows", "60")
+    try:
+        gaps = {r.order_id: (r.gaps, r.gap_seconds) for r in version_gaps(df).collect()}
+        over = {r.order_id: r.overlapping_rows for r in overlapping_versions(df).collect()}
+    finally:
+        spark.conf.unset("spark.chronoledger.hotKeyRows")
+    for key in {r[0] for r in rows}:
+        mine = sorted((f, t) for k, f, t in rows if k == key)
+        want_gaps, reach = [], mine[0][1]
+        for f, t in mine[1:]:
+            if f > reach:
+                want_gaps.append((f - reach).total_seconds())
+            reach = max(reach, t)
+        if want_gaps:
+            assert gaps[key] == (len(want_gaps), sum(want_gaps))
+        else:
+            assert key not in gaps
+        live = [(f, t) for f, t in mine if f < t]
+        n = sum(1 for i, (f, t) in enumerate(live)
+                if any(j != i and f < t2 and f2 < t for j, (f2, t2) in enumerate(live)))
+        assert over.get(key, 0) == n
