@@ -19,7 +19,7 @@ from ..operators import masterkeys as M
 from ..schemas import PHONE_MART
 from ..session import work_path
 from ..sources.constraints import ConstraintViolation, constraint_violations, write_checked
-from ..sources.tables import load
+from ..sources.tables import load, read_current, reload_table
 
 # Natural run date of the contact tables.
 RUN_DATE = dt.date(2023, 5, 5)
@@ -44,11 +44,12 @@ def replace_phone_mart(spark: SparkSession, d: str, out_dir: str, as_of=RUN_DATE
                        dialect: K.Dialect = K.NORMALIZED) -> DataFrame:
     """Replace the mart table at ``out_dir`` with a fresh build and return it.
 
-    Rows are written sorted by customer and start date within each file.
+    The build is published as the table's next complete version (readers keep the old
+    one until it is done), with rows sorted by customer and start date within each file.
     """
     mart = build_phone_mart(spark, d, as_of, dialect).to(PHONE_MART)
-    mart.sortWithinPartitions("mdm_customer_rk", "business_start_dt").write.mode("overwrite").parquet(out_dir)
-    return spark.read.schema(PHONE_MART).parquet(out_dir)
+    reload_table(mart.sortWithinPartitions("mdm_customer_rk", "business_start_dt"), out_dir, PHONE_MART)
+    return read_current(spark, out_dir, PHONE_MART)
 
 
 def phone_mart(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:

@@ -25,7 +25,7 @@ from ..schemas import DIM_DATE, HIST_COLS, LOG_COLS, ORDER_COLS, ORDER_DATA_CHAN
 from ..session import work_path
 from ..sources import versioned
 from ..sources.constraints import ConstraintViolation, write_checked
-from ..sources.tables import load, reload_table
+from ..sources.tables import load, read_current, reload_table
 
 # Instants used by the stand-in mutations and point-in-time reads.
 MUTATION_AT = dt.datetime(2023, 8, 18, 0, 0, 0)
@@ -65,11 +65,12 @@ def epoch_text(spark: SparkSession, d: str) -> DataFrame:
 def stage_changes(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
     """Stage the log rows history has not seen, with fingerprints.
 
-    The stage table ``<out>/stage`` is truncated and reloaded with them, and returned.
+    The stage table ``<out>/stage`` is truncated and reloaded with them (a new complete
+    version replaces its content), and returned.
     """
     stage_dir = f"{_work(spark, 'stage_changes', out_dir)}/stage"
     reload_table(H.stage_changes(_log(spark, d), _hist(spark, d)), stage_dir, ORDER_DATA_STAGE)
-    return spark.read.schema(ORDER_DATA_STAGE).parquet(stage_dir)
+    return read_current(spark, stage_dir, ORDER_DATA_STAGE)
 
 
 def open_versions(spark: SparkSession, d: str) -> DataFrame:
@@ -110,7 +111,7 @@ def order_history_load(spark: SparkSession, d: str, out_dir: str | None = None)
         current = _hist(spark, d)
     log = _log(spark, d)
     reload_table(H.stage_changes(log, current), f"{out}/stage", ORDER_DATA_STAGE)
-    stage = spark.read.schema(ORDER_DATA_STAGE).parquet(f"{out}/stage")
+    stage = read_current(spark, f"{out}/stage", ORDER_DATA_STAGE)
     path = versioned.publish(H.merge_reference(current, stage), hist_dir, ORDER_DATA_HIST)
     return spark.read.schema(ORDER_DATA_HIST).parquet(path)
 
@@ -130,7 +131,7 @@ def order_history_load_chained(spark: SparkSession, d: str, out_dir: str | None
         base = _hist(spark, d)
     rows = H.distinct_changes(_log(spark, d), base)
     valid, rejected = H.split_rejected(rows)
-    rejected.write.mode("overwrite").parquet(f"{out}/rejected")
+    versioned.publish(rejected, f"{out}/rejected")
     raw = H.raw_keys(_log(spark, d), base)
     path = versioned.publish(H.chain_versions(valid, raw=raw), hist_dir, ORDER_DATA_HIST)
     return spark.read.schema(ORDER_DATA_HIST).parquet(path)

@@ -71,7 +71,7 @@ def assert_no_violations(checks: DataFrame) -> None:
         raise ConstraintViolation(counts)
 
 
-def write_checked(df: DataFrame, checks: DataFrame, path: str, mode: str = "append") -> None:
-    """Write ``df`` to ``path`` only when every constraint count is zero."""
+def write_checked(df: DataFrame, checks: DataFrame, path: str) -> None:
+    """Append ``df`` to the table at ``path`` only when every constraint count is zero."""
     assert_no_violations(checks)
-    df.write.mode(mode).parquet(path)
+    df.write.mode("append").parquet(path)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ..schemas import TABLES
+from . import versioned
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -35,16 +36,16 @@ def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def reload_table(df: DataFrame, path: str, schema: T.StructType) -> None:
-    """Truncate and reload, keeping the declared schema.
+def reload_table(df: DataFrame, path: str, schema: T.StructType) -> str:
+    """Truncate and reload a table: publish ``df`` as its next complete version.
 
-    ``df`` must not read ``path`` itself: Spark would delete the input before reading it.
-    Use :mod:`chronoledger.sources.versioned` to replace a table that the new content is
-    computed from.
+    The table's content becomes exactly ``df`` (with the declared schema); the previous
+    version is superseded, not deleted, so ``df`` may even be computed from it. Read the
+    table with :func:`read_current`. Returns the new version's path.
     """
-    df.to(schema).write.mode("overwrite").parquet(path)
+    return versioned.publish(df, path, schema)
 
 
-def replace_table(df: DataFrame, name: str) -> None:
-    """Drop a catalog table if present and create it from ``df``."""
-    df.write.mode("overwrite").saveAsTable(name)
+def read_current(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The current content of a table maintained with :func:`reload_table`."""
+    return versioned.read_latest(spark, path, schema)
