@@ -15,8 +15,9 @@ Steps, in the order that gives the mart its meaning:
 A repeated link makes identical mapped rows. They are carried as one row with a copy
 count and only expanded at the end, so hot links do not multiply the work in between.
 
-The reference script's SQL dialect is not stated and changes results, so three readings
-are offered as :class:`Dialect` values.
+The mart's rules spell codes in two cases and test one flag both as a boolean and as
+text; those only agree under some SQL dialects, so three readings are offered as
+:class:`Dialect` values.
 """
 
 from __future__ import annotations

@@ -4,7 +4,7 @@ History rows are change-log rows with validity: ``valid_from_dttm``, ``valid_to_
 (``2999-12-31 23:59:59`` while open), ``deleted_flg`` ('1' for a delete) and
 ``deleted_dttm``. Two merge rules are offered:
 
-* **reference**: close the latest version of every key that a staged update or delete
+* **close-append**: close the latest version of every key that a staged update or delete
   touches, then append every staged row as an open version. Loads that stage several
   changes of one key leave several open versions, and a delete starts at the deleted
   row's old ``update_dttm``.
@@ -102,7 +102,7 @@ def stage_changes(log: DataFrame, hist: DataFrame) -> DataFrame:
 def open_versions(stage: DataFrame) -> DataFrame:
     """One open version per staged row; a delete becomes a tombstone.
 
-    Valid from the row's ``update_dttm`` to the open end, as the reference merge inserts.
+    Valid from the row's ``update_dttm`` to the open end, as the close-append merge inserts.
     """
     is_delete = F.col("operation_cd") == "D"
     cols = [F.col(c) for c in LOG_COLS]
@@ -182,15 +182,15 @@ def close_versions(hist: DataFrame, stage: DataFrame) -> DataFrame:
     )
 
 
-def merge_reference(hist: DataFrame, stage: DataFrame) -> DataFrame:
-    """The reference merge: close touched latest versions, then append the staged rows."""
+def merge_close_append(hist: DataFrame, stage: DataFrame) -> DataFrame:
+    """The close-append merge: close touched latest versions, then append the staged rows."""
     staged = stage if "hash" in stage.columns else with_row_hash(stage)
     return close_versions(hist, staged).unionByName(open_versions(staged).select(*HIST_COLS))
 
 
-def load_reference(log: DataFrame, hist: DataFrame) -> DataFrame:
-    """One scheduled load: stage unseen log rows, merge them with the reference rules."""
-    return merge_reference(hist, stage_changes(log, hist))
+def load_close_append(log: DataFrame, hist: DataFrame) -> DataFrame:
+    """One scheduled load: stage unseen log rows, merge them with the close-append rules."""
+    return merge_close_append(hist, stage_changes(log, hist))
 
 
 def split_rejected(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -265,12 +265,12 @@ def merge_chained(hist: DataFrame, stage: DataFrame, hot_rows: int | None = None
 def load_increment(log: DataFrame, hist: DataFrame, mode: str = "chained", hot_rows: int | None = None) -> DataFrame:
     """One scheduled load: stage the unseen log rows and merge them with ``mode`` rules.
 
-    ``mode="reference"`` closes and appends as the original loads do; ``mode="chained"``
+    ``mode="close_append"`` closes touched versions and appends; ``mode="chained"``
     re-chains the touched keys. Repeating a load on its own output changes nothing.
     """
     stage = stage_changes(log, hist)
-    if mode == "reference":
-        return merge_reference(hist, stage)
+    if mode == "close_append":
+        return merge_close_append(hist, stage)
     if mode == "chained":
         return merge_chained(hist, stage, hot_rows=hot_rows)
     raise ValueError(f"unknown merge mode {mode!r}")

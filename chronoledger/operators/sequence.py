@@ -255,7 +255,7 @@ def plain_ordered_scan(
     following: dict[str, Column] | None = None,
     preceding_max: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """The same result with one window per key, for small inputs and as a test reference."""
+    """The same result with one window per key, for small inputs and as a test baseline."""
     w = Window.partitionBy(*keys).orderBy(*[t.sort_expr() for t in order])
     out = df
     for name, expr in (preceding_max or {}).items():

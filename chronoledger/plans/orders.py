@@ -97,7 +97,7 @@ def _work(spark: SparkSession, name: str, out_dir: str | None) -> str:
 
 
 def order_history_load(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
-    """One scheduled load with the reference merge rules.
+    """One scheduled load with the close-append merge rules.
 
     Stages unseen log rows into ``<out>/stage`` (truncate and reload), merges them into the
     history and publishes the result as a new version of ``<out>/order_data_hist``. The
@@ -112,7 +112,7 @@ def order_history_load(spark: SparkSession, d: str, out_dir: str | None = None)
     log = _log(spark, d)
     reload_table(H.stage_changes(log, current), f"{out}/stage", ORDER_DATA_STAGE)
     stage = read_current(spark, f"{out}/stage", ORDER_DATA_STAGE)
-    path = versioned.publish(H.merge_reference(current, stage), hist_dir, ORDER_DATA_HIST)
+    path = versioned.publish(H.merge_close_append(current, stage), hist_dir, ORDER_DATA_HIST)
     return spark.read.schema(ORDER_DATA_HIST).parquet(path)
 
 
@@ -138,7 +138,7 @@ def order_history_load_chained(spark: SparkSession, d: str, out_dir: str | None
 
 
 def replay_daily_loads(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
-    """Replay the log one capture day at a time with the reference merge, as daily loads.
+    """Replay the log one capture day at a time with the close-append merge, as daily loads.
 
     Each day stages that day's unseen rows against the current history and merges them;
     the day's history is published before the next day starts, and the next day reads it
@@ -151,14 +151,14 @@ def replay_daily_loads(spark: SparkSession, d: str, out_dir: str | None = None)
     current = _hist(spark, d)
     for day in days:
         todays = log.where(F.col("_day") == F.lit(day)).select(*LOG_COLS)
-        merged = H.merge_reference(current, H.stage_changes(todays, current))
+        merged = H.merge_close_append(current, H.stage_changes(todays, current))
         path = versioned.publish(merged, hist_dir, ORDER_DATA_HIST)
         current = spark.read.schema(ORDER_DATA_HIST).parquet(path)
     return current
 
 
-def history_reference_daily_replay(spark: SparkSession, d: str) -> DataFrame:
-    """The history that daily reference loads of the log would leave, in one plan.
+def history_after_daily_loads(spark: SparkSession, d: str) -> DataFrame:
+    """The history that daily close-append loads of the log would leave, in one plan.
 
     Rows staged by day ``d`` are that day's distinct log rows missing from the starting
     history (earlier days' rows carry other capture dates, so they never match). A row's

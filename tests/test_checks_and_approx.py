@@ -60,7 +60,7 @@ def _plan(df):
 @pytest.mark.parametrize(
     "job",
     [order_jobs.history_chained_from_log, order_jobs.current_orders, order_jobs.history_overlaps,
-     order_jobs.history_reference_daily_replay, contact_jobs.build_phone_mart, contact_jobs.duplicate_phone_counts],
+     order_jobs.history_after_daily_loads, contact_jobs.build_phone_mart, contact_jobs.duplicate_phone_counts],
 )
 def test_plans_have_no_cartesian_product_or_python(spark, small_dir, job):
     plan = _plan(job(spark, small_dir))

@@ -28,7 +28,8 @@ def t(hms):
     return dt.datetime(2023, 5, 18, h, m, s)
 
 
-# (batch, order_id, status, create, update, op, captured, reference validity, chained validity)
+# made-up orders: (batch, order_id, status, create, update, op, captured,
+#   close-append validity, chained validity)
 TRACE = [
     (1, 1, "created", "10:00:00", "10:00:00", "I", "10:00:00", ("10:00:00", "10:10:01"), ("10:00:00", "10:10:01")),
     (1, 2, "created", "10:00:00", "10:00:00", "I", "10:00:00", ("10:00:00", None), ("10:00:00", "10:00:01")),
@@ -61,10 +62,10 @@ def _got(df):
     }
 
 
-def test_reference_merge_batch_by_batch(spark):
+def test_close_append_merge_batch_by_batch(spark):
     hist = spark.createDataFrame([], ORDER_DATA_HIST)
     for n in (1, 2, 3):
-        hist = H.load_reference(_batch(spark, n), hist).checkpoint()
+        hist = H.load_close_append(_batch(spark, n), hist).checkpoint()
     assert hist.count() == len(TRACE)
     assert _got(hist) == _expected(7)
     deletes = hist.where(F.col("deleted_flg") == "1").collect()
@@ -80,17 +81,17 @@ def test_chained_merge_batch_by_batch(spark):
     assert sorted(map(tuple, full.select(*HIST_COLS).collect())) == sorted(map(tuple, hist.select(*HIST_COLS).collect()))
 
 
-def test_reference_rerun_without_restaging_inserts_twice_and_load_rerun_changes_nothing(spark):
+def test_close_append_rerun_without_restaging_inserts_twice_and_load_rerun_changes_nothing(spark):
     log = _batch(spark, 1)
-    hist = H.load_reference(log, spark.createDataFrame([], ORDER_DATA_HIST))
-    again = H.load_reference(log, hist)
+    hist = H.load_close_append(log, spark.createDataFrame([], ORDER_DATA_HIST))
+    again = H.load_close_append(log, hist)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, hist.collect()))
     stage = H.stage_changes(log, spark.createDataFrame([], ORDER_DATA_HIST))
-    twice = H.merge_reference(H.merge_reference(spark.createDataFrame([], ORDER_DATA_HIST), stage), stage)
+    twice = H.merge_close_append(H.merge_close_append(spark.createDataFrame([], ORDER_DATA_HIST), stage), stage)
     assert twice.count() == 2 * stage.count()
 
 
-def test_reference_several_closers_pick_greatest_update_and_rewrite_all_ties(spark):
+def test_close_append_several_closers_pick_greatest_update_and_rewrite_all_ties(spark):
     hist_rows = [
         (7, "created", t("09:00:00"), t("09:00:00"), "I", t("09:00:00")),
         (7, "formed", t("09:00:00"), t("09:00:00"), "U", t("09:00:05")),
@@ -103,7 +104,7 @@ def test_reference_several_closers_pick_greatest_update_and_rewrite_all_ties(spa
          (7, "delay", t("09:00:00"), t("10:05:00"), "U", t("10:05:00"))],
         ORDER_DATA_CHANGES,
     )
-    merged = H.load_reference(log, hist.select(*HIST_COLS))
+    merged = H.load_close_append(log, hist.select(*HIST_COLS))
     closed = merged.where(F.col("valid_from_dttm") == t("09:00:00")).collect()
     assert len(closed) == 2 and {r.valid_to_dttm for r in closed} == {t("10:05:00")}
 

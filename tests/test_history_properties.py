@@ -66,7 +66,7 @@ def test_chained_has_one_open_version_and_no_gaps(spark, log):
 
 
 def _duckdb_daily_replay(log_rows, hist_rows):
-    """The reference merge run day by day as UPDATE and INSERT statements."""
+    """The close-append merge run day by day as UPDATE and INSERT statements."""
     con = duckdb.connect()
     con.execute(
         "CREATE TABLE log (order_id BIGINT, status_nm VARCHAR, create_dttm TIMESTAMP, update_dttm TIMESTAMP, "
@@ -101,12 +101,12 @@ def _duckdb_daily_replay(log_rows, hist_rows):
 
 def test_daily_replay_closed_form_matches_day_by_day(spark, log, tmp_path):
     folder = str(tmp_path / "tables")
-    start = H.load_reference(log.where(F.col("updated_dttm") < BASE + dt.timedelta(days=1)),
+    start = H.load_close_append(log.where(F.col("updated_dttm") < BASE + dt.timedelta(days=1)),
                              spark.createDataFrame([], ORDER_DATA_HIST))
     start.write.parquet(table_path(folder, "order_data_hist"))
     log.write.parquet(table_path(folder, "order_data_changes"))
     cols = [c for c in HIST_COLS if c != "hash"]
-    closed = sorted(map(tuple, order_jobs.history_reference_daily_replay(spark, folder).select(*cols).collect()), key=str)
+    closed = sorted(map(tuple, order_jobs.history_after_daily_loads(spark, folder).select(*cols).collect()), key=str)
     looped = sorted(
         map(tuple, order_jobs.replay_daily_loads(spark, folder, str(tmp_path / "out")).select(*cols).collect()), key=str
     )

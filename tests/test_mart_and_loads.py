@@ -52,8 +52,8 @@ def test_each_customer_has_one_main_flag_of_each_kind(spark, small_dir):
 def test_loads_are_idempotent_in_both_modes(spark, small_dir):
     log = load(spark, small_dir, "order_data_changes")
     hist = load(spark, small_dir, "order_data_hist")
-    for mode in ("reference", "chained"):
-        start = hist if mode == "reference" else H.chained_history(hist)
+    for mode in ("close_append", "chained"):
+        start = hist if mode == "close_append" else H.chained_history(hist)
         once = H.load_increment(log, start, mode).checkpoint()
         twice = H.load_increment(log, once, mode)
         assert sorted(map(tuple, once.select(*HIST_COLS).collect()), key=str) == sorted(
