@@ -25,7 +25,7 @@ from ..functions.fingerprint import with_row_hash
 from ..functions.timestamps import epoch_micros, open_ts
 from ..schemas import HIST_COLS, LOG_COLS, ORDER_COLS
 from .sequence import SortTerm, asc, order_struct, ordered_scan
-from .sizing import at_most, broadcast_if_small
+from .sizing import at_most
 
 KEY = "order_id"
 
