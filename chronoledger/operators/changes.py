@@ -63,16 +63,19 @@ def insert_rows(table: DataFrame, new_rows, at, key: str = KEY, order: list[Colu
     Returns ``(new_table, insert_log)``.
     """
     ts = _ts(at)
-    top = table.agg(F.coalesce(F.max(key), F.lit(0)).cast("long").alias("_m"))
+    top = table.agg(F.coalesce(F.max(key), F.lit(0)).cast("long")).scalar()
     if isinstance(new_rows, int):
-        added = top.select(F.explode(F.sequence(F.col("_m") + 1, F.col("_m") + F.lit(new_rows))).alias(key)).select(
-            F.col(key).cast("long").alias(key), F.lit(NEW_STATUS).alias("status_nm"),
-            ts.alias("create_dttm"), ts.alias("update_dttm"),
-        ).where(F.lit(new_rows) > 0)
+        # a distributed range offset by the current greatest key (a scalar subquery)
+        added = table.sparkSession.range(1, max(new_rows, 0) + 1).select(
+            (top + F.col("id")).cast("long").alias(key),
+            F.lit(NEW_STATUS).alias("status_nm"),
+            ts.alias("create_dttm"),
+            ts.alias("update_dttm"),
+        )
     else:
         numbered = dense_index(new_rows, order or [F.lit(1)])
         added = numbered.select(
-            (top.scalar() + F.col("_idx") + 1).cast("long").alias(key),
+            (top + F.col("_idx") + 1).cast("long").alias(key),
             F.col("status_nm"), ts.alias("create_dttm"), ts.alias("update_dttm"),
         )
     return table.select(*ORDER_COLS).unionByName(added), change_records(added, "I", ts)
