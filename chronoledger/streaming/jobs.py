@@ -18,12 +18,12 @@ from pyspark.sql import types as T
 from ..operators import history as H
 from ..operators import lifecycle as LC
 from ..operators.sizing import at_most
-from ..schemas import HIST_COLS, LOG_COLS, ORDER_DATA_CHANGES, ORDER_DATA_HIST
+from ..operators.sequence import order_struct
+from ..schemas import HIST_COLS, LOG_COLS, ORDER_DATA, ORDER_DATA_CHANGES, ORDER_DATA_HIST
 from ..session import work_path
 from ..sources import versioned
 from ..sources.tables import load, table_path
 
-STATE = T.StructType(ORDER_DATA_CHANGES.fields)
 RATE = T.StructType(
     [
         T.StructField("window_start", T.TimestampNTZType()),
@@ -112,42 +112,60 @@ def order_history_stream(spark: SparkSession, d: str, out_dir: str | None = None
 # --- current orders ------------------------------------------------------------------
 
 
-def current_orders_handler(state_dir: str):
-    """A ``foreachBatch`` function upserting each key's last change into ``state_dir``.
+def last_changes_stream(log_stream: DataFrame) -> DataFrame:
+    """Each order's last change so far, as a streaming aggregation.
 
-    The state keeps deletes as tombstones, so a late row that sorts before a delete does
-    not bring the order back; current orders are the non-delete rows of the state.
+    The per-key maximum over a struct of the capture order and the row lives in Spark's
+    checkpointed state store. Deletes stay in the state as tombstones, a late row wins
+    only if it sorts last for its key, and replayed rows cannot change a maximum. In
+    update mode each micro-batch emits the keys it touched.
     """
+    packed = F.struct(order_struct(H.capture_order()).alias("o"), *[F.col(c) for c in LOG_COLS])
+    return (
+        log_stream.where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(F.max(packed).alias("_last"))
+        .select(*[F.col(f"_last.{c}").alias(c) for c in LOG_COLS])
+    )
 
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        state = versioned.read_latest(spark, state_dir, STATE)
-        rows = H.log_rows(batch).persist()
+
+def current_orders_upsert(table_dir: str):
+    """A ``foreachBatch`` function upserting emitted last changes into the current-orders table.
+
+    Touched keys are replaced by their last change, and removed when it is a delete.
+    """
+
+    def handle(updates: DataFrame, epoch_id: int) -> None:
+        spark = updates.sparkSession
+        changed = updates.persist()
         try:
-            latest = H.last_change(H.distinct_changes(rows))
-            if latest.isEmpty():
+            if changed.isEmpty():
                 return
-            touched = latest.select("order_id")
-            if at_most(rows):  # keys of a small batch are probed against the state in place
-                latest, touched = F.broadcast(latest), F.broadcast(touched)
-            _upsert_last_changes(state, latest, touched, state_dir)
+            current = versioned.read_latest(spark, table_dir, ORDER_DATA)
+            keys = changed.select("order_id")
+            if at_most(changed):  # a small batch's keys are probed against the table in place
+                keys = F.broadcast(keys)
+            kept = current.join(keys, "order_id", "left_anti")
+            versioned.publish(kept.unionByName(H.live_orders(changed)), table_dir, ORDER_DATA)
         finally:
-            rows.unpersist()
+            changed.unpersist()
 
     return handle
 
 
-def _upsert_last_changes(state: DataFrame, latest: DataFrame, touched: DataFrame, state_dir: str) -> None:
-    """Publish the state with the touched keys' last changes merged in."""
-    kept = state.join(touched, "order_id", "left_anti")
-    merged = H.last_change(state.join(touched, "order_id", "left_semi").unionByName(latest))
-    new_state = kept.select(*LOG_COLS).unionByName(merged.select(*LOG_COLS))
-    versioned.publish(new_state, state_dir, STATE)
-
-
-def current_orders_view(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Current orders: the state's rows whose last change is not a delete."""
-    return H.live_orders(versioned.read_latest(spark, state_dir, STATE))
+def stream_current_orders(log_stream: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True,
+                          processing_time: str | None = None):
+    """Start a query keeping the current-orders table at ``table_dir`` up to date."""
+    writer = (
+        last_changes_stream(log_stream).writeStream.outputMode("update")
+        .foreachBatch(current_orders_upsert(table_dir))
+        .option("checkpointLocation", checkpoint)
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
 
 
 def current_orders_stream(spark: SparkSession, d: str, out_dir: str | None = None,
@@ -155,9 +173,8 @@ def current_orders_stream(spark: SparkSession, d: str, out_dir: str | None = Non
     """Process the whole change log as a stream into the current-orders table; return it."""
     out = out_dir or work_path(spark, "current_orders_stream", fresh=True)
     stream = read_log_stream(spark, table_path(d, "order_data_changes"), max_files_per_trigger)
-    q = _run(stream, current_orders_handler(f"{out}/order_state"), f"{out}/_checkpoint")
-    q.awaitTermination()
-    return current_orders_view(spark, f"{out}/order_state")
+    stream_current_orders(stream, f"{out}/current_orders", f"{out}/_checkpoint").awaitTermination()
+    return versioned.read_latest(spark, f"{out}/current_orders", ORDER_DATA)
 
 
 # --- change rate ---------------------------------------------------------------------

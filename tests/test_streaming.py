@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chronoledger.operators import history as H
 from chronoledger.operators import lifecycle as LC
-from chronoledger.schemas import HIST_COLS, ORDER_DATA_HIST
+from chronoledger.schemas import HIST_COLS, ORDER_DATA, ORDER_DATA_HIST
 from chronoledger.sources import versioned
 from chronoledger.sources.tables import load
 from chronoledger.streaming import jobs as S
@@ -56,13 +56,14 @@ def test_history_stream_restart_and_replay(spark, small_dir, parts, tmp_path):
 def test_current_orders_stream_matches_batch(spark, parts, tmp_path):
     log, paths = parts
     src = str(tmp_path / "incoming")
+    table, ck = str(tmp_path / "current"), str(tmp_path / "ck")
     # late half first: rows that sort before what is already stored must not win
     spark.read.parquet(paths[1]).write.parquet(src)
-    state = str(tmp_path / "state")
-    S._run(S.read_log_stream(spark, src), S.current_orders_handler(state), str(tmp_path / "ck")).awaitTermination()
+    S.stream_current_orders(S.read_log_stream(spark, src, 1), table, ck).awaitTermination()
     spark.read.parquet(paths[0]).write.mode("append").parquet(src)
-    S._run(S.read_log_stream(spark, src), S.current_orders_handler(state), str(tmp_path / "ck")).awaitTermination()
-    got = S.current_orders_view(spark, state)
+    spark.read.parquet(paths[1]).limit(40).write.mode("append").parquet(src)  # a replay
+    S.stream_current_orders(S.read_log_stream(spark, src, 1), table, ck).awaitTermination()
+    got = versioned.read_latest(spark, table, ORDER_DATA)
     want = H.live_orders(H.last_change(H.distinct_changes(log)))
     assert _sorted(got, got.columns) == _sorted(want, got.columns)
 
