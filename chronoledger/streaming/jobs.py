@@ -65,22 +65,25 @@ def history_batch_handler(hist_dir: str, initial: DataFrame | None, rejected_dir
     def handle(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         if versioned.latest_version(spark, hist_dir) is None:
-            current = H.chained_history(initial) if initial is not None else spark.createDataFrame([], ORDER_DATA_HIST)
-        else:
-            current = versioned.read_latest(spark, hist_dir, ORDER_DATA_HIST)
+            # seed: the chained history of the starting table becomes the first version
+            seed = H.chained_history(initial) if initial is not None else spark.createDataFrame([], ORDER_DATA_HIST)
+            versioned.publish(seed.select(*HIST_COLS), hist_dir, ORDER_DATA_HIST)
+        current = versioned.read_latest(spark, hist_dir, ORDER_DATA_HIST)
         # the batch and its stage are read several times (checks, merge): keep them cached;
         # lost blocks are recomputed from the source files
         rows = H.log_rows(batch).persist()
+        stage = None
         try:
             _, rejected = H.split_rejected(rows)
             if rejected_dir:
                 rejected.write.mode("append").parquet(f"{rejected_dir}/epoch={epoch_id}")
             stage = H.unseen_batch_changes(rows, current).persist()
-            fresh = versioned.latest_version(spark, hist_dir) is None
-            if stage.isEmpty() and not fresh:
+            if stage.isEmpty():
                 return
             versioned.publish(H.merge_chained(current, stage).select(*HIST_COLS), hist_dir, ORDER_DATA_HIST)
         finally:
+            if stage is not None:
+                stage.unpersist()
             rows.unpersist()
 
     return handle
