@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.calendar import date_key, fiscal_year, iso_day_of_week, iso_week, is_weekend
+from ..functions.calendar import FISCAL_START_MONTH, date_key, fiscal_year, iso_day_of_week, iso_week, is_weekend
 from ..schemas import DIM_DATE
 
 # Default span of the dimension.
@@ -26,7 +26,8 @@ def days_between(bounds: DataFrame, lo: str = "lo", hi: str = "hi", name: str =
     return bounds.select(F.explode(F.sequence(F.col(lo), F.col(hi))).alias(name)).where(F.col(lo) <= F.col(hi))
 
 
-def calendar_attributes(dates: DataFrame, col: str = "date_actual") -> DataFrame:
+def calendar_attributes(dates: DataFrame, col: str = "date_actual",
+                        fiscal_start_month: int = FISCAL_START_MONTH) -> DataFrame:
     """The dimension's columns for each date of ``dates``."""
     d: Column = F.col(col)
     weekend = is_weekend(d)
@@ -41,10 +42,12 @@ def calendar_attributes(dates: DataFrame, col: str = "date_actual") -> DataFrame
         iso_day_of_week(d).alias("day_of_week"),
         (~weekend).alias("is_weekday"),
         weekend.alias("is_holiday"),
-        fiscal_year(d).alias("fiscal_year"),
+        fiscal_year(d, fiscal_start_month).alias("fiscal_year"),
     )
 
 
-def date_dimension(spark: SparkSession, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END) -> DataFrame:
+def date_dimension(spark: SparkSession, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END,
+                   fiscal_start_month: int = FISCAL_START_MONTH) -> DataFrame:
     """The calendar dimension from ``start`` to ``end`` with its declared schema."""
-    return calendar_attributes(date_series(spark, start, end)).to(DIM_DATE)
+    dates = date_series(spark, start, end)
+    return calendar_attributes(dates, fiscal_start_month=fiscal_start_month).to(DIM_DATE)

@@ -262,13 +262,12 @@ def merge_chained(hist: DataFrame, stage: DataFrame, hot_rows: int | None = None
     return kept.select(*HIST_COLS).unionByName(rebuilt.select(*HIST_COLS))
 
 
-def load_increment(log: DataFrame, hist: DataFrame, mode: str = "chained", hot_rows: int | None = None) -> DataFrame:
-    """One scheduled load: stage the unseen log rows and merge them with ``mode`` rules.
+def merge_history(hist: DataFrame, stage: DataFrame, mode: str = "chained", hot_rows: int | None = None) -> DataFrame:
+    """Merge staged rows into the history with ``mode`` rules.
 
     ``mode="close_append"`` closes touched versions and appends; ``mode="chained"``
-    re-chains the touched keys. Repeating a load on its own output changes nothing.
+    re-chains the touched keys.
     """
-    stage = stage_changes(log, hist)
     if mode == "close_append":
         return merge_close_append(hist, stage)
     if mode == "chained":
@@ -276,6 +275,14 @@ def load_increment(log: DataFrame, hist: DataFrame, mode: str = "chained", hot_r
     raise ValueError(f"unknown merge mode {mode!r}")
 
 
+def load_increment(log: DataFrame, hist: DataFrame, mode: str = "chained", hot_rows: int | None = None) -> DataFrame:
+    """One scheduled load: stage the unseen log rows and merge them with ``mode`` rules.
+
+    Repeating a load on its own output changes nothing.
+    """
+    return merge_history(hist, stage_changes(log, hist), mode, hot_rows)
+
+
 def last_change(changes: DataFrame, order: list[SortTerm] | None = None) -> DataFrame:
     """Each key's last distinct change by ``order`` (default: capture order).
 

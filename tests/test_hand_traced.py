@@ -235,3 +235,35 @@ def test_calendar_dimension(spark):
         r = rows[key]
         assert (r.quarter, r.week, r.day_of_week, r.is_holiday, r.fiscal_year) == (quarter, week, dow, holiday, fy)
         assert r.is_weekday == (not holiday)
+
+
+def test_close_append_late_update_closes_a_version_that_began_after_it(spark):
+    # made-up orders: key 9 has versions from 10:00 and 10:30; an update captured late
+    # carries update_dttm 10:10, so it closes the 10:30 version before that version began
+    log1 = spark.createDataFrame(
+        [(9, "created", t("10:00:00"), t("10:00:00"), "I", t("10:00:00")),
+         (9, "sent", t("10:00:00"), t("10:30:00"), "U", t("10:30:00"))], ORDER_DATA_CHANGES)
+    hist = H.load_close_append(log1, spark.createDataFrame([], ORDER_DATA_HIST)).checkpoint()
+    late = spark.createDataFrame([(9, "formed", t("10:00:00"), t("10:10:00"), "U", t("10:10:00"))], ORDER_DATA_CHANGES)
+    merged = {(r.status_nm, r.valid_from_dttm): r.valid_to_dttm for r in H.load_close_append(late, hist).collect()}
+    assert merged[("sent", t("10:30:00"))] == t("10:10:00")
+    assert merged[("formed", t("10:10:00"))] == OPEN_TS
+    chained = {(r.status_nm, r.valid_from_dttm): r.valid_to_dttm
+               for r in H.chained_history(log1.unionByName(late)).collect()}
+    assert chained == {("created", t("10:00:00")): t("10:10:00"), ("formed", t("10:10:00")): t("10:30:00"),
+                       ("sent", t("10:30:00")): OPEN_TS}
+
+
+def test_close_append_keeps_null_keys_open_and_chained_rejects_them(spark):
+    log = spark.createDataFrame(
+        [(None, "created", t("10:00:00"), t("10:00:00"), "I", t("10:00:00")),
+         (None, "sent", t("10:00:00"), t("10:05:00"), "U", t("10:05:00"))], ORDER_DATA_CHANGES)
+    hist = H.load_close_append(log, spark.createDataFrame([], ORDER_DATA_HIST))
+    assert sorted(r.valid_to_dttm for r in hist.collect()) == [OPEN_TS, OPEN_TS]
+    assert H.merge_history(spark.createDataFrame([], ORDER_DATA_HIST), H.stage_changes(log, hist), "chained").count() == 0
+
+
+def test_fiscal_year_start_month_is_a_parameter(spark):
+    dim = {r.date_key: r.fiscal_year for r in date_dimension(spark, dt.date(2023, 6, 30), dt.date(2023, 7, 1),
+                                                              fiscal_start_month=7).collect()}
+    assert dim == {20230630: 2023, 20230701: 2024}
