@@ -364,9 +364,8 @@ def main_phone(party: DataFrame, type_dict: DataFrame, contact: DataFrame, links
     mapped = mapped_contacts(contact, links)
     with_dups = mapped.withColumn("cnt_dubl_phone", F.lit(None).cast("long"))
     win = first_ranked(with_dups, dialect, False, "_win")
-    picked = mapped.join(win, ["mdm_customer_rk", "contact_id"], "left_semi").dropDuplicates(
-        ["mdm_customer_rk", "contact_id"]
-    )
+    # mapped rows are already one per (customer, contact): link repeats are a copy count
+    picked = mapped.join(win, ["mdm_customer_rk", "contact_id"], "left_semi")
     parties = party_copies(current_parties(party, type_dict, as_of))
     rows = picked.join(parties, F.col("mdm_customer_rk") == F.col("_party_rk"), "inner")
     rows = rows.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_party_rows").cast("int"))))
