@@ -99,15 +99,16 @@ def resolve_master_keys(spark: SparkSession, d: str) -> DataFrame:
 def duplicate_phone_counts(spark: SparkSession, d: str) -> DataFrame:
     """Per contact: same-number rows ending within its validity, and the duplicate flag.
 
-    A contact mapped to several masters has equal counts on each mapping (the count does
-    not depend on the master), so one row per contact is kept.
+    Counting runs over the mapped rows (a contact linked to several masters counts once
+    per mapping), but the count depends only on the contact's number and interval, so it
+    is joined straight back to the contacts, one row each.
     """
     _, _, contact, links = _inputs(spark, d)
-    marked = K.with_duplicate_counts(K.mapped_contacts(contact, links))
-    per_contact = marked.groupBy("contact_id").agg(F.max("cnt_dubl_phone").alias("cnt_dubl_phone"))
-    return per_contact.select(
-        "contact_id", "cnt_dubl_phone", F.col("cnt_dubl_phone").isNotNull().alias("duplication_flg")
-    )
+    counts = K.count_ends_within(K.mapped_contacts(contact, links), weight=F.col(K.COPIES))
+    keyed = contact.select("contact_id", "contact_desc", "effective_from_date", "effective_to_date")
+    joined = keyed.join(counts, ["contact_desc", "effective_from_date", "effective_to_date"], "left")
+    cnt = F.when(F.col("n") > 1, F.col("n")).cast("long")
+    return joined.select("contact_id", cnt.alias("cnt_dubl_phone"), cnt.isNotNull().alias("duplication_flg"))
 
 
 def rank_main_dup(spark: SparkSession, d: str) -> DataFrame:
