@@ -404,3 +404,58 @@ def mart_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         *[F.col(f"r.{f}").alias(f"{f}_before") for f in flags],
         *[F.col(f"a.{f}").alias(f"{f}_after") for f in flags],
     )
+
+
+def mart_changes_between_runs(flagged: DataFrame, parties_before: DataFrame, parties_after: DataFrame,
+                              dialect: Dialect = NORMALIZED) -> DataFrame:
+    """:func:`mart_changes` for two builds from the same inputs at two run dates, without building them.
+
+    Flags are computed before the party join, so they do not depend on the run date; a
+    mapped row appears ``copies * party_rows`` times (its rank-1 variant ``party_rows``
+    times). Only customers whose current-party row count differs contribute, each variant
+    with its count scaled by the difference: added when it grew, removed when it shrank.
+    Nothing is ever reflagged between two run dates.
+    """
+    sides = parties_before.select("counterparty_rk", F.lit(True).alias("_b")).unionByName(
+        parties_after.select("counterparty_rk", F.lit(False).alias("_b"))
+    )
+    diff = (
+        sides.groupBy(F.col("counterparty_rk").alias("_party_rk"))
+        .agg((F.count_if(~F.col("_b")) - F.count_if(F.col("_b"))).alias("_delta"))
+        .where(F.col("_delta") != 0)
+    )
+    rows = flagged.join(diff, F.col("mdm_customer_rk") == F.col("_party_rk"), "inner")
+    winner = F.coalesce(F.col("_win_dup"), F.lit(False)) | F.coalesce(F.col("_win_phone"), F.lit(False))
+    variants = F.array(
+        F.struct(winner.alias("first"), F.when(winner, 1).otherwise(0).alias("per_party")),
+        F.struct(F.lit(False).alias("first"), (F.col(COPIES) - F.when(winner, 1).otherwise(0)).alias("per_party")),
+    )
+    exploded = rows.withColumn("_v", F.explode(variants)).where(F.col("_v.per_party") > 0)
+    exploded = exploded.withColumn(
+        "_i", F.explode(F.sequence(F.lit(1), (F.col("_v.per_party") * F.abs(F.col("_delta"))).cast("int")))
+    )
+    typ = F.col("contact_type_cd")
+    first = F.col("_v.first")
+    if dialect.trust_as_text:
+        trust_out = F.when(F.col("trust_system_flg").isNull(), F.lit(None).cast("boolean")).otherwise(F.lit(False))
+    else:
+        trust_out = F.col("trust_system_flg")
+    flags = {
+        "notification_flg": _like(typ, "NotificPhone", dialect.like_ignores_case),
+        "atm_flg": _like(typ, "ATM%", dialect.like_ignores_case),
+        "trust_system_flg": trust_out,
+        "duplication_flg": F.col("cnt_dubl_phone").isNotNull(),
+        "main_dup_flg": F.coalesce(F.col("_win_dup"), F.lit(False)) & first,
+        "main_phone_flg": F.coalesce(F.col("_win_phone"), F.lit(False)) & first,
+    }
+    added = F.col("_delta") > 0
+    return exploded.select(
+        F.when(added, F.lit("added")).otherwise(F.lit("removed")).alias("change"),
+        F.col("mdm_customer_rk").cast("long").alias("mdm_customer_rk"),
+        typ.alias("phone_type_cd"),
+        F.col("effective_from_date").alias("business_start_dt"),
+        F.col("effective_to_date").alias("business_end_dt"),
+        F.col("contact_desc").alias("phone_num"),
+        *[F.when(~added, e).alias(f"{n}_before") for n, e in flags.items()],
+        *[F.when(added, e).alias(f"{n}_after") for n, e in flags.items()],
+    )

@@ -73,13 +73,13 @@ def phone_mart_changes(spark: SparkSession, d: str, before=RUN_DATE - dt.timedel
     """Change feed of the mart between runs on ``before`` and ``after``.
 
     Duplicate counts and rankings do not depend on the run date, so they are computed
-    once; only the current parties differ between the two builds.
+    once; only customers whose current-party rows changed contribute rows.
     """
     party, type_dict, contact, links = _inputs(spark, d)
-    flagged = K.flagged_contacts(contact, links)
-    return K.mart_changes(
-        K.mart_rows(flagged, K.current_parties(party, type_dict, before)),
-        K.mart_rows(flagged, K.current_parties(party, type_dict, after)),
+    return K.mart_changes_between_runs(
+        K.flagged_contacts(contact, links),
+        K.current_parties(party, type_dict, before),
+        K.current_parties(party, type_dict, after),
     )
 
 

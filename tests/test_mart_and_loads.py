@@ -58,3 +58,16 @@ def test_loads_are_idempotent_in_both_modes(spark, small_dir):
         twice = H.load_increment(log, once, mode)
         assert sorted(map(tuple, once.select(*HIST_COLS).collect()), key=str) == sorted(
             map(tuple, twice.select(*HIST_COLS).collect()), key=str)
+
+
+def test_change_feed_between_runs_equals_the_generic_diff(spark, small_dir):
+    party, types, contact, links = _inputs(spark, small_dir)
+    flagged = K.flagged_contacts(contact, links)
+    for before, after in ((dt.date(2023, 5, 4), dt.date(2023, 5, 5)), (dt.date(2023, 5, 6), dt.date(2022, 1, 1))):
+        pb, pa = K.current_parties(party, types, before), K.current_parties(party, types, after)
+        fast = K.mart_changes_between_runs(flagged, pb, pa)
+        slow = K.mart_changes(K.mart_rows(flagged, pb), K.mart_rows(flagged, pa))
+        cols = slow.columns
+        assert fast.columns == cols
+        assert Counter(map(tuple, fast.collect())) == Counter(map(tuple, slow.select(*cols).collect()))
+        assert fast.count() > 0
