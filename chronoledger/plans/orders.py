@@ -362,7 +362,10 @@ def order_daily_status_counts(spark: SparkSession, d: str) -> DataFrame:
     """Live orders per status at the end of every day the log covers, from the chained history."""
     log = _log(spark, d)
     valid, _ = H.split_rejected(H.distinct_changes(log))
-    return LC.daily_status_counts(H.chain_versions(valid, raw=H.raw_keys(log)), valid)
+    # de-duplication cannot move the least or greatest capture time: take the day range
+    # from the raw rows the chain keeps
+    kept_raw, _ = H.split_rejected(H.log_rows(log))
+    return LC.daily_status_counts(H.chain_versions(valid, raw=H.raw_keys(log)), kept_raw)
 
 
 def order_changes_by_calendar(spark: SparkSession, d: str) -> DataFrame:
