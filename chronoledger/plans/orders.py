@@ -482,8 +482,12 @@ def delete_rows(spark: SparkSession, d: str, at=MUTATION_AT + dt.timedelta(secon
 def change_records(spark: SparkSession, d: str, n: int = 5) -> DataFrame:
     """Log rows of an insert, an update and a delete applied in turn to the source table."""
     t1, t2, t3 = (MUTATION_AT + dt.timedelta(seconds=i) for i in range(3))
+    # each mutation's snapshot is pinned (reliable checkpoint) so that the next step and its
+    # log rows scan it instead of re-deriving the whole chain
     s1, ins = C.insert_rows(_orders(spark, d), n, t1)
+    s1 = s1.checkpoint(eager=True)
     s2, upd = C.update_rows(s1, _stand_in_updates(s1), t2)
+    s2 = s2.checkpoint(eager=True)
     _, dele = C.delete_rows(s2, _stand_in_deletes(s2), t3)
     return ins.unionByName(upd).unionByName(dele)
 
