@@ -119,22 +119,29 @@ def order_history_load(spark: SparkSession, d: str, out_dir: str | None = None)
 def order_history_load_chained(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
     """A load that rebuilds gap-free, non-overlapping versions from everything seen.
 
-    The chained history of log and history together is published as a new version of
-    ``<out>/order_data_hist``; rows it cannot place (NULL key or effective time) are
-    written to ``<out>/rejected``. The result does not depend on how the log was split
-    into loads, and a rerun publishes the same rows.
+    The first run chains log and starting history together (the starting history may
+    follow other rules) and publishes the result as a version of ``<out>/order_data_hist``;
+    rows it cannot place (NULL key or effective time) are written to ``<out>/rejected``.
+    Later runs stage only the log rows the published chain has not seen and re-chain just
+    the keys they touch, which gives the same rows. A rerun with nothing new publishes
+    nothing.
     """
     out = _work(spark, "order_history_load_chained", out_dir)
     hist_dir = f"{out}/order_data_hist"
-    base = versioned.read_latest(spark, hist_dir, ORDER_DATA_HIST)
+    log = _log(spark, d)
     if versioned.latest_version(spark, hist_dir) is None:
         base = _hist(spark, d)
-    rows = H.distinct_changes(_log(spark, d), base)
-    valid, rejected = H.split_rejected(rows)
-    versioned.publish(rejected, f"{out}/rejected")
-    raw = H.raw_keys(_log(spark, d), base)
-    path = versioned.publish(H.chain_versions(valid, raw=raw), hist_dir, ORDER_DATA_HIST)
-    return spark.read.schema(ORDER_DATA_HIST).parquet(path)
+        valid, rejected = H.split_rejected(H.distinct_changes(log, base))
+        versioned.publish(rejected, f"{out}/rejected")
+        versioned.publish(H.chain_versions(valid, raw=H.raw_keys(log, base)), hist_dir, ORDER_DATA_HIST)
+    else:
+        current = versioned.read_latest(spark, hist_dir, ORDER_DATA_HIST)
+        stage = H.unseen_changes(log, current).checkpoint(eager=True)
+        _, rejected = H.split_rejected(stage)
+        versioned.publish(rejected, f"{out}/rejected")
+        if not stage.isEmpty():
+            versioned.publish(H.merge_chained(current, stage), hist_dir, ORDER_DATA_HIST)
+    return versioned.read_latest(spark, hist_dir, ORDER_DATA_HIST)
 
 
 def replay_daily_loads(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:

@@ -115,3 +115,20 @@ def test_daily_replay_closed_form_matches_day_by_day(spark, log, tmp_path):
         key=str,
     )
     assert closed == looped == oracle
+
+
+def test_chained_load_rerun_with_more_log_equals_full_chain(spark, log, tmp_path):
+    folder, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    first_days = log.where(F.col("updated_dttm") < BASE + dt.timedelta(days=2))
+    start = H.load_close_append(log.where(F.col("updated_dttm") < BASE + dt.timedelta(days=1)),
+                                spark.createDataFrame([], ORDER_DATA_HIST))
+    start.write.parquet(table_path(folder, "order_data_hist"))
+    first_days.write.parquet(table_path(folder, "order_data_changes"))
+    order_jobs.order_history_load_chained(spark, folder, out)
+    # the log grows: a second run merges only what the published chain has not seen
+    log.write.mode("overwrite").parquet(table_path(folder, "order_data_changes"))
+    got = order_jobs.order_history_load_chained(spark, folder, out)
+    want = H.chained_history(log, start)
+    assert _sorted(got) == _sorted(want)
+    again = order_jobs.order_history_load_chained(spark, folder, out)
+    assert _sorted(again) == _sorted(want)
