@@ -20,11 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronoledger.llm.tables import stored, texts_of
+from chronoledger.llm.tables import FILTER_BITS, key_bitmap, stored, texts_of
 from chronoledger.llm.textscan import ALPHANUMERIC_WORDS, Hashes, Texts, Words, ranges, slices
 
-#: Bits of the bitmap that pre-selects shingles: 2 MB, whatever the number of items.
-FILTER_BITS = 1 << 24
 SHINGLE_WORDS = 3
 
 
@@ -60,14 +58,6 @@ def _windows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Record
         )
 
 
-def _bitmap(grams: DataFrame) -> np.ndarray:
-    """Bits of the shingles in `grams`, packed; at most FILTER_BITS numbers reach the driver."""
-    bits = np.zeros(FILTER_BITS, bool)
-    found = grams.select(F.expr(f"cast(gram & {FILTER_BITS - 1} as int)").alias("bit")).distinct().toArrow()
-    bits[found.column("bit").to_numpy()] = True
-    return np.packbits(bits)
-
-
 def _wanted(words: Words, sizes: list[int], bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Shingles of the texts that the bitmap lets through, and the places of their first words."""
     rolling, hashes, places = Hashes(words.hashes()), [], []
@@ -177,7 +167,7 @@ def contamination(
     grams = windows.select("item_id", "words", "size", F.inline("grams"))
     sizes = sorted(r[0] for r in grams.select("gram_words").distinct().collect())
     sizes = sizes or [SHINGLE_WORDS]
-    counts = _frequencies(docs, sizes, spark.sparkContext.broadcast(_bitmap(grams)))
+    counts = _frequencies(docs, sizes, spark.sparkContext.broadcast(key_bitmap(grams, "gram")))
     rarest = stored(
         grams.join(counts, "gram", "left")
         .groupBy("words", "size")
@@ -189,7 +179,7 @@ def contamination(
         .select("words", "size", "items", "first.gram", "first.at"),
         "rarest-shingles",
     )
-    places = _places(docs, sizes, window, spark.sparkContext.broadcast(_bitmap(rarest)))
+    places = _places(docs, sizes, window, spark.sparkContext.broadcast(key_bitmap(rarest, "gram")))
     fits = (
         (places["gram"] == rarest["gram"])
         & (F.col("before") >= F.col("at"))

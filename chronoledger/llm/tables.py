@@ -2,11 +2,39 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronoledger.session import work_path
 
+#: Bits of the bitmaps that pre-select rows before a join: 2 MB, whatever the number of keys.
+FILTER_BITS = 1 << 24
+
+
+def key_bitmap(keys: DataFrame, column: str) -> np.ndarray:
+    """Packed bits of the long values of a column; at most FILTER_BITS small numbers reach the driver."""
+    bits = np.zeros(FILTER_BITS, bool)
+    found = keys.select(F.expr(f"cast({column} & {FILTER_BITS - 1} as int)").alias("bit")).where("bit is not null")
+    bits[found.distinct().toArrow().column("bit").to_numpy()] = True
+    return np.packbits(bits)
+
+
+def maybe_among(value: Column, keys: DataFrame, column: str) -> Column:
+    """False only where the long `value` is surely not in a column of `keys`.
+
+    Rows that a join would drop are left out before its shuffle. With very many keys the bitmap
+    lets everything through, and the join alone decides.
+    """
+    bitmap = keys.sparkSession.sparkContext.broadcast(key_bitmap(keys, column))
+
+    def test(values: pa.Array) -> pa.Array:
+        bit = values.to_numpy(zero_copy_only=False) & (FILTER_BITS - 1)
+        return pa.array((bitmap.value[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1)
+
+    return F.arrow_udf(test, "boolean")(F.coalesce(value, F.lit(0)))
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """`df` written to the shared work folder and read back: a lost executor costs a read, not a recomputation."""
