@@ -28,6 +28,9 @@ from chronoledger.llm.tables import texts_of
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters after a boundary that may still decide where it lies (the longest contraction).
 LOOK_AHEAD = 3
+#: The library's own pattern search fails on very long runs of white space; from this length on, texts are split here.
+SPACES = 1 << 13
+_SPACES = regex.compile(rf"\s{{{SPACES}}}")
 CHUNK = 1 << 16
 OVERLAP = 1 << 10
 
@@ -40,12 +43,17 @@ class Codec:
         self.tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self.tokens[rank] = token
-        self.ids_of = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
         return np.array(self.ids_of(text), "<u4").tobytes()
 
+    def ids_of(self, text: str) -> list[int]:
+        if len(text) >= SPACES and _SPACES.search(text):
+            return [i for part in regex.findall(PATTERN, text) for i in self.encoding._encode_single_piece(part)]
+        return self.encoding.encode_ordinary(text)
+
     def decode(self, ids: bytes) -> bytes:
         tokens = self.tokens
         return b"".join([tokens[i] for i in np.frombuffer(ids, "<u4").tolist()])
