@@ -150,7 +150,8 @@ def contamination(
     Null and empty texts have no words: such documents are clean and such items match nothing.
     Items without an id still cover words, but are neither counted nor listed. Each input row gives
     one output row; repeated rows give equal ones. Other columns are ignored. Returns doc_id,
-    n_words, n_hit, n_items, item_ids (sorted as strings) and contaminated.
+    n_words, n_hit, n_items, item_ids (sorted as strings), contaminated and text_key (xxhash64 of the
+    text).
     """
     spark = docs.sparkSession
     docs = texts_of(docs, id_column, text_column)
@@ -214,6 +215,7 @@ def contamination(
             F.size("item_ids").cast("long").alias("n_items"),
             "item_ids",
             ((hit > 0) & (share * hit >= F.col("n_words"))).alias("contaminated"),
+            "text_key",
             F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"),
         )
         .drop("copy")

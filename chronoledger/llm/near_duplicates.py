@@ -124,8 +124,8 @@ def near_duplicate_components(
 
     Null texts and texts without words have an empty set and are linked with nothing. Repeated rows
     are linked with each other, and each gives a row. A component whose ids are all null has a null
-    id. Other columns are ignored. Returns doc_id, n_shingles, component_id and kept (doc_id is
-    component_id).
+    id. Other columns are ignored. Returns doc_id, n_shingles, component_id, kept (doc_id is
+    component_id) and text_key (xxhash64 of the text).
     """
     docs = texts_of(docs, id_column, text_column)
     signed = stored(_signatures(docs, shingle), "signatures")
@@ -175,10 +175,15 @@ def near_duplicate_components(
     found = signed.withColumn("node", F.when(F.col("n_shingles") > 0, F.col("node"))).join(of_node, "node", "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return found.select(
-        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
+        "doc_id",
+        "n_shingles",
+        component.alias("component_id"),
+        F.col("doc_id").eqNullSafe(component).alias("kept"),
+        "text_key",
     )
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share most of their word pairs."""
-    return near_duplicate_components(spark.read.parquet(f"{tables_dir}/documents.parquet"), shingle=2)
+    found = near_duplicate_components(spark.read.parquet(f"{tables_dir}/documents.parquet"), shingle=2)
+    return found.drop("text_key")
