@@ -27,9 +27,9 @@ from chronoledger.llm.textscan import Texts, byte_hashes, mix, ranges, slices
 ANCHOR_BYTES = 40
 #: Bytes of surroundings that one suffix array covers, or those of one anchor if they are more.
 BLOCK_BYTES = 1 << 18
-#: The surroundings of an anchor that occurs more often are too many for one suffix array (2 MB).
+#: The surroundings of an anchor that occurs more often are too many for one suffix array.
 #: Their windows are compared one by one, by fingerprints that Spark sorts.
-COMMON_ANCHOR = 8192
+COMMON_ANCHOR = 4096
 
 
 def _anchors(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -208,6 +208,7 @@ def _repeats_in(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
     )
 
 
+_CUT = pa.struct([("kept", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())])
 _MARKED = ("doc", "text_key", "text", "marks")
 
 
@@ -215,7 +216,7 @@ def _compared(marked: DataFrame, length: int) -> DataFrame:
     """Repeated ranges that come to light only in suffix arrays."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "text"):
             for doc, key, text, marks in zip(*(batch.column(c).to_pylist() for c in _MARKED), strict=True):
                 data = text.encode()
                 own = [m for m in marks or () if m["anchor"] is not None and not m["common"]]
@@ -257,7 +258,7 @@ def _common_repeats(marked: DataFrame, length: int) -> DataFrame:
     """Repeated windows in the surroundings of very common anchors."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "text"):
             for doc, key, text, marks in zip(*(batch.column(c).to_pylist() for c in _MARKED), strict=True):
                 data = text.encode()
                 for m in marks or ():
@@ -328,12 +329,12 @@ def without_repeats(
     )
 
     def cut(texts: pa.Array, marks: pa.Array, more: pa.Array) -> pa.Array:
-        found = [_without(*own) for own in zip(texts.to_pylist(), marks.to_pylist(), more.to_pylist(), strict=True)]
-        kept, removed, runs = zip(*found, strict=True) if found else ((), (), ())
-        return pa.StructArray.from_arrays(
-            [pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())],
-            names=["kept", "n_removed", "n_spans"],
-        )
+        parts = []
+        for part in slices(iter([pa.RecordBatch.from_arrays([texts, marks, more], names=["text", "marks", "more"])]), "text"):
+            kept, removed, runs = zip(*map(_without, *(column.to_pylist() for column in part.columns)), strict=True)
+            columns = [pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())]
+            parts.append(pa.StructArray.from_arrays(columns, names=["kept", "n_removed", "n_spans"]))
+        return pa.concat_arrays(parts) if parts else pa.array([], _CUT)
 
     left = F.arrow_udf(cut, "kept binary, n_removed long, n_spans long")("text", "marks", "more")
     return every.select("row", F.octet_length("text").cast("long").alias("n_bytes"), left.alias("left")).select(

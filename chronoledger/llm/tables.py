@@ -13,12 +13,21 @@ from chronoledger.session import work_path
 FILTER_BITS = 1 << 24
 
 
-def key_bitmap(keys: DataFrame, column: str) -> np.ndarray:
-    """Packed bits of the long values of a column; at most FILTER_BITS small numbers reach the driver."""
-    bits = np.zeros(FILTER_BITS, bool)
-    found = keys.select(F.expr(f"cast({column} & {FILTER_BITS - 1} as int)").alias("bit")).where("bit is not null")
-    bits[found.distinct().toArrow().column("bit").to_numpy()] = True
-    return np.packbits(bits)
+def key_bitmap(keys: DataFrame, column: str, bits: int = FILTER_BITS) -> np.ndarray:
+    """Packed bits of the long values of a column. Tasks pack them piece by piece; the driver gets `bits` bits."""
+    piece = 1 << 18
+
+    def pack(table: pa.Table) -> pa.Table:
+        own = np.zeros(piece, bool)
+        own[table.column("bit").to_numpy() % piece] = True
+        number = table.column("bit")[0].as_py() // piece
+        return pa.table({"piece": pa.array([number], pa.int32()), "packed": [np.packbits(own).tobytes()]})
+
+    found = keys.select(F.expr(f"cast({column} & {bits - 1} as int)").alias("bit")).where("bit is not null").distinct()
+    packed = np.zeros((bits // piece, piece // 8), np.uint8)
+    for row in found.groupBy(F.expr(f"bit div {piece}")).applyInArrow(pack, "piece int, packed binary").collect():
+        packed[row["piece"]] = np.frombuffer(row["packed"], np.uint8)
+    return packed.ravel()
 
 
 def maybe_among(value: Column, keys: DataFrame, column: str) -> Column:

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once; a longer text is handled alone, as a whole.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C1B
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -54,6 +54,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BY
         for start, end in zip(edges, edges[1:], strict=False):
             if end > start:
                 yield batch.slice(start, end - start)
+        # Workers outlive their tasks and share an executor's memory with Spark.
+        pa.default_memory_pool().release_unused()
 
 
 class Texts:
