@@ -16,11 +16,12 @@ components still meet. Documents with equal sets are one member from the start.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronoledger.llm.components import components
@@ -76,6 +77,15 @@ def _postings(nodes: DataFrame) -> DataFrame:
     return own.select("node", F.explode(prefix).alias("entry")).select("entry.key", "node")
 
 
+def _packed(text: Column) -> Column:
+    """Compressed texts: each travels once for every pair it is in."""
+    return F.arrow_udf(lambda texts: pa.array([zlib.compress(t.as_py().encode(), 1) for t in texts], pa.binary()), "binary")(text)
+
+
+def _unpacked(packed: pa.Array) -> Texts:
+    return Texts(pa.array([zlib.decompress(t.as_py()) for t in packed], pa.large_binary()))
+
+
 def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose full shingle sets reach the similarity."""
     signature = nodes.select("node", "signature")
@@ -90,12 +100,15 @@ def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, shingle: int,
     first = stored(nodes.join(needed, "node").select("node", "first.doc_id", "first.text_key"), "compared-documents")
     candidates = docs.where(maybe_among(F.col("text_key"), first, "text_key"))
     same = candidates["doc_id"].eqNullSafe(first["doc_id"]) & (candidates["text_key"] == first["text_key"])
-    texts = stored(first.join(candidates, same).select("node", "text").dropDuplicates(["node"]), "compared-texts")
+    texts = first.join(candidates, same).select("node", _packed(F.col("text")).alias("text")).dropDuplicates(["node"])
+    texts = stored(texts, "compared-texts")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text_a"):
-            of_a, a = shingle_sets(Words(Texts(batch.column("text_a")), SPACED_WORDS, lower=True), shingle)
-            of_b, b = shingle_sets(Words(Texts(batch.column("text_b")), SPACED_WORDS, lower=True), shingle)
+            (of_a, a), (of_b, b) = (
+                shingle_sets(Words(_unpacked(batch.column(name)), SPACED_WORDS, lower=True), shingle)
+                for name in ("text_a", "text_b")
+            )
             common = np.array(
                 [
                     len(np.intersect1d(of_a[a[i] : a[i + 1]], of_b[b[i] : b[i + 1]], assume_unique=True))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from chronoledger.llm.tables import maybe_among, stored
 from chronoledger.llm.textscan import Texts, byte_hashes, mix, ranges, slices
 
-ANCHOR_BYTES = 40
+ANCHOR_BYTES = 32
 #: Bytes of surroundings that one suffix array covers, or those of one anchor if they are more.
 BLOCK_BYTES = 1 << 18
 #: The surroundings of an anchor that occurs more often are too many for one suffix array.

@@ -49,6 +49,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """`df` written to the shared work folder and read back: a lost executor costs a read, not a recomputation."""
     path = work_path(df.sparkSession, name, fresh=True)
     df.write.parquet(path)
+    # Spark deletes the shuffle files behind a finished table when the driver collects garbage. Between
+    # steps that each shuffle as much as the corpus holds, that can't wait until memory runs short.
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
