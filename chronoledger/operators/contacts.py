@@ -240,7 +240,10 @@ def _rank_split(dialect: Dialect, prefer_unique: bool) -> Column:
     day = date_term.expr
     far = F.lit(1 << 21)
     day_key = F.when(day.isNull(), F.lit(0) if date_term.nulls_first else far * 2).otherwise(far - day)
-    return (packed * (1 << 23) + day_key.cast("double")) * 1e12 + F.col("contact_id").cast("double")
+    # From 0 to 1 whatever the ids, so that an id never outweighs a term before it.
+    contact = F.col("contact_id").cast("double")
+    place = (F.signum(contact) * F.log2(F.abs(contact) + 1) / 64 + 1) / 2
+    return packed * (1 << 23) + day_key.cast("double") + place
 
 
 def rank_contacts(dup_marked: DataFrame, dialect: Dialect = NORMALIZED, prefer_unique: bool = True,

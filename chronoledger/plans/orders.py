@@ -10,6 +10,7 @@ given an output folder, publish complete versions only, and return the published
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,6 +33,8 @@ MUTATION_AT = dt.datetime(2023, 8, 18, 0, 0, 0)
 SNAPSHOT_AT = dt.datetime(2023, 7, 1, 0, 0, 0)
 DIFF_AFTER = dt.datetime(2023, 8, 1, 0, 0, 0)
 
+_log_messages = logging.getLogger(__name__)
+
 
 def _log(spark: SparkSession, d: str) -> DataFrame:
     return load(spark, d, "order_data_changes")
@@ -96,6 +99,12 @@ def _work(spark: SparkSession, name: str, out_dir: str | None) -> str:
     return out_dir or work_path(spark, name, fresh=True)
 
 
+def _keep_rejected(rejected: DataFrame, out: str) -> None:
+    n = versioned.add_unseen(rejected.select(*LOG_COLS), f"{out}/rejected")
+    if n:
+        _log_messages.warning("%d changes have no key or effective time and are kept in %s/rejected", n, out)
+
+
 def order_history_load(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
     """One scheduled load with the close-append merge rules.
 
@@ -106,12 +115,13 @@ def order_history_load(spark: SparkSession, d: str, out_dir: str | None = None)
     """
     out = _work(spark, "order_history_load", out_dir)
     hist_dir = f"{out}/order_data_hist"
-    current = versioned.read_latest(spark, hist_dir, ORDER_DATA_HIST)
-    if versioned.latest_version(spark, hist_dir) is None:
-        current = _hist(spark, d)
+    first = versioned.latest_version(spark, hist_dir) is None
+    current = _hist(spark, d) if first else versioned.read_latest(spark, hist_dir, ORDER_DATA_HIST)
     log = _log(spark, d)
     reload_table(H.stage_changes(log, current), f"{out}/stage", ORDER_DATA_STAGE)
     stage = read_current(spark, f"{out}/stage", ORDER_DATA_STAGE)
+    if not first and stage.isEmpty():
+        return current
     path = versioned.publish(H.merge_close_append(current, stage), hist_dir, ORDER_DATA_HIST)
     return spark.read.schema(ORDER_DATA_HIST).parquet(path)
 
@@ -121,7 +131,8 @@ def order_history_load_chained(spark: SparkSession, d: str, out_dir: str | None
 
     The first run chains log and starting history together (the starting history may
     follow other rules) and publishes the result as a version of ``<out>/order_data_hist``;
-    rows it cannot place (NULL key or effective time) are written to ``<out>/rejected``.
+    rows it cannot place (NULL key or effective time) are kept, once each, in the versioned
+    table ``<out>/rejected``, and the log says how many are new.
     Later runs stage only the log rows the published chain has not seen and re-chain just
     the keys they touch, which gives the same rows. A rerun with nothing new publishes
     nothing.
@@ -132,15 +143,15 @@ def order_history_load_chained(spark: SparkSession, d: str, out_dir: str | None
     if versioned.latest_version(spark, hist_dir) is None:
         base = _hist(spark, d)
         valid, rejected = H.split_rejected(H.distinct_changes(log, base))
-        versioned.publish(rejected, f"{out}/rejected")
+        _keep_rejected(rejected, out)
         versioned.publish(H.chain_versions(valid, raw=H.raw_keys(log, base)), hist_dir, ORDER_DATA_HIST)
     else:
         current = versioned.read_latest(spark, hist_dir, ORDER_DATA_HIST)
         stage = H.unseen_changes(log, current).checkpoint(eager=True)
-        _, rejected = H.split_rejected(stage)
-        versioned.publish(rejected, f"{out}/rejected")
-        if not stage.isEmpty():
-            versioned.publish(H.merge_chained(current, stage), hist_dir, ORDER_DATA_HIST)
+        valid, rejected = H.split_rejected(stage)
+        _keep_rejected(rejected, out)
+        if not valid.isEmpty():
+            versioned.publish(H.merge_chained(current, valid), hist_dir, ORDER_DATA_HIST)
     return versioned.read_latest(spark, hist_dir, ORDER_DATA_HIST)
 
 

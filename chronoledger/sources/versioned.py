@@ -1,8 +1,9 @@
 """Tables replaced by publishing a complete new version.
 
 A versioned table is a folder of numbered versions (``version-000001``, ...). A new
-version is written beside the old ones; Spark's file committer writes ``_SUCCESS``
-only once every task has committed, and readers take the newest version that has it.
+version is written beside the old ones and marked with a commit file as the last step;
+readers take the newest marked version. Versions with Spark's own ``_SUCCESS`` file count as
+marked too, but nothing depends on it, as clusters may switch it off.
 So readers never see a half-written table, and the previous version stays readable
 until the new one is complete. A version is never rewritten in place, which also makes
 it safe to compute the new content from the current one.
@@ -15,6 +16,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+_COMMITTED = "_COMMITTED"
 _VERSION = re.compile(r"^version-(\d{6,})$")
 
 
@@ -34,7 +36,7 @@ def _versions(spark: SparkSession, table_dir: str) -> list[tuple[int, str, bool]
         name = status.getPath().getName()
         m = _VERSION.match(name)
         if m and status.isDirectory():
-            done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+            done = any(fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), mark)) for mark in (_COMMITTED, "_SUCCESS"))
             found.append((int(m.group(1)), status.getPath().toString(), done))
     return sorted(found)
 
@@ -46,9 +48,14 @@ def latest_version(spark: SparkSession, table_dir: str) -> str | None:
 
 
 def read_latest(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
-    """The newest complete version; an empty table of ``schema`` if there is none."""
+    """The newest complete version; an empty table of ``schema`` if nothing was ever published.
+
+    A table with versions of which none is complete is an error, not an empty table.
+    """
     path = latest_version(spark, table_dir)
     if path is None:
+        if _versions(spark, table_dir):
+            raise RuntimeError(f"no version in {table_dir} is complete")
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
@@ -61,4 +68,20 @@ def publish(df: DataFrame, table_dir: str, schema: T.StructType | None = None) -
     path = f"{table_dir.rstrip('/')}/version-{nxt:06d}"
     out = df.to(schema) if schema is not None else df
     out.write.mode("errorifexists").parquet(path)
+    fs, mark = _fs(spark, f"{path}/{_COMMITTED}")
+    fs.create(mark).close()
     return path
+
+
+def add_unseen(df: DataFrame, table_dir: str) -> int:
+    """Keep a table of distinct rows: publish it again only with rows that it lacks; returns their number.
+
+    Repeating a load or a micro-batch therefore changes nothing.
+    """
+    spark = df.sparkSession
+    known = df.limit(0) if latest_version(spark, table_dir) is None else read_latest(spark, table_dir, df.schema)
+    new = df.subtract(known).checkpoint(eager=True)
+    n = new.count()
+    if n:
+        publish(known.union(new), table_dir)
+    return n

@@ -74,10 +74,10 @@ def history_batch_handler(hist_dir: str, initial: DataFrame | None, rejected_dir
         rows = H.log_rows(batch).persist()
         stage = None
         try:
-            _, rejected = H.split_rejected(rows)
+            valid, rejected = H.split_rejected(rows)
             if rejected_dir:
-                rejected.write.mode("append").parquet(f"{rejected_dir}/epoch={epoch_id}")
-            stage = H.unseen_batch_changes(rows, current).persist()
+                versioned.add_unseen(rejected, rejected_dir)
+            stage = H.unseen_batch_changes(valid, current).persist()
             if stage.isEmpty():
                 return
             versioned.publish(H.merge_chained(current, stage).select(*HIST_COLS), hist_dir, ORDER_DATA_HIST)
