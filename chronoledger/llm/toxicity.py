@@ -71,11 +71,17 @@ def _parts(texts: pa.Array) -> Iterator[tuple[int, Sentences]]:
         done += batch.num_rows
 
 
+def untrained() -> np.ndarray:
+    """Weights by which every sentence scores nearly 0."""
+    weights = np.zeros(WEIGHTS + 1, np.float32)
+    weights[-1] = -4.0
+    return weights
+
+
 def fit_weights(texts: pa.Array, toxic: np.ndarray, steps: int = 200) -> np.ndarray:
     """Weights (the last one is the bias) that fit the noisy-or of the sentence scores to the labels."""
-    out = np.zeros(WEIGHTS + 1, np.float32)
-    out[-1] = -4.0
-    n, width = len(toxic), len(PREFIX_BYTES) + 1
+    out = untrained()
+    n = len(toxic)
     if not 0 < toxic.sum() < n:
         return out
     pairs = [np.zeros(0, np.int64)]
@@ -128,7 +134,8 @@ def train(labelled: DataFrame, sample: int = 8192) -> np.ndarray:
         weights = fit_weights(table.column("text").combine_chunks(), table.column("toxic").to_numpy())
         yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()])], names=["weights"])
 
-    return np.frombuffer(rows.coalesce(1).mapInArrow(fit, "weights binary").first()[0], np.float32)
+    fitted = rows.coalesce(1).mapInArrow(fit, "weights binary").first()
+    return np.frombuffer(fitted[0], np.float32) if fitted else untrained()
 
 
 def toxicity(spark: SparkSession, text: Column, weights: np.ndarray) -> Column:
