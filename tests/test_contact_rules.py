@@ -139,3 +139,46 @@ def test_reruns_change_nothing(spark, folder, scratch):
     orders.order_history_load_chained(spark, folder, scratch)
     orders.order_history_load_chained(spark, folder, scratch)
     assert state() == before
+
+
+def test_main_phones_and_parties(spark, folder, mapped):
+    import datetime as dt
+
+    day, individual = dt.date(2023, 5, 5), "физическое лицо"
+
+    def valid(row):
+        return None not in (row.effective_from_date, row.effective_to_date) and row.effective_from_date <= day <= row.effective_to_date
+
+    types = [t for t in load(spark, folder, "dict_counterparty_type_cd").collect() if valid(t) and t.counterparty_type_desc == individual]
+    parties = [
+        p.counterparty_rk
+        for p in load(spark, folder, "counterparty").collect()
+        for t in types
+        if valid(p) and p.src_cd == "MDMP" and p.counterparty_type_cd == t.counterparty_type_cd
+    ]
+    assert sorted(r.counterparty_rk for r in jobs.current_parties(spark, folder).collect()) == sorted(parties)
+    first = {m: c for c, m, i in ranks(mapped, duplicate_counts(mapped), False) if i == 1}
+    got = sorted((r.mdm_customer_rk, r.contact_id) for r in jobs.customer_main_phone(spark, folder).collect())
+    assert got == sorted((p, first[p]) for p in parties if p in first)
+
+
+def test_codes_and_shared_numbers(spark, folder, mapped):
+    contacts = {c.contact_id: c for c, _ in mapped}.values()
+
+    def rank(values, code):
+        return values.index(code.lower()) + 1 if code and code.lower() in values else None
+
+    got = {r.contact_id: (r.src_priority, r.type_priority) for r in jobs.contact_priority_codes(spark, folder).collect()}
+    assert got == {c.contact_id: (rank(SOURCES, c.src_cd), rank(TYPES, c.contact_type_cd)) for c in contacts}
+    unlisted = defaultdict(int)
+    holders = defaultdict(lambda: (set(), set()))
+    for c in contacts:
+        for column, values in (("src_cd", SOURCES), ("contact_type_cd", TYPES)):
+            if rank(values, c[column]) is None:
+                unlisted[column, c[column]] += 1
+    for c, master in mapped:
+        holders[c.contact_desc][0].add(master)
+        holders[c.contact_desc][1].add(c.contact_id)
+    assert {(r.column_name, r.code): r.contacts for r in jobs.unlisted_contact_codes(spark, folder).collect()} == unlisted
+    shared = {n: (len(m), len(c)) for n, (m, c) in holders.items() if n is not None and len(m) > 1}
+    assert {r.phone_num: (r.customers, r.contacts) for r in jobs.shared_phone_numbers(spark, folder).collect()} == shared
