@@ -73,15 +73,17 @@ def _surroundings(docs: DataFrame, length: int) -> DataFrame:
             doc, key = (batch.column(name).to_numpy()[owner] for name in ("doc", "text_key"))
             start, stop = begin - texts.offsets[owner], end - texts.offsets[owner]
             order = np.lexsort([start, key, doc, around, anchors])
-            repeated = np.zeros(len(order), bool)
-            repeated[1:] = (np.diff(around[order]) == 0) & (np.diff(anchors[order]) == 0)
+            again = (np.diff(around[order]) == 0) & (np.diff(anchors[order]) == 0)
             # Copies of one row are one document: the same place is no repetition.
-            repeated[1:] &= (np.diff(doc[order]) != 0) | (np.diff(key[order]) != 0) | (np.diff(start[order]) != 0)
+            again &= (np.diff(doc[order]) != 0) | (np.diff(key[order]) != 0) | (np.diff(start[order]) != 0)
+            repeated = np.zeros(len(order), bool)
+            repeated[order[1:]] = again
             # Rows that are settled needn't meet the others of their anchor: their own hash spreads them.
-            anchors[order[repeated]] = mix(around + start.astype(np.uint64) + doc.view(np.uint64))[order[repeated]]
+            anchors[repeated] = mix(around + start.astype(np.uint64) + doc.view(np.uint64))[repeated]
+            # Rows stay in the order of the text: neighbours share most columns, and shuffle files compress well.
             columns = (anchors.view(np.int64), around.view(np.int64), doc, key, start.astype(np.int32), stop.astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [*(pa.array(column[order]) for column in columns), pa.array(repeated)],
+                [*map(pa.array, columns), pa.array(repeated)],
                 names=["anchor", "around", "doc", "text_key", "start", "stop", "repeated"],
             )
 
@@ -317,11 +319,12 @@ def without_repeats(
     marks = stored(_marks(docs, length, common_anchor), "repeat-marks")
     maybe = maybe_among(F.col("text_key"), marks, "text_key")
     marked = stored(docs.where(maybe).join(marks, ["doc", "text_key"], "left"), "marked-texts")
-    more = (
+    more = stored(
         _compared(marked, length)
         .union(_common_repeats(marked, length))
         .groupBy("doc", "text_key")
-        .agg(F.collect_list(F.struct("start", "stop")).alias("more"))
+        .agg(F.collect_list(F.struct("start", "stop")).alias("more")),
+        "compared-ranges",
     )
     nothing = F.lit(None)
     every = marked.join(more, ["doc", "text_key"], "left").unionByName(

@@ -11,6 +11,7 @@ from chronoledger.session import work_path
 
 #: Bits of the bitmaps that pre-select rows before a join: 2 MB, whatever the number of keys.
 FILTER_BITS = 1 << 24
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def key_bitmap(keys: DataFrame, column: str, bits: int = FILTER_BITS) -> np.ndarray:
@@ -46,12 +47,19 @@ def maybe_among(value: Column, keys: DataFrame, column: str) -> Column:
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """`df` written to the shared work folder and read back: a lost executor costs a read, not a recomputation."""
+    """`df` written to the shared work folder and read back: a lost executor costs a read, not a recomputation.
+
+    The shuffle files behind it are deleted as soon as it is written. Steps that each shuffle as much as
+    the corpus holds would otherwise pile up until the driver happens to collect garbage.
+    """
     path = work_path(df.sparkSession, name, fresh=True)
-    df.write.parquet(path)
-    # Spark deletes the shuffle files behind a finished table when the driver collects garbage. Between
-    # steps that each shuffle as much as the corpus holds, that can't wait until memory runs short.
-    df.sparkSession.sparkContext._jvm.System.gc()
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP)
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
