@@ -4,10 +4,10 @@ A document is its set of word shingles; two documents are linked when the Jaccar
 their sets reaches a threshold. Every set gets a signature of MinHash coordinates, and is posted
 under each coordinate-value pair. Linked sets agree in most coordinates, so:
 
-* a pair that agrees in at least `MATCHES` of the `COORDINATES` must meet in the lists of the rarest
-  pairs of either signature (prefix filter); the long lists of common values are skipped and only
-  counted for sets that met elsewhere;
-* sets that met are compared by whole signatures, and those with enough matches by their full sets.
+* a pair that agrees in enough of the `COORDINATES` must meet in the lists of the rarest pairs of
+  either signature (prefix filter); the long lists of common values are skipped;
+* for sets that met, matches are counted over a longer signature, the sketch, which keeps one byte of
+  each coordinate; those with enough matches are compared by their full sets.
 
 A list of many similar sets would yield a pair for every two of them. Instead each member meets the
 list's first one; once the links found so are joined to components, only members of different
@@ -29,10 +29,23 @@ from chronoledger.llm.tables import maybe_among, stored, texts_of
 from chronoledger.llm.textscan import SPACED_WORDS, Texts, Words, mix, shingle_sets, slices
 
 COORDINATES = 32
-#: Sets of similarity 0.8 agree in fewer coordinates than this about once in 300,000 pairs.
-MATCHES = 14
-_FACTORS = np.random.default_rng(7).integers(1, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SALTS = np.random.default_rng(8).integers(1, 1 << 63, COORDINATES, dtype=np.uint64)
+SKETCH = 128
+_FACTORS = np.random.default_rng(7).integers(1, 1 << 63, SKETCH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_SALTS = np.random.default_rng(8).integers(1, 1 << 63, SKETCH, dtype=np.uint64)
+
+
+def _least_matches(coordinates: int, percent: int) -> int:
+    """Sets of this similarity agree in fewer coordinates about once in 300,000 pairs: five standard deviations."""
+    share = percent / 100
+    return max(int(coordinates * share - 5 * (coordinates * share * (1 - share)) ** 0.5), 1)
+
+
+def _least_hashes(hashes: np.ndarray) -> np.ndarray:
+    """The coordinates of one set, computed piece by piece: long texts have millions of shingles."""
+    least = np.full(SKETCH, np.iinfo(np.uint64).max, np.uint64)
+    for at in range(0, len(hashes), 1024):
+        np.minimum(least, (_FACTORS[:, None] * hashes[at : at + 1024]).min(1), out=least)
+    return least
 
 
 def _signatures(docs: DataFrame, shingle: int) -> DataFrame:
@@ -41,31 +54,35 @@ def _signatures(docs: DataFrame, shingle: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             hashes, bounds = shingle_sets(Words(Texts(batch.column("text")), SPACED_WORDS, lower=True), shingle)
-            keys = np.zeros((batch.num_rows, COORDINATES), np.uint64)
+            least = np.zeros((batch.num_rows, SKETCH), np.uint64)
             sets = np.zeros(batch.num_rows, np.uint64)
             for i, (a, b) in enumerate(zip(bounds.tolist(), bounds[1:].tolist(), strict=False)):
                 if b > a:
-                    keys[i] = (hashes[a:b, None] * _FACTORS).min(0)
+                    least[i] = _least_hashes(hashes[a:b])
                     sets[i] = mix(hashes[a:b] + np.uint64(b - a)).sum()
-            keys = mix(keys ^ _SALTS).view(np.int64)
+            least = mix(least ^ _SALTS)
+            keys = least[:, :COORDINATES].ravel().view(np.int64)
             columns = [
                 batch.column("doc_id"),
                 batch.column("text_key"),
                 pa.array(np.diff(bounds).astype(np.int64)),
                 pa.array(sets.view(np.int64)),
                 pa.ListArray.from_arrays(
-                    pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * COORDINATES), pa.array(keys.ravel())
+                    pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * COORDINATES), pa.array(keys)
                 ),
+                pa.array([own.tobytes() for own in least.astype(np.uint8)], pa.binary()),
             ]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_key", "n_shingles", "node", "signature"])
+            yield pa.RecordBatch.from_arrays(
+                columns, names=["doc_id", "text_key", "n_shingles", "node", "signature", "sketch"]
+            )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.mapInArrow(
-        sign, f"doc_id {kind}, text_key long, n_shingles long, node long, signature array<long>"
+        sign, f"doc_id {kind}, text_key long, n_shingles long, node long, signature array<long>, sketch binary"
     )
 
 
-def _postings(nodes: DataFrame) -> DataFrame:
+def _postings(nodes: DataFrame, percent: int) -> DataFrame:
     """(key, node) for the rarest coordinate-value pairs of each signature, as many as the prefix filter needs.
 
     Pairs that no other signature has come first in rarity and lead nowhere; they only use up places.
@@ -73,7 +90,7 @@ def _postings(nodes: DataFrame) -> DataFrame:
     every = nodes.select("node", F.explode("signature").alias("key"))
     shared = every.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     own = every.join(shared, "key").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("n", "key"))).alias("keys"))
-    prefix = F.slice("keys", F.lit(1), F.greatest(F.size("keys") - (MATCHES - 1), F.lit(0)))
+    prefix = F.slice("keys", F.lit(1), F.greatest(F.size("keys") - (_least_matches(COORDINATES, percent) - 1), F.lit(0)))
     return own.select("node", F.explode(prefix).alias("entry")).select("entry.key", "node")
 
 
@@ -86,13 +103,19 @@ def _unpacked(packed: pa.Array) -> Texts:
     return Texts(pa.array([zlib.decompress(t.as_py()) for t in packed], pa.large_binary()))
 
 
+def _matches(a: pa.Array, b: pa.Array) -> pa.Array:
+    """In how many coordinates the sketches agree."""
+    a, b = (np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, SKETCH) for column in (a, b))
+    return pa.array((a == b).sum(1, dtype=np.int32))
+
+
 def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose full shingle sets reach the similarity."""
-    signature = nodes.select("node", "signature")
+    sketch = nodes.select("node", "sketch")
     near = stored(
-        pairs.join(signature.toDF("a", "of_a"), "a")
-        .join(signature.toDF("b", "of_b"), "b")
-        .where(F.size(F.array_intersect("of_a", "of_b")) >= MATCHES)
+        pairs.join(sketch.toDF("a", "of_a"), "a")
+        .join(sketch.toDF("b", "of_b"), "b")
+        .where(F.arrow_udf(_matches, "int")("of_a", "of_b") >= _least_matches(SKETCH, percent))
         .select("a", "b"),
         "similar-signatures",
     )
@@ -100,11 +123,13 @@ def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, shingle: int,
     first = stored(nodes.join(needed, "node").select("node", "first.doc_id", "first.text_key"), "compared-documents")
     candidates = docs.where(maybe_among(F.col("text_key"), first, "text_key"))
     same = candidates["doc_id"].eqNullSafe(first["doc_id"]) & (candidates["text_key"] == first["text_key"])
-    texts = first.join(candidates, same).select("node", _packed(F.col("text")).alias("text")).dropDuplicates(["node"])
+    texts = first.join(candidates, same).select(
+        "node", F.octet_length("text").cast("long").alias("size"), _packed(F.col("text")).alias("text")
+    ).dropDuplicates(["node"])
     texts = stored(texts, "compared-texts")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text_a"):
+        for batch in slices(batches, "size"):
             (of_a, a), (of_b, b) = (
                 shingle_sets(Words(_unpacked(batch.column(name)), SPACED_WORDS, lower=True), shingle)
                 for name in ("text_a", "text_b")
@@ -119,9 +144,9 @@ def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, shingle: int,
             yield batch.select(["a", "b"]).filter(pa.array(linked))
 
     return (
-        near.join(texts.toDF("a", "text_a"), "a")
-        .join(texts.toDF("b", "text_b"), "b")
-        .select("a", "b", "text_a", "text_b")
+        near.join(texts.toDF("a", "size_a", "text_a"), "a")
+        .join(texts.toDF("b", "size_b", "text_b"), "b")
+        .select("a", "b", "text_a", "text_b", (F.col("size_a") + F.col("size_b")).alias("size"))
         .mapInArrow(compare, "a long, b long")
     )
 
@@ -149,10 +174,11 @@ def near_duplicate_components(
             F.min(F.struct("doc_id", "text_key")).alias("first"),
             F.min("doc_id").alias("least"),
             F.first("signature").alias("signature"),
+            F.first("sketch").alias("sketch"),
         ),
         "distinct-sets",
     )
-    postings = stored(_postings(nodes), "postings")
+    postings = stored(_postings(nodes, percent), "postings")
     leaders = postings.groupBy("key").agg(F.min("node").alias("b"))
     met = stored(
         postings.join(leaders, "key").where("node <> b").select(F.col("node").alias("a"), "b").distinct(), "first-meetings"

@@ -44,11 +44,17 @@ LOWER[0x41:0x5B] += 32
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cuts record batches between rows, so that each slice holds about `limit` bytes of `column`."""
+    """Cuts record batches between rows, so that each slice holds about `limit` bytes of `column`.
+
+    An integer column states the bytes of each row, where texts are compressed or come in pairs.
+    """
     for batch in batches:
         if batch.num_rows == 0:
             continue
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        sizes = batch.column(column)
+        if not pa.types.is_integer(sizes.type):
+            sizes = pc.binary_length(sizes)
+        sizes = pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False)
         part = np.cumsum(sizes, dtype=np.int64) // limit
         edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for start, end in zip(edges, edges[1:], strict=False):
