@@ -148,8 +148,14 @@ def without_repeated_words(
     every = joined(marked.drop("hits"), _repeats(marked, window, block)).unionByName(
         docs.where(~maybe).withColumn("repeats", F.lit(None).cast("array<int>"))
     )
-    cut = F.arrow_udf(lambda texts, starts: _left(texts, starts, window), "n_words long, n_removed long, kept binary")
-    return every.select("doc_id", cut("text", "repeats").alias("left")).select("doc_id", "left.*")
+
+    def cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts, repeats], names=["text", "repeats"])
+        parts = [_left(part.column("text"), part.column("repeats"), window) for part in slices(iter([batch]), "text")]
+        return pa.concat_arrays(parts) if parts else _left(texts, repeats, window)
+
+    left = F.arrow_udf(cut, "n_words long, n_removed long, kept binary")
+    return every.select("doc_id", left("text", "repeats").alias("left")).select("doc_id", "left.*")
 
 
 def repeated_word_digests(spark: SparkSession, tables_dir: str) -> DataFrame:

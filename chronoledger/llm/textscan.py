@@ -92,7 +92,16 @@ class Words:
         self.counts = np.diff(self.first)
 
     def hashes(self) -> np.ndarray:
-        return byte_hashes(self.bytes).spans(self.starts, self.ends)
+        """One hash per word, computed piece by piece: running totals take many times the bytes they cover."""
+        found = np.empty(len(self.starts), np.uint64)
+        at = 0
+        while at < len(found):
+            begin = self.starts[at]
+            to = max(int(np.searchsorted(self.ends, begin + SLICE_BYTES, "right")), at + 1)
+            piece = byte_hashes(self.bytes[begin : self.ends[to - 1]])
+            found[at:to] = piece.spans(self.starts[at:to] - begin, self.ends[at:to] - begin)
+            at = to
+        return found
 
 
 def mix(x: np.ndarray) -> np.ndarray:

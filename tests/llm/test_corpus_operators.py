@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from chronoledger.llm.byte_pairs import Codec, decoded, encode_documents, read_ranks
@@ -16,6 +17,7 @@ from chronoledger.llm.nearest_vectors import nearest_vectors
 from chronoledger.llm.repeated_bytes import without_repeats
 from chronoledger.llm.repeated_words import without_repeated_words
 from chronoledger.llm.sharding import balanced_shards
+from chronoledger.llm.textscan import SLICE_BYTES, SPACED_WORDS, Texts, Words, byte_hashes
 from chronoledger.llm.toxicity import toxicity, train
 from chronoledger.llm.url_lists import judged_captures
 
@@ -203,3 +205,9 @@ def test_main_text():
         <div id="comments"><p>{long}</p></div><footer>{long}</footer>"""
     assert main_text(page) == f"Head & line\n{long.strip()}\nShort. End"
     assert main_text(None) == main_text("") == main_text("<p></p>") == ""
+
+
+def test_word_hashes_do_not_depend_on_pieces():
+    long_text = " ".join(f"w{i % 977}" for i in range(SLICE_BYTES // 2))
+    words = Words(Texts(pa.array([long_text, None, "", "a b", "z" * (2 * SLICE_BYTES) + " q"])), SPACED_WORDS)
+    assert (words.hashes() == byte_hashes(words.bytes).spans(words.starts, words.ends)).all()
