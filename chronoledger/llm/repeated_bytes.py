@@ -155,8 +155,7 @@ def long_common_prefixes(text: np.ndarray, order: np.ndarray, length: int) -> np
     by_byte = np.argsort(transform, kind="stable")
     forward = np.empty(n, np.uint64)
     forward[by_byte] = np.arange(n, dtype=np.uint64) << np.uint64(32)
-    byte_starts = np.zeros(n + 1, bool)
-    byte_starts[np.flatnonzero(np.diff(transform[by_byte])) + 1] = True
+    first_byte = transform[by_byte]
     parted = np.zeros(n + 1, bool)
     parted[0] = parted[n] = True
     begin, end = np.array([0]), np.array([n])
@@ -168,9 +167,9 @@ def long_common_prefixes(text: np.ndarray, order: np.ndarray, length: int) -> np
         reached.sort()
         owner = reached.astype(np.uint32)
         place = (reached >> np.uint64(32)).astype(np.int64)
-        new = byte_starts[place]
-        new[0] = True
-        new[1:] |= owner[1:] != owner[:-1]
+        byte = first_byte[place]
+        new = np.ones(len(place), bool)
+        new[1:] = (byte[1:] != byte[:-1]) | (owner[1:] != owner[:-1])
         first = np.flatnonzero(new)
         begin, end = place[first], place[np.append(first[1:], len(place)) - 1] + 1
         fresh = ~parted[end]

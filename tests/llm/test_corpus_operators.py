@@ -14,7 +14,7 @@ from chronoledger.llm.decontamination import contamination
 from chronoledger.llm.main_text import main_text
 from chronoledger.llm.near_duplicates import near_duplicate_components
 from chronoledger.llm.nearest_vectors import nearest_vectors
-from chronoledger.llm.repeated_bytes import without_repeats
+from chronoledger.llm.repeated_bytes import long_common_prefixes, suffix_order, without_repeats
 from chronoledger.llm.repeated_words import without_repeated_words
 from chronoledger.llm.sharding import balanced_shards
 from chronoledger.llm.textscan import SLICE_BYTES, SPACED_WORDS, Texts, Words, byte_hashes
@@ -118,6 +118,21 @@ def test_repeated_bytes(docs, texts, empty, common):
     assert without_repeats(empty).count() == 0
 
 
+def test_long_common_prefixes():
+    r = random.Random(4)
+    texts = [b"cmxzcmyzdmxzdaz".replace(b"z", b"\xff")]
+    texts += [b"".join(bytes(r.choices(b"abcd", k=r.randint(1, 13))) + b"\xff" for _ in range(r.randint(1, 5))) for _ in range(3000)]
+    for text in texts:
+        order = suffix_order(np.frombuffer(text, np.uint8), 4)
+        alike = long_common_prefixes(np.frombuffer(text, np.uint8), order, 4)
+        windows = [text[i : i + 4] for i in order]
+        # Windows that run over the end of a text are no passages, so they may count as alike among themselves.
+        inside = [len(w) == 4 and b"\xff" not in w for w in windows]
+        for i in range(1, len(windows)):
+            if inside[i] or inside[i - 1]:
+                assert alike[i] == (windows[i] == windows[i - 1]), text
+
+
 def test_repeated_words(docs, texts, empty):
     own = [words_of(text) for _, text in texts]
     windows = Counter(tuple(w[i : i + 35]) for w in own for i in range(len(w) - 34))
