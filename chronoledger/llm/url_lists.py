@@ -25,6 +25,12 @@ def _address(url: Column) -> Column:
     return F.concat(_host(url), F.when(path == "", "/").otherwise(path))
 
 
+def _listed(pattern: Column) -> Column:
+    """A pattern with its host in lower case; paths are case-sensitive."""
+    host = F.substring_index(pattern, "/", 1)
+    return F.concat(F.lower(host), F.substring(pattern, F.length(host) + 1, F.length(pattern)))
+
+
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """Intervals [valid_from, valid_to) in which a pattern is `block` or `allow`.
 
@@ -35,7 +41,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     """
     rank = F.expr("array_position(array('remove', 'block', 'allow'), action)")
     dated = (
-        entries.select(F.lower("pattern").alias("pattern"), "action", F.col("listed_at").cast("timestamp").alias("valid_from"))
+        entries.select(_listed(F.col("pattern")).alias("pattern"), "action", F.col("listed_at").cast("timestamp").alias("valid_from"))
         .where(F.col("pattern").isNotNull() & F.col("valid_from").isNotNull() & (rank > 0))
         .groupBy("pattern", "valid_from")
         .agg(F.max_by("action", rank).alias("action"))

@@ -200,16 +200,17 @@ def test_nearest_vectors(spark):
 def test_captures_are_judged_as_of_their_fetch(spark):
     day = lambda n: dt.datetime(2024, 1, n)
     entries = [("example.com", "block", day(2)), ("example.com", "remove", day(5)), ("ok.example.com", "allow", day(1)),
-               ("example.org/a", "block", day(1)), (None, "block", day(1)), ("example.com", "remove", day(2))]
+               ("example.org/a", "block", day(1)), ("Example.org/About", "block", day(1)), (None, "block", day(1)), ("example.com", "remove", day(2))]
     captures = [(1, "http://www.example.com/x", day(1)), (2, "http://www.example.com/x", day(2)), (3, "http://www.example.com/x", day(5)),
                 (4, "https://ok.example.com/", day(3)), (5, "https://example.org/a?q=1", day(3)), (6, "https://example.org/b", day(3)),
-                (7, None, day(3)), (8, "http://example.com", None), (2, "http://www.example.com/x", day(2))]
+                (7, None, day(3)), (8, "http://example.com", None), (2, "http://www.example.com/x", day(2)),
+                (9, "https://EXAMPLE.org/About", day(3)), (10, "https://example.org/about", day(3))]
     found = judged_captures(
         spark.createDataFrame(captures, "page_id long, url string, fetched_at timestamp"),
         spark.createDataFrame(entries, "pattern string, action string, listed_at timestamp"),
     )
     assert sorted((r.page_id, r.blocked) for r in found.collect()) == sorted(
-        [(1, False), (2, True), (2, True), (3, False), (4, False), (5, True), (6, False), (7, False), (8, False)]
+        [(1, False), (2, True), (2, True), (3, False), (4, False), (5, True), (6, False), (7, False), (8, False), (9, True), (10, False)]
     )
 
 
