@@ -106,7 +106,7 @@ def _marks(docs: DataFrame, length: int, common: int) -> DataFrame:
         .where("again or differs")
         .groupBy("doc", "text_key")
         .agg(
-            F.collect_list(
+            F.collect_set(
                 F.struct("start", "stop", F.when(~F.col("again"), F.col("anchor")).alias("anchor"), "common")
             ).alias("marks")
         )
@@ -121,6 +121,8 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     """
     n = len(text)
     bits = np.uint64(21)
+    if n > 1 << 21:
+        raise ValueError(f"a suffix array covers {1 << 21} bytes at most, not {n}")
     low = (np.uint64(1) << bits) - np.uint64(1)
     places = np.arange(n, dtype=np.uint64)
     padded = np.concatenate([text, np.zeros(5, np.uint8)]).astype(np.uint64)
@@ -213,6 +215,15 @@ _CUT = pa.struct([("kept", pa.binary()), ("n_removed", pa.int64()), ("n_spans",
 _MARKED = ("doc", "text_key", "text", "marks")
 
 
+def _once(marked: DataFrame) -> DataFrame:
+    """One row of each document. Only the texts of those that have several are shuffled."""
+    document = ["doc", "text_key"]
+    copied = stored(marked.groupBy(document).agg(F.count("*").alias("n")).where("n > 1"), "copied-rows")
+    maybe = maybe_among(F.col("text_key"), copied, "text_key")
+    marked = marked.select(*_MARKED)
+    return marked.where(~maybe).union(marked.where(maybe).dropDuplicates(document))
+
+
 def _compared(marked: DataFrame, length: int) -> DataFrame:
     """Repeated ranges that come to light only in suffix arrays."""
 
@@ -315,12 +326,15 @@ def without_repeats(
         text.alias("text"),
         F.struct(*(F.col(c) for c in docs.columns if c != text_column)).alias("row"),
     )
+    # Surroundings take up to twice `length` bytes: those of an anchor must fit a suffix array.
+    common_anchor = min(common_anchor, (1 << 20) // (2 * length))
     marks = stored(_marks(docs, length, common_anchor), "repeat-marks")
     maybe = maybe_among(F.col("text_key"), marks, "text_key")
     marked = stored(docs.where(maybe).join(marks, ["doc", "text_key"], "left"), "marked-texts")
+    once = _once(marked.where("exists(marks, m -> m.anchor is not null)"))
     more = stored(
-        _compared(marked, length)
-        .union(_common_repeats(marked, length))
+        _compared(once, length)
+        .union(_common_repeats(once, length))
         .groupBy("doc", "text_key")
         .agg(F.collect_list(F.struct("start", "stop")).alias("more")),
         "compared-ranges",

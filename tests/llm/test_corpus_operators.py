@@ -133,6 +133,18 @@ def test_long_common_prefixes():
                 assert alike[i] == (windows[i] == windows[i - 1]), text
 
 
+def test_repeated_rows_are_compared_once(spark):
+    r = random.Random(6)
+    letters = lambda n: "".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    shared = letters(120)
+    rows = [(1, letters(90) + shared + letters(90)), *[(2, letters(90) + shared + letters(90))] * 150]
+    found = without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    text = rows[1][1]
+    assert sorted((r.row.doc_id, r.kept.decode()) for r in found) == [rows[0], *[(2, text[:90] + text[210:])] * 150]
+    with pytest.raises(ValueError):
+        suffix_order(np.zeros((1 << 21) + 1, np.uint8), 100)
+
+
 def test_repeated_words(docs, texts, empty):
     own = [words_of(text) for _, text in texts]
     windows = Counter(tuple(w[i : i + 35]) for w in own for i in range(len(w) - 34))
