@@ -2,6 +2,7 @@
 
 Labels mark whole documents, but it is single sentences that make a document toxic. The model
 scores sentences and joins their scores by noisy-or: a document is clean only if every sentence is.
+Sentences that score next to nothing are left out of it, or else they would add up in long texts.
 Trained on document labels, the sentence scores learn which sentences cause them, and so they
 locate the offending sentences of new documents.
 
@@ -25,6 +26,8 @@ PREFIX_BYTES = (4, 5, 6)
 #: Least chi-squared value of a feature that the model uses: chance alone reaches it once in a million features.
 LEAST_CHI2 = 24.0
 SHRINK = 1e-4
+#: Sentences of a lower score are no evidence, however many there are.
+LEAST_SCORE = 0.01
 _ENDS = np.isin(np.arange(256), [ord(c) for c in ".!?\n"])
 
 
@@ -63,6 +66,15 @@ def _telling(pairs: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return features[(both * n - present * positive) ** 2 >= LEAST_CHI2 * np.maximum(spread, 1e-9)]
 
 
+def _joined(evidence: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Scores of texts from their sentences' -log(1 - score): the noisy-or, or the highest one if all are low."""
+    total = _sums(np.where(evidence >= -np.log1p(-LEAST_SCORE), evidence, 0.0), first)
+    some = np.flatnonzero(np.diff(first))
+    if len(some):
+        total[some] = np.maximum(total[some], np.maximum.reduceat(evidence, first[some]))
+    return 1 - np.exp(-total)
+
+
 def _parts(texts: pa.Array) -> Iterator[tuple[int, Sentences]]:
     """The sentences of the texts, slice by slice, and the number of the slice's first text."""
     done = 0
@@ -72,9 +84,9 @@ def _parts(texts: pa.Array) -> Iterator[tuple[int, Sentences]]:
 
 
 def untrained() -> np.ndarray:
-    """Weights by which every sentence scores nearly 0."""
+    """Weights by which every sentence scores 0."""
     weights = np.zeros(WEIGHTS + 1, np.float32)
-    weights[-1] = -4.0
+    weights[-1] = -np.inf
     return weights
 
 
@@ -89,6 +101,8 @@ def fit_weights(texts: pa.Array, toxic: np.ndarray, steps: int = 200) -> np.ndar
         text = np.repeat(np.arange(len(own.first) - 1), np.diff(own.bounds[own.first])) + done
         pairs.append(np.unique(own.features.astype(np.int64) * n + text[:, None]))
     known = _telling(np.concatenate(pairs), toxic.astype(np.float64))
+    if not len(known):
+        return out
     slot = np.full(WEIGHTS, -1, np.int32)
     slot[known] = np.arange(len(known))
     features, sentence, text, count = [], [], [], 0
@@ -101,7 +115,7 @@ def fit_weights(texts: pa.Array, toxic: np.ndarray, steps: int = 200) -> np.ndar
         count += len(own.bounds) - 1
     features, sentence, text = map(np.concatenate, (features, sentence, text))
     weights, mean, spread = np.zeros((3, len(known) + 1))
-    weights[-1] = out[-1]
+    weights[-1] = -4.0
     for step in range(1, steps + 1):
         z = np.clip(np.bincount(sentence, weights[features], count) + weights[-1], -30, 30)
         clean = np.exp(-np.maximum(np.bincount(text, np.log1p(np.exp(z)), n), 1e-9))
@@ -120,7 +134,7 @@ def train(labelled: DataFrame, sample: int = 8192) -> np.ndarray:
     """Model weights from `labelled` (doc_id, text, toxic): of its rows, those `sample` whose ids hash lowest.
 
     The sample bounds the memory of the one task that fits the model. Rows without a label are
-    left out; null texts are empty ones. Without both labels, every text scores nearly 0.
+    left out; null texts are empty ones. Without both labels, or words that tell them apart, every text scores 0.
     """
     rows = (
         labelled.where(F.col("toxic").isNotNull())
@@ -151,8 +165,8 @@ def toxicity(spark: SparkSession, text: Column, weights: np.ndarray) -> Column:
         for batch in slices(iter([pa.RecordBatch.from_arrays([column], names=["text"])]), "text"):
             texts = Texts(batch.column("text"))
             own = Sentences(texts)
-            z = np.clip(_sums(model.value[own.features].sum(1), own.bounds) + model.value[-1], -30, 30)
-            scores.append(1 - np.exp(-_sums(np.log1p(np.exp(z)), own.first)))
+            z = np.minimum(_sums(model.value[own.features].sum(1), own.bounds) + model.value[-1], 30)
+            scores.append(_joined(np.log1p(np.exp(z)), own.first))
             bad = np.flatnonzero(z >= 0)
             owners.append(np.searchsorted(own.first, bad, side="right") - 1 + done)
             data = texts.bytes

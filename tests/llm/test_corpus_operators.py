@@ -179,7 +179,10 @@ def test_toxicity_on_held_out_texts(spark):
     assert sum((r.f.score >= 0.5) == (r.toxic == 1) for r in scored) >= 0.95 * len(scored)
     assert all("grumblon" in s for r in scored if r.toxic for s in r.f.sentences)
     assert [r.f.score for r in found if r.doc_id > 600] == [0, 0]
-    assert train(table.limit(0))[-1] < 0
+    long = spark.createDataFrame([(". ".join(calm() for _ in range(20_000)),)], "text string")
+    one_label = train(table.where("toxic = 0"))
+    none, same, fitted = (toxicity(spark, long["text"], w)["score"] for w in (train(table.limit(0)), one_label, weights))
+    assert long.select(none, same, fitted < 0.5).first()[:] == (0, 0, True)
 
 
 def test_shards(docs, texts, empty):
