@@ -5,6 +5,10 @@ blocks of links and blocks in menus, footers, forms, adverts, notices, sidebars
 boilerplate, and longer blocks with enough stop words are content. The second pass gives every
 undecided block, such as a headline or a short paragraph, the label of its nearest decided
 neighbour, where blocks of the same section are nearer than any other.
+
+Forms and other wrappers may enclose a whole page. An article inside one is judged by itself, unless
+the wrapper is a section of its own kind, such as comments or a sidebar. A form that holds most of a
+page's text is no boilerplate either.
 """
 
 from __future__ import annotations
@@ -55,6 +59,17 @@ _MARKS = re.compile(
     r"|replies|reply|search|share|sharing|sidebar|signup|social|sponsor\w*|subscri\w*|toolbar|widgets?)(?:$|[\s_-])",
     re.I,
 )
+#: Wrappers of these tags and names hold no article of the page, only teasers, comments and the like.
+_APART = frozenset("aside dialog footer menu nav".split())
+_APART_MARKS = re.compile(
+    r"(?:^|[\s_-])(?:ads?|advert\w*|comment\w*|complementary|contentinfo|cookies?|consent|disqus|footer|hidden|modal|popup|promo\w*"
+    r"|related|replies|reply|sidebar|sponsor\w*)(?:$|[\s_-])",
+    re.I,
+)
+#: Names that tell how a page is laid out, such as has-sidebar, not what a section is.
+_LAYOUT = re.compile(
+    r"(?<![^\s_-])(?:has|with|without|no)[_-]\S*|(?<!\S)(?:content[_-]sidebar\S*|\S*layout\S*sidebar\S*|\S*sidebar\S*layout\S*)", re.I
+)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 _WORDS = re.compile(r"[^\W\d_]+")
@@ -62,10 +77,10 @@ _WORDS = re.compile(r"[^\W\d_]+")
 GOOD, BAD = True, False
 
 
-def _marked(attributes: str) -> bool:
+def _marked(attributes: str, marks: re.Pattern[str] = _MARKS) -> bool:
     if not attributes or "=" not in attributes and "hidden" not in attributes.lower():
         return False
-    return bool(_HIDDEN.search(attributes)) or any(_MARKS.search("".join(m)) for m in _NAMES.findall(attributes))
+    return bool(_HIDDEN.search(attributes)) or any(marks.search(_LAYOUT.sub(" ", "".join(m))) for m in _NAMES.findall(attributes))
 
 
 class _Blocks:
@@ -73,9 +88,13 @@ class _Blocks:
 
     def __init__(self, page: str):
         self.found: list[tuple[str, int, int, bool]] = []
+        # Whether a block's own tag marks it.
+        self.own: list[bool] = []
         self.in_article: list[bool] = [False]
-        # Open sections: tag, number, boilerplate or not.
-        self.open: list[tuple[str, int, bool]] = [("", 0, False)]
+        # Open sections: tag, number, boilerplate or not, and whether that holds for articles inside, too.
+        self.open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+        # For each section, the form that alone makes it boilerplate, or 0.
+        self.form: list[int] = [0]
         self.parts: list[str] = []
         self.links, self.in_link, self.marked = 0, False, False
         at = 0
@@ -86,6 +105,16 @@ class _Blocks:
                 self.tag(token[3].lower(), bool(token[2]), token[4])
         self.text(page[at:])
         self.end_block()
+        self.free_wide_forms()
+
+    def free_wide_forms(self) -> None:
+        """Takes the mark from the blocks of a form that holds most of the page's text."""
+        sizes: dict[int, int] = {}
+        for text, _, section, _ in self.found:
+            sizes[self.form[section]] = sizes.get(self.form[section], 0) + len(text)
+        wide = {form for form, size in sizes.items() if form and 2 * size > sum(sizes.values())}
+        if wide:
+            self.found = [(t, n, s, own if self.form[s] in wide else bad) for (t, n, s, bad), own in zip(self.found, self.own, strict=True)]
 
     def text(self, raw: str) -> None:
         if raw:
@@ -96,8 +125,9 @@ class _Blocks:
     def end_block(self) -> None:
         text = " ".join(html.unescape("".join(self.parts)).split()) if self.parts else ""
         if text:
-            _, section, bad = self.open[-1]
+            _, section, bad, _ = self.open[-1]
             self.found.append((text, self.links, section, bad or self.marked))
+            self.own.append(self.marked)
         self.parts, self.links, self.marked = [], 0, False
 
     def tag(self, name: str, closing: bool, attributes: str) -> None:
@@ -117,12 +147,23 @@ class _Blocks:
         else:
             if name == "body":
                 del self.open[1:]
-            _, section, bad = self.open[-1]
+            _, section, outer, apart = self.open[-1]
             article = self.in_article[section]
-            # The header of an article holds its headline.
-            bad = bad or name in _BOILERPLATE and not (name == "header" and article)
-            bad = bad or name not in ("body", "html", "article", "main") and _marked(attributes)
-            self.open.append((name, len(self.in_article), bad))
+            form = self.form[section]
+            if name in ("article", "main"):
+                bad, form = apart, 0
+            else:
+                # The header of an article holds its headline.
+                own = name in _BOILERPLATE and not (name == "header" and article)
+                marked = name not in ("body", "html") and _marked(attributes)
+                bad = outer or own or marked
+                apart = apart or name in _APART or marked and _marked(attributes, _APART_MARKS)
+                if name == "form" and not outer and not marked:
+                    form = len(self.in_article)
+                elif own or marked:
+                    form = 0
+            self.open.append((name, len(self.in_article), bad, apart))
+            self.form.append(form)
             self.in_article.append(article or name in ("article", "main"))
 
 

@@ -235,6 +235,14 @@ def test_main_text():
         <div class="ad">{long}</div><article><h1>Head &amp; line</h1><p>{long}<p>Short.<br>End</p></article>
         <div id="comments"><p>{long}</p></div><footer>{long}</footer>"""
     assert main_text(page) == f"Head & line\n{long.strip()}\nShort. End"
+    article = f"<article><h1>Head</h1><p>{long}</article>"
+    for wrapper in ('div class="layout has-sidebar"', "form", 'div class="search-page"'):
+        assert main_text(f"<body><{wrapper}><nav>{long}</nav>{article}</body>") == f"Head\n{long.strip()}"
+    for wrapper in ('div class="comments"', "aside", 'div class="ad"', 'div id="sidebar"'):
+        assert main_text(f"<body><{wrapper}>{article}</body>") == ""
+    for wrapper in ('div class="page-with-sidebar"', "form id=page"):
+        assert main_text(f"<body><{wrapper}><div class=menu>Home</div><div><p>{long}</div></body>") == long.strip()
+    assert main_text(f"<body><p>{long}{long}</p><form><p>{long}</form></body>") == (long + long).strip()
     assert main_text(None) == main_text("") == main_text("<p></p>") == ""
 
 
