@@ -22,6 +22,8 @@ from chronoledger.llm.tables import stored
 BINS = 4096
 #: Rows that one task numbers.
 NUMBERED_ROWS = 100_000
+#: Copies of a text that take up to this part of a shard stay together: balance does not need to part them.
+WHOLE_SHARE = 0.001
 
 
 def _bin(value: Column) -> Column:
@@ -49,28 +51,36 @@ def _split(meta: DataFrame, dimensions: list[str], leaves: dict[int, int]) -> Da
     """Splits every node of several leaves; a node is named by the first of its shards."""
     rows = meta.where(F.col("shard").isin([node for node, n in leaves.items() if n > 1]))
     widths = {dimension: _histograms(rows, dimension) for dimension in dimensions}
-    axes, cuts, goals = {}, {}, {}
+    axes, cuts, goals, least, sizes = {}, {}, {}, {}, {}
     for node in widths[dimensions[0]]:
         axes[node] = max(dimensions, key=lambda d: max(widths[d][node]) - min(widths[d][node]))
         histogram = widths[axes[node]][node]
-        place, goals[node] = _cut(histogram, sum(histogram.values()) * (leaves[node] // 2) / leaves[node])
-        cuts[node] = [place]
+        total = sum(histogram.values())
+        place, goals[node] = _cut(histogram, total * (leaves[node] // 2) / leaves[node])
+        cuts[node], least[node] = [place], WHOLE_SHARE * total / leaves[node]
     # One bin may hold most of a node, say a large source: cut inside it, between texts and then between copies.
-    for finer in ("text_bin", "doc_bin"):
+    finer = ["text_bin", "text_part", "doc_bin"]
+    for level, column in enumerate(finer):
+        # Two bins of a text's hashes tell it from nearly all others.
+        parted = [node for node in cuts if column != "doc_bin" or sizes[node] > least[node]]
+        if not parted:
+            break
         inside = F.lit(False)
-        for node, cut in cuts.items():
-            columns = [axes[node], "text_bin"][: len(cut)]
-            inside |= (F.col("shard") == node) & (F.struct(*columns) == F.struct(*map(F.lit, cut)))
-        histograms = _histograms(rows.where(inside), finer)
-        for node, cut in cuts.items():
+        for node in parted:
+            columns = [axes[node], *finer[:level]]
+            inside |= (F.col("shard") == node) & (F.struct(*columns) == F.struct(*map(F.lit, cuts[node])))
+        histograms = _histograms(rows.where(inside), column)
+        for node in parted:
             place, goals[node] = _cut(histograms[node], goals[node])
-            cut.append(place)
+            cuts[node].append(place)
+            sizes[node] = histograms[node].get(place, 0)
     for node, cut in cuts.items():
         # What is left lies inside one bin: it goes to the side that it belongs to for the most part.
-        cut[-1] += int(2 * goals[node] > histograms[node].get(cut[-1], 0))
+        cut[-1] += int(2 * goals[node] > sizes[node])
+        cut += [0] * (1 + len(finer) - len(cut))
     shard = F.col("shard")
     for node, cut in cuts.items():
-        right = F.struct(axes[node], "text_bin", "doc_bin") >= F.struct(*map(F.lit, cut))
+        right = F.struct(axes[node], *finer) >= F.struct(*map(F.lit, cut))
         shard = F.when((F.col("shard") == node) & right, node + leaves[node] // 2).otherwise(shard)
     return stored(meta.withColumn("shard", shard), "shard-nodes")
 
@@ -118,6 +128,7 @@ def balanced_shards(
         "*",
         F.least(F.lit(BINS - 1), (F.log2("size") * (BINS // 32)).cast("int")).alias("length_bin"),
         _bin(F.col("text_key")).alias("text_bin"),
+        _bin(F.struct("text_key", F.lit(1))).alias("text_part"),
         _bin(F.struct("doc_id", "text_key")).alias("doc_bin"),
     )
     meta = stored(meta, "shard-nodes")

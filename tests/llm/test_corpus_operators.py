@@ -197,6 +197,13 @@ def test_shards(docs, texts, empty):
     assert balanced_shards(empty, metadata=("hash",)).count() == 0
 
 
+def test_small_groups_of_copies_share_a_shard(spark):
+    copies = spark.range(40_000).selectExpr("id as doc_id", "format_string('text %05d', id % 20000) as text", "'x' as hash")
+    shard = {row.doc_id: row.shard for row in balanced_shards(copies, metadata=("hash",), shards=4).collect()}
+    assert all(shard[i] == shard[i + 20_000] for i in range(20_000))
+    assert max(Counter(shard.values()).values()) < 10_020
+
+
 def test_nearest_vectors(spark):
     r = np.random.default_rng(2)
     vectors = [(i, r.normal(size=8).tolist()) for i in range(300)]
