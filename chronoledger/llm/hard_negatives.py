@@ -238,9 +238,10 @@ def _met(trees: DataFrame, anchors: DataFrame, dimension: int, same_label: bool,
                     yield pa.RecordBatch.from_arrays(columns, names=["anchor_id", "window", "id", "score"])
 
     # Every block of anchors meets the trees of every part, those of one part one after the other.
-    parts = trees.agg(F.max("part")).first()[0] or 0
-    blocks = blocks.withColumn("part", F.explode(F.expr(f"sequence(0L, {parts}L)")))
-    pairs = trees.join(blocks, "part").drop("part")
+    parts = (trees.agg(F.max("part")).first()[0] or 0) + 1
+    blocks = blocks.withColumn("part", F.explode(F.expr(f"sequence(0L, {parts - 1}L)")))
+    # As many tasks as parts: their bytes are few for the time that a search takes.
+    pairs = trees.repartition(parts, "part").join(blocks.repartition(parts, "part"), "part").drop("part")
     found = pairs.mapInArrow(search, "anchor_id long, window long, id long, score long")
     rank = F.row_number().over(Window.partitionBy("anchor_id", "window").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k)
