@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from chronoledger.llm.tables import stored
 from chronoledger.llm.vectors import as_blocks, finite_vectors, matrix, usual_dimension
 
+#: Bytes of vectors that a task reads in every step.
+PART_BYTES = 1 << 23
 #: Largest error of a component, as a share of the greatest deviation, at which the iteration stops.
 TOLERANCE = 1e-14
 #: Lengths below this share of the greatest singular value are rounding errors.
@@ -170,8 +172,11 @@ def whitened(
     kind = rows.schema["id"].dataType.simpleString()
     outcome = "component int, n long, deviation long, whitened double, explained double, identity_error double"
     schema = f"`{id_column}` {kind}, {outcome}"
-    if blocks.isEmpty():
+    size = blocks.agg(F.sum(F.octet_length("block"))).first()[0]
+    if not size:
         return rows.sparkSession.createDataFrame([], schema)
+    # Every step reads all blocks once, so small files must not each cost a task.
+    blocks = blocks.coalesce(size // PART_BYTES + 1)
     model = fit_whitening(blocks, dimension, components)
     error = identity_error(blocks, dimension, model)
     explained = model.deviations**2 / model.total_variance if len(model.deviations) else np.zeros(0)
