@@ -249,6 +249,7 @@ def merge_chained(hist: DataFrame, stage: DataFrame, hot_rows: int | None = None
 
     Untouched keys pass through unchanged; touched keys are re-chained from their history
     rows and the staged rows, so the result equals the chained history of everything seen.
+    History rows that have no place in a chain (see :func:`split_rejected`) leave touched keys.
     """
     staged_ok, _ = split_rejected(log_rows(stage))
     touched = staged_ok.select(KEY).distinct()
@@ -256,9 +257,8 @@ def merge_chained(hist: DataFrame, stage: DataFrame, hot_rows: int | None = None
         touched = F.broadcast(touched)
     kept = hist.join(touched, KEY, "left_anti")
     touched_hist = hist.join(touched, KEY, "left_semi")
-    rebuilt = chain_versions(
-        distinct_changes(touched_hist, staged_ok), hot_rows=hot_rows, raw=raw_keys(touched_hist, staged_ok)
-    )
+    valid, _ = split_rejected(distinct_changes(touched_hist, staged_ok))
+    rebuilt = chain_versions(valid, hot_rows=hot_rows, raw=raw_keys(touched_hist, staged_ok))
     return kept.select(*HIST_COLS).unionByName(rebuilt.select(*HIST_COLS))
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -109,9 +110,9 @@ def order_history_load(spark: SparkSession, d: str, out_dir: str | None = None)
     """One scheduled load with the close-append merge rules.
 
     Stages unseen log rows into ``<out>/stage`` (truncate and reload), merges them into the
-    history and publishes the result as a new version of ``<out>/order_data_hist``. The
-    previous version stays readable until the new one is complete; a rerun stages nothing
-    new and so changes nothing.
+    history and publishes the result as a new version of ``<out>/order_data_hist``, which
+    rewrites only buckets of orders with staged rows. The previous version stays readable until
+    the new one is complete; a rerun stages nothing new and so changes nothing.
     """
     out = _work(spark, "order_history_load", out_dir)
     hist_dir = f"{out}/order_data_hist"
@@ -120,10 +121,19 @@ def order_history_load(spark: SparkSession, d: str, out_dir: str | None = None)
     log = _log(spark, d)
     reload_table(H.stage_changes(log, current), f"{out}/stage", ORDER_DATA_STAGE)
     stage = read_current(spark, f"{out}/stage", ORDER_DATA_STAGE)
-    if not first and stage.isEmpty():
-        return current
-    path = versioned.publish(H.merge_close_append(current, stage), hist_dir, ORDER_DATA_HIST)
-    return spark.read.schema(ORDER_DATA_HIST).parquet(path)
+    if first:
+        width = versioned.bucket_width(H.raw_keys(log, current), H.KEY)
+        versioned.publish_buckets(H.merge_close_append(current, stage), hist_dir, ORDER_DATA_HIST, H.KEY, width)
+    elif not stage.isEmpty():
+        _merge_buckets(hist_dir, stage, H.merge_close_append)
+    return versioned.read_latest(spark, hist_dir, ORDER_DATA_HIST)
+
+
+def _merge_buckets(hist_dir: str, stage: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    """Merge staged rows into a history kept in buckets; buckets without staged keys keep their files."""
+    touched = versioned.touched_buckets(stage, hist_dir, H.KEY)
+    part = versioned.read_latest(stage.sparkSession, hist_dir, ORDER_DATA_HIST, touched)
+    versioned.publish_buckets(merge(part, stage), hist_dir, ORDER_DATA_HIST, H.KEY, replaced=touched)
 
 
 def order_history_load_chained(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
@@ -134,7 +144,7 @@ def order_history_load_chained(spark: SparkSession, d: str, out_dir: str | None
     rows it cannot place (NULL key or effective time) are kept, once each, in the versioned
     table ``<out>/rejected``, and the log says how many are new.
     Later runs stage only the log rows the published chain has not seen and re-chain just
-    the keys they touch, which gives the same rows. A rerun with nothing new publishes
+    the keys they touch, which gives the same rows and rewrites only these keys' buckets. A rerun with nothing new publishes
     nothing.
     """
     out = _work(spark, "order_history_load_chained", out_dir)
@@ -144,14 +154,43 @@ def order_history_load_chained(spark: SparkSession, d: str, out_dir: str | None
         base = _hist(spark, d)
         valid, rejected = H.split_rejected(H.distinct_changes(log, base))
         _keep_rejected(rejected, out)
-        versioned.publish(H.chain_versions(valid, raw=H.raw_keys(log, base)), hist_dir, ORDER_DATA_HIST)
+        raw = H.raw_keys(log, base)
+        width = versioned.bucket_width(raw, H.KEY)
+        versioned.publish_buckets(H.chain_versions(valid, raw=raw), hist_dir, ORDER_DATA_HIST, H.KEY, width)
     else:
         current = versioned.read_latest(spark, hist_dir, ORDER_DATA_HIST)
         stage = H.unseen_changes(log, current).checkpoint(eager=True)
         valid, rejected = H.split_rejected(stage)
         _keep_rejected(rejected, out)
         if not valid.isEmpty():
-            versioned.publish(H.merge_chained(current, valid), hist_dir, ORDER_DATA_HIST)
+            _merge_buckets(hist_dir, valid, H.merge_chained)
+    return versioned.read_latest(spark, hist_dir, ORDER_DATA_HIST)
+
+
+def order_history_partition_rewrite(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    """A load for histories too large to rewrite: only orders with new changes are rebuilt.
+
+    The first run takes the loaded history over as it is, in buckets of orders, as the first version
+    of ``<out>/order_data_hist``. Every run, the first included, then stages the log rows that the
+    history has not seen, chains the versions of their orders anew and publishes a version in which
+    only these orders' buckets have new files. Orders without new changes keep their rows, repeats
+    included. Staged rows without a key or effective time, and history rows that rebuilt orders
+    lose for the same reason, are kept once each in ``<out>/rejected``. A rerun changes nothing, and
+    so does a run that stopped before its version was complete.
+    """
+    out = _work(spark, "order_history_partition_rewrite", out_dir)
+    hist_dir = f"{out}/order_data_hist"
+    log = _log(spark, d)
+    if versioned.latest_version(spark, hist_dir) is None:
+        base = _hist(spark, d)
+        versioned.publish_buckets(base, hist_dir, ORDER_DATA_HIST, H.KEY, versioned.bucket_width(H.raw_keys(log, base), H.KEY))
+    # An equal history row lies in the same bucket, so buckets that the log does not touch are not even read.
+    seen = versioned.read_latest(spark, hist_dir, ORDER_DATA_HIST, versioned.touched_buckets(log, hist_dir, H.KEY))
+    valid, rejected = H.split_rejected(H.unseen_changes(log, seen).checkpoint(eager=True))
+    _, lost = H.split_rejected(H.log_rows(seen).join(valid.select(H.KEY).distinct(), H.KEY, "left_semi"))
+    _keep_rejected(rejected.unionByName(lost).distinct(), out)
+    if not valid.isEmpty():
+        _merge_buckets(hist_dir, valid, H.merge_chained)
     return versioned.read_latest(spark, hist_dir, ORDER_DATA_HIST)
 
 

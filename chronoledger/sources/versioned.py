@@ -7,17 +7,31 @@ marked too, but nothing depends on it, as clusters may switch it off.
 So readers never see a half-written table, and the previous version stays readable
 until the new one is complete. A version is never rewritten in place, which also makes
 it safe to compute the new content from the current one.
+
+A table too large to rewrite is kept in buckets, each a range of its integer key. A version then
+holds new files for the buckets that changed, and a list of where every bucket's current files
+are: those of other buckets stay in the versions that wrote them. Keys that are handed out in order
+and change while they are young touch few buckets. Whoever deletes old versions must keep the files
+that the newest list names.
 """
 
 from __future__ import annotations
 
+import json
 import re
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _COMMITTED = "_COMMITTED"
 _VERSION = re.compile(r"^version-(\d{6,})$")
+_BUCKETS = "_BUCKETS"
+_BUCKET = "_bucket"
+# Rows that a bucket holds at first, and the least and greatest number of buckets.
+BUCKET_ROWS = 5_000_000
+BUCKET_COUNTS = (16, 10_000)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -47,30 +61,122 @@ def latest_version(spark: SparkSession, table_dir: str) -> str | None:
     return complete[-1] if complete else None
 
 
-def read_latest(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
+def _next_path(spark: SparkSession, table_dir: str) -> str:
+    numbers = [n for n, _, _ in _versions(spark, table_dir)]
+    return f"{table_dir.rstrip('/')}/version-{max(numbers, default=0) + 1:06d}"
+
+
+def _commit(spark: SparkSession, path: str) -> str:
+    fs, mark = _fs(spark, f"{path}/{_COMMITTED}")
+    fs.create(mark).close()
+    return path
+
+
+def _buckets(spark: SparkSession, version: str | None) -> dict | None:
+    """A version's list of buckets: `width` (keys of each) and `files` (bucket number -> folder in the table)."""
+    if version is None:
+        return None
+    fs, path = _fs(spark, f"{version}/{_BUCKETS}")
+    if not fs.exists(path):
+        return None
+    stream = fs.open(path)
+    try:
+        listed = json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
+    return {"width": listed["width"], "files": {int(number): folder for number, folder in listed["files"].items()}}
+
+
+def read_latest(spark: SparkSession, table_dir: str, schema: T.StructType, buckets: Iterable[int] | None = None) -> DataFrame:
     """The newest complete version; an empty table of ``schema`` if nothing was ever published.
 
-    A table with versions of which none is complete is an error, not an empty table.
+    Of a table in buckets, only those asked for can be read. A table with versions of which none
+    is complete is an error, not an empty table.
     """
     path = latest_version(spark, table_dir)
     if path is None:
         if _versions(spark, table_dir):
             raise RuntimeError(f"no version in {table_dir} is complete")
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    listed = _buckets(spark, path)
+    if listed is None:
+        return spark.read.schema(schema).parquet(path)
+    wanted = listed["files"].keys() if buckets is None else listed["files"].keys() & set(buckets)
+    folders = [f"{table_dir.rstrip('/')}/{listed['files'][number]}" for number in sorted(wanted)]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def bucket_files(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """Where the current files of every bucket are, by bucket number."""
+    listed = _buckets(spark, latest_version(spark, table_dir))
+    return listed["files"] if listed else {}
+
+
+def _bucket_of(key: str, width: int) -> Column:
+    """The bucket of a key; rows without a key share bucket -1."""
+    return F.coalesce(F.expr(f"(`{key}` - pmod(`{key}`, {width}L)) div {width}L"), F.lit(-1))
+
+
+def bucket_width(rows: DataFrame, key: str) -> int:
+    """Keys of a bucket for a table that begins with about these rows.
+
+    The middle four fifths of the different keys decide, so neither a stray key nor one with a
+    large share of the rows widens the buckets.
+    """
+    keys = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    n, ends = keys.agg(F.sum("n"), F.percentile_approx(key, [0.1, 0.9])).first()
+    buckets = min(max((n or 0) // BUCKET_ROWS, BUCKET_COUNTS[0]), BUCKET_COUNTS[1])
+    return int((ends[1] - ends[0]) / 0.8 / buckets) + 1 if ends else 1
+
+
+def touched_buckets(rows: DataFrame, table_dir: str, key: str) -> list[int]:
+    """The buckets that the keys of some rows belong to; at most as many as the table has, and new ones."""
+    listed = _buckets(rows.sparkSession, latest_version(rows.sparkSession, table_dir))
+    found = rows.select(_bucket_of(key, listed["width"]).alias(_BUCKET)).distinct()
+    return [row[0] for row in found.collect()]
+
+
+def publish_buckets(
+    df: DataFrame, table_dir: str, schema: T.StructType, key: str, width: int | None = None, replaced: Iterable[int] | None = None
+) -> str:
+    """Publish a version of a table in buckets and return its path.
+
+    ``df`` is the whole table, with ``width`` keys to a bucket, or the new content of the buckets
+    ``replaced``. All other buckets keep their files. A bucket with many rows of one key is
+    written by several tasks.
+    """
+    spark = df.sparkSession
+    current = _buckets(spark, latest_version(spark, table_dir)) if replaced is not None else None
+    width = current["width"] if current else width
+    path = _next_path(spark, table_dir)
+    rows = df.to(schema).withColumn(_BUCKET, _bucket_of(key, width)).hint("rebalance", F.col(_BUCKET))
+    # Spark's own mark would declare the version complete before its list of buckets is there.
+    writer = rows.sortWithinPartitions(_BUCKET, key).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.mode("errorifexists").partitionBy(_BUCKET).parquet(path)
+    fs, root = _fs(spark, path)
+    name = path.rsplit("/", 1)[1]
+    folders = [status.getPath().getName() for status in fs.listStatus(root) if status.isDirectory()]
+    files = {int(folder.split("=")[1]): f"{name}/{folder}" for folder in folders if folder.startswith(f"{_BUCKET}=")}
+    if current:
+        replaced = set(replaced)
+        if files.keys() - replaced:
+            raise ValueError(f"rows belong to buckets that are not replaced: {sorted(files.keys() - replaced)[:10]}")
+        files |= {number: folder for number, folder in current["files"].items() if number not in replaced}
+    out = fs.create(_fs(spark, f"{path}/{_BUCKETS}")[1])
+    try:
+        out.write(bytearray(json.dumps({"width": width, "files": files}).encode()))
+    finally:
+        out.close()
+    return _commit(spark, path)
 
 
 def publish(df: DataFrame, table_dir: str, schema: T.StructType | None = None) -> str:
     """Write ``df`` as the next version of the table and return its path."""
     spark = df.sparkSession
-    numbers = [n for n, _, _ in _versions(spark, table_dir)]
-    nxt = (max(numbers) + 1) if numbers else 1
-    path = f"{table_dir.rstrip('/')}/version-{nxt:06d}"
+    path = _next_path(spark, table_dir)
     out = df.to(schema) if schema is not None else df
     out.write.mode("errorifexists").parquet(path)
-    fs, mark = _fs(spark, f"{path}/{_COMMITTED}")
-    fs.create(mark).close()
-    return path
+    return _commit(spark, path)
 
 
 def add_unseen(df: DataFrame, table_dir: str) -> int:

@@ -2,7 +2,8 @@
 
 The change log is read as a growing set of Parquet files. Each job keeps a table current
 with ``foreachBatch``: every micro-batch is merged into the newest complete version of
-the table and published as the next version (see :mod:`chronoledger.sources.versioned`).
+the table and published as the next version (see :mod:`chronoledger.sources.versioned`), in
+which only the buckets that it touches have new files.
 Progress is checkpointed, so a restarted query resumes after the last committed batch,
 and every merge is idempotent, so a replayed batch changes nothing.
 
@@ -19,7 +20,7 @@ from ..operators import history as H
 from ..operators import lifecycle as LC
 from ..operators.sizing import at_most
 from ..operators.sequence import order_struct
-from ..schemas import HIST_COLS, LOG_COLS, ORDER_DATA, ORDER_DATA_CHANGES, ORDER_DATA_HIST
+from ..schemas import LOG_COLS, ORDER_DATA, ORDER_DATA_CHANGES, ORDER_DATA_HIST
 from ..session import work_path
 from ..sources import versioned
 from ..sources.tables import load, table_path
@@ -66,9 +67,9 @@ def history_batch_handler(hist_dir: str, initial: DataFrame | None, rejected_dir
         spark = batch.sparkSession
         if versioned.latest_version(spark, hist_dir) is None:
             # seed: the chained history of the starting table becomes the first version
-            seed = H.chained_history(initial) if initial is not None else spark.createDataFrame([], ORDER_DATA_HIST)
-            versioned.publish(seed.select(*HIST_COLS), hist_dir, ORDER_DATA_HIST)
-        current = versioned.read_latest(spark, hist_dir, ORDER_DATA_HIST)
+            known = initial if initial is not None else spark.createDataFrame([], ORDER_DATA_HIST)
+            width = versioned.bucket_width(H.raw_keys(known, batch), H.KEY)
+            versioned.publish_buckets(H.chained_history(known), hist_dir, ORDER_DATA_HIST, H.KEY, width)
         # the batch and its stage are read several times (checks, merge): keep them cached;
         # lost blocks are recomputed from the source files
         rows = H.log_rows(batch).persist()
@@ -77,10 +78,14 @@ def history_batch_handler(hist_dir: str, initial: DataFrame | None, rejected_dir
             valid, rejected = H.split_rejected(rows)
             if rejected_dir:
                 versioned.add_unseen(rejected, rejected_dir)
+            touched = versioned.touched_buckets(valid, hist_dir, H.KEY)
+            current = versioned.read_latest(spark, hist_dir, ORDER_DATA_HIST, touched)
             stage = H.unseen_batch_changes(valid, current).persist()
             if stage.isEmpty():
                 return
-            versioned.publish(H.merge_chained(current, stage).select(*HIST_COLS), hist_dir, ORDER_DATA_HIST)
+            touched = versioned.touched_buckets(stage, hist_dir, H.KEY)
+            current = versioned.read_latest(spark, hist_dir, ORDER_DATA_HIST, touched)
+            versioned.publish_buckets(H.merge_chained(current, stage), hist_dir, ORDER_DATA_HIST, H.KEY, replaced=touched)
         finally:
             if stage is not None:
                 stage.unpersist()
@@ -144,12 +149,17 @@ def current_orders_upsert(table_dir: str):
         try:
             if changed.isEmpty():
                 return
-            current = versioned.read_latest(spark, table_dir, ORDER_DATA)
+            if versioned.latest_version(spark, table_dir) is None:
+                width = versioned.bucket_width(changed, H.KEY)
+                versioned.publish_buckets(H.live_orders(changed), table_dir, ORDER_DATA, H.KEY, width)
+                return
+            touched = versioned.touched_buckets(changed, table_dir, H.KEY)
+            current = versioned.read_latest(spark, table_dir, ORDER_DATA, touched)
             keys = changed.select("order_id")
             if at_most(changed):  # a small batch's keys are probed against the table in place
                 keys = F.broadcast(keys)
             kept = current.join(keys, "order_id", "left_anti")
-            versioned.publish(kept.unionByName(H.live_orders(changed)), table_dir, ORDER_DATA)
+            versioned.publish_buckets(kept.unionByName(H.live_orders(changed)), table_dir, ORDER_DATA, H.KEY, replaced=touched)
         finally:
             changed.unpersist()
 
