@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from ..functions.codes import INDIVIDUAL_DESC, MASTER_SOURCE, PHONE_TYPE_PRIORITY, SOURCE_PRIORITY, priority
 from ..functions.temporal import valid_at
+from .periods import merged_periods, overlap
 from .sequence import SortTerm, asc, day_number, desc, ordered_scan, order_struct
 from .sizing import broadcast_if_small
 
@@ -107,6 +108,22 @@ def current_parties(
     )
 
 
+def individual_periods(party: DataFrame, type_dict: DataFrame, type_desc: str = INDIVIDUAL_DESC,
+                       src: str = MASTER_SOURCE) -> DataFrame:
+    """Unbroken runs of days on which a customer is an individual: ``counterparty_rk, mart_from, mart_to``.
+
+    On each of these days :func:`current_parties` finds the customer.
+    """
+    p = party.where(F.col("src_cd") == F.lit(src)).alias("p")
+    t = type_dict.where(F.col("counterparty_type_desc") == F.lit(type_desc)).distinct()
+    bounds = [F.col(f"{side}.effective_{end}_date") for side in ("p", "t") for end in ("from", "to")]
+    first, last = overlap(*bounds)
+    spans = p.join(broadcast_if_small(t).alias("t"), F.col("p.counterparty_type_cd") == F.col("t.counterparty_type_cd")).select(
+        "p.counterparty_rk", first.alias("mart_from"), last.alias("mart_to")
+    )
+    return merged_periods(spans.where(F.col("mart_from").isNotNull()), ["counterparty_rk"], "mart_from", "mart_to", party)
+
+
 def party_copies(parties: DataFrame) -> DataFrame:
     """Number of current-party rows per customer key."""
     return parties.groupBy(F.col("counterparty_rk").alias("_party_rk")).agg(F.count(F.lit(1)).alias("_party_rows"))
@@ -358,6 +375,39 @@ def phone_mart(
     return mart_rows(flagged, current_parties(party, type_dict, as_of), dialect)
 
 
+def mart_periods(party: DataFrame, type_dict: DataFrame, contact: DataFrame, links: DataFrame) -> DataFrame:
+    """When each contact belongs to the mart, for all run dates at once.
+
+    One row per master customer, contact and unbroken run of days on which the customer is an
+    individual. The rows with ``mart_from <= day <= mart_to`` are the contacts in that day's mart,
+    each once; the contact's own dates do not limit them.
+    """
+    individuals = individual_periods(party, type_dict).withColumnRenamed("counterparty_rk", "mdm_customer_rk")
+    return mapped_contacts(contact, links).join(individuals, "mdm_customer_rk").select(
+        "mdm_customer_rk",
+        "contact_id",
+        "mart_from",
+        "mart_to",
+        F.col("contact_desc").alias("phone_num"),
+        F.col("contact_type_cd").alias("phone_type_cd"),
+        F.col("effective_from_date").alias("business_start_dt"),
+        F.col("effective_to_date").alias("business_end_dt"),
+    )
+
+
+def reach_by_type(mart: DataFrame, as_of) -> DataFrame:
+    """Per contact type of a mart: customers with such a contact, with one valid at ``as_of``, and with it as main phone."""
+    valid = valid_at(as_of, "business_start_dt", "business_end_dt")
+    customer = F.col("mdm_customer_rk")
+    # Distinct customers first: repeated rows and several numbers of one type then cost no state.
+    per_customer = mart.groupBy("phone_type_cd", customer).agg(
+        F.bool_or(F.coalesce(valid, F.lit(False))).alias("valid"), F.bool_or("main_phone_flg").alias("main")
+    )
+    return per_customer.groupBy("phone_type_cd").agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if("valid").alias("reachable"), F.count_if("main").alias("main_customers")
+    )
+
+
 def main_phone(party: DataFrame, type_dict: DataFrame, contact: DataFrame, links: DataFrame, as_of,
                dialect: Dialect = NORMALIZED) -> DataFrame:
     """Each current individual's main phone (rank 1 without the duplicate key).

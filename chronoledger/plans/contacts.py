@@ -8,6 +8,7 @@ Tables read: ``counterparty``, ``dict_counterparty_type_cd``,
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,22 +17,25 @@ from ..functions.codes import PHONE_TYPE_PRIORITY, SOURCE_PRIORITY, priority
 from ..functions.temporal import valid_at
 from ..operators import contacts as K
 from ..operators import masterkeys as M
-from ..schemas import PHONE_MART
+from ..operators.erasure import erase, erased_keys
+from ..schemas import PHONE_MART, TABLES
 from ..session import work_path
+from ..sources import versioned
 from ..sources.constraints import ConstraintViolation, constraint_violations, write_checked
+from ..sources.ledger import TableSet
 from ..sources.tables import load, read_current, reload_table
 
 # Natural run date of the contact tables.
 RUN_DATE = dt.date(2023, 5, 5)
 
+_log_messages = logging.getLogger(__name__)
+
+
+_INPUTS = ("counterparty", "dict_counterparty_type_cd", "counterparty_contact", "counterparty_x_uniq_counterparty")
+
 
 def _inputs(spark: SparkSession, d: str):
-    return (
-        load(spark, d, "counterparty"),
-        load(spark, d, "dict_counterparty_type_cd"),
-        load(spark, d, "counterparty_contact"),
-        load(spark, d, "counterparty_x_uniq_counterparty"),
-    )
+    return tuple(load(spark, d, name) for name in _INPUTS)
 
 
 def build_phone_mart(spark: SparkSession, d: str, as_of=RUN_DATE, dialect: K.Dialect = K.NORMALIZED) -> DataFrame:
@@ -41,14 +45,17 @@ def build_phone_mart(spark: SparkSession, d: str, as_of=RUN_DATE, dialect: K.Dia
 
 
 def replace_phone_mart(spark: SparkSession, d: str, out_dir: str, as_of=RUN_DATE,
-                       dialect: K.Dialect = K.NORMALIZED) -> DataFrame:
+                       dialect: K.Dialect = K.NORMALIZED, table_name: str | None = None) -> DataFrame:
     """Replace the mart table at ``out_dir`` with a fresh build and return it.
 
     The build is published as the table's next complete version (readers keep the old
     one until it is done), with rows sorted by customer and start date within each file.
+    With ``table_name``, that name in the catalog then stands for the new version.
     """
     mart = build_phone_mart(spark, d, as_of, dialect).to(PHONE_MART)
     reload_table(mart.sortWithinPartitions("mdm_customer_rk", "business_start_dt"), out_dir, PHONE_MART)
+    if table_name:
+        versioned.name_latest(spark, table_name, out_dir)
     return read_current(spark, out_dir, PHONE_MART)
 
 
@@ -68,6 +75,49 @@ def phone_mart_sqlite(spark: SparkSession, d: str) -> DataFrame:
     return build_phone_mart(spark, d, dialect=K.SQLITE)
 
 
+def phone_mart_periods(spark: SparkSession, d: str) -> DataFrame:
+    """The periods in which each contact belongs to the mart: a backfill of every run date at once."""
+    party, type_dict, contact, links = _inputs(spark, d)
+    return K.mart_periods(party, type_dict, contact, links)
+
+
+def contact_reach_report(spark: SparkSession, d: str, out_dir: str | None = None, as_of=RUN_DATE,
+                         table_name: str = "phone_contact_mart") -> DataFrame:
+    """How current individual customers can be reached, by contact type.
+
+    The mart is rebuilt and published under ``table_name``, and the report reads it by that name.
+    """
+    out = out_dir or work_path(spark, "contact_reach_report", fresh=True)
+    replace_phone_mart(spark, d, out, as_of, table_name=table_name)
+    return K.reach_by_type(spark.table(table_name), as_of)
+
+
+def erase_customers(spark: SparkSession, d: str, requested: DataFrame, out_dir: str, as_of=RUN_DATE) -> DataFrame:
+    """Erase the requested customers from all customer tables and the mart; returns the remaining contacts.
+
+    Erased are all keys that master links join to a requested one. The tables under ``out_dir`` are
+    replaced by what remains of them (at first, of those in ``d``) and the mart is rebuilt from it. The
+    four change together, when the run's entry in ``<out>/_ledger`` is complete. Versions
+    that earlier runs wrote may still hold erased rows; the library deletes nothing that it did not
+    write in the same run, so the log names their folders for removal. A second run removes nothing more.
+    """
+    tables = TableSet(spark, out_dir)
+    party, type_dict, contact, links = (
+        tables.read(name, TABLES[name], start) for name, start in zip(_INPUTS, _inputs(spark, d), strict=True)
+    )
+    keys = erased_keys(links, requested).checkpoint(eager=True)
+    left = erase(party, links, contact, keys)
+    new = {"counterparty": left.party, "counterparty_x_uniq_counterparty": left.links, "counterparty_contact": left.contact}
+    versions = {name: versioned.publish(rows, f"{out_dir}/{name}", TABLES[name]) for name, rows in new.items()}
+    party, links, contact = (versioned.read_version(spark, versions[name], TABLES[name]) for name in new)
+    mart = K.phone_mart(party, type_dict, contact, links, as_of)
+    versions["phone_mart"] = versioned.publish(mart, f"{out_dir}/phone_mart", PHONE_MART)
+    tables.commit(versions)
+    for path in tables.superseded(versions):
+        _log_messages.warning("%s may hold erased customers and has to be deleted", path)
+    return tables.read("counterparty_contact", TABLES["counterparty_contact"])
+
+
 def phone_mart_changes(spark: SparkSession, d: str, before=RUN_DATE - dt.timedelta(days=1),
                        after=RUN_DATE) -> DataFrame:
     """Change feed of the mart between runs on ``before`` and ``after``.

@@ -23,10 +23,12 @@ from ..operators import history as H
 from ..operators import lifecycle as LC
 from ..operators import quality as Q
 from ..operators.calendar import calendar_attributes, days_between
+from ..operators.sizing import broadcast_if_small
 from ..schemas import DIM_DATE, HIST_COLS, LOG_COLS, ORDER_COLS, ORDER_DATA_CHANGES, ORDER_DATA_HIST, ORDER_DATA_STAGE
 from ..session import work_path
 from ..sources import versioned
 from ..sources.constraints import ConstraintViolation, write_checked
+from ..sources.ledger import TableSet
 from ..sources.tables import load, read_current, reload_table
 
 # Instants used by the stand-in mutations and point-in-time reads.
@@ -481,19 +483,29 @@ def change_counts(spark: SparkSession, d: str) -> DataFrame:
 
 
 def change_log_ingest(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
-    """Validate raw log files read with the declared schema.
+    """Validate raw log files read with the declared schema, and take in those that are new.
 
-    Accepted rows are appended to ``<out>/order_data_changes``; rejected rows go to
-    ``<out>/quarantine`` with their ``reject_reason``. Returns every input row with its
-    reason (NULL when accepted).
+    Accepted rows are appended to the table ``order_data_changes`` under ``<out>``, rejected ones to
+    ``quarantine`` with their ``reject_reason``. The table ``ingested_files`` lists the files taken in (path,
+    size and time of change), and changes in the same step: a repeated run appends nothing, and a
+    new file is appended once. Returns every input row with its reason (NULL when accepted).
     """
-    out = _work(spark, "change_log_ingest", out_dir)
-    checked = Q.ingest_reasons(load(spark, d, "order_data_changes")).checkpoint(eager=True)
-    checked.where(F.col("reject_reason").isNull()).select(*LOG_COLS).to(ORDER_DATA_CHANGES).write.mode(
-        "append"
-    ).parquet(f"{out}/order_data_changes")
-    checked.where(F.col("reject_reason").isNotNull()).write.mode("append").parquet(f"{out}/quarantine")
-    return checked
+    tables = TableSet(spark, _work(spark, "change_log_ingest", out_dir))
+    raw = load(spark, d, "order_data_changes")
+    file = F.struct(*[F.col(f"_metadata.{name}") for name in ("file_path", "file_size", "file_modification_time")])
+    files = raw.select(file.alias("file")).distinct().select("file.*")
+    new = files.subtract(tables.read("ingested_files", files.schema)).checkpoint(eager=True)
+    if not new.isEmpty():
+        listed = broadcast_if_small(new.select(F.col("file_path").alias("_path")))
+        fresh = raw.select("*", F.col("_metadata.file_path").alias("_path")).join(listed, "_path", "left_semi")
+        checked = Q.ingest_reasons(fresh)
+        accepted = F.col("reject_reason").isNull()
+        rows = {"order_data_changes": checked.where(accepted).select(*LOG_COLS), "quarantine": checked.where(~accepted)}
+        tables.commit({
+            name: versioned.append(df, f"{tables.root}/{name}", df.schema, tables.version(name))
+            for name, df in (rows | {"ingested_files": new}).items()
+        })
+    return Q.ingest_reasons(raw)
 
 
 # --- source table mutations ---------------------------------------------------------

@@ -98,11 +98,17 @@ def read_latest(spark: SparkSession, table_dir: str, schema: T.StructType, bucke
         if _versions(spark, table_dir):
             raise RuntimeError(f"no version in {table_dir} is complete")
         return spark.createDataFrame([], schema)
+    return read_version(spark, path, schema, buckets)
+
+
+def read_version(spark: SparkSession, path: str, schema: T.StructType, buckets: Iterable[int] | None = None) -> DataFrame:
+    """One complete version of a table, or some buckets of it."""
+    table_dir = path.rsplit("/", 1)[0]
     listed = _buckets(spark, path)
     if listed is None:
         return spark.read.schema(schema).parquet(path)
     wanted = listed["files"].keys() if buckets is None else listed["files"].keys() & set(buckets)
-    folders = [f"{table_dir.rstrip('/')}/{listed['files'][number]}" for number in sorted(wanted)]
+    folders = [f"{table_dir}/{listed['files'][number]}" for number in sorted(wanted)]
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
@@ -129,24 +135,33 @@ def bucket_width(rows: DataFrame, key: str) -> int:
     return int((ends[1] - ends[0]) / 0.8 / buckets) + 1 if ends else 1
 
 
-def touched_buckets(rows: DataFrame, table_dir: str, key: str) -> list[int]:
-    """The buckets that the keys of some rows belong to; at most as many as the table has, and new ones."""
-    listed = _buckets(rows.sparkSession, latest_version(rows.sparkSession, table_dir))
+def touched_buckets(rows: DataFrame, table_dir: str, key: str, base: str | None = None) -> list[int]:
+    """The buckets that the keys of some rows belong to; at most as many as the table has, and new ones.
+
+    ``base`` is the version that counts, by default the newest.
+    """
+    listed = _buckets(rows.sparkSession, base or latest_version(rows.sparkSession, table_dir))
     found = rows.select(_bucket_of(key, listed["width"]).alias(_BUCKET)).distinct()
     return [row[0] for row in found.collect()]
 
 
 def publish_buckets(
-    df: DataFrame, table_dir: str, schema: T.StructType, key: str, width: int | None = None, replaced: Iterable[int] | None = None
+    df: DataFrame,
+    table_dir: str,
+    schema: T.StructType,
+    key: str,
+    width: int | None = None,
+    replaced: Iterable[int] | None = None,
+    base: str | None = None,
 ) -> str:
     """Publish a version of a table in buckets and return its path.
 
     ``df`` is the whole table, with ``width`` keys to a bucket, or the new content of the buckets
-    ``replaced``. All other buckets keep their files. A bucket with many rows of one key is
-    written by several tasks.
+    ``replaced`` of the version ``base`` (by default the newest). All other buckets keep their files.
+    A bucket with many rows of one key is written by several tasks.
     """
     spark = df.sparkSession
-    current = _buckets(spark, latest_version(spark, table_dir)) if replaced is not None else None
+    current = _buckets(spark, base or latest_version(spark, table_dir)) if replaced is not None else None
     width = current["width"] if current else width
     path = _next_path(spark, table_dir)
     rows = df.to(schema).withColumn(_BUCKET, _bucket_of(key, width)).hint("rebalance", F.col(_BUCKET))
@@ -155,21 +170,56 @@ def publish_buckets(
     writer.mode("errorifexists").partitionBy(_BUCKET).parquet(path)
     fs, root = _fs(spark, path)
     name = path.rsplit("/", 1)[1]
-    folders = [status.getPath().getName() for status in fs.listStatus(root) if status.isDirectory()]
+    folders = [status.getPath().getName() for status in (fs.listStatus(root) if fs.exists(root) else []) if status.isDirectory()]
     files = {int(folder.split("=")[1]): f"{name}/{folder}" for folder in folders if folder.startswith(f"{_BUCKET}=")}
     if current:
         replaced = set(replaced)
         if files.keys() - replaced:
             raise ValueError(f"rows belong to buckets that are not replaced: {sorted(files.keys() - replaced)[:10]}")
         files |= {number: folder for number, folder in current["files"].items() if number not in replaced}
-    out = fs.create(_fs(spark, f"{path}/{_BUCKETS}")[1])
+    _write_buckets(spark, path, {"width": width, "files": files})
+    return _commit(spark, path)
+
+
+def _write_buckets(spark: SparkSession, path: str, listed: dict) -> None:
+    fs, file = _fs(spark, f"{path}/{_BUCKETS}")
+    out = fs.create(file)
     try:
-        out.write(bytearray(json.dumps({"width": width, "files": files}).encode()))
+        out.write(bytearray(json.dumps(listed).encode()))
     finally:
         out.close()
+
+
+def append(df: DataFrame, table_dir: str, schema: T.StructType, base: str | None = None) -> str:
+    """Publish a version that adds rows to the version ``base`` (by default the newest) and return its path.
+
+    The new version holds files for the new rows only, and a list of those it adds them to.
+    """
+    spark = df.sparkSession
+    base = base or latest_version(spark, table_dir)
+    listed = _buckets(spark, base) or {"width": None, "files": {0: base.rsplit("/", 1)[1]} if base else {}}
+    if listed["width"] is not None:
+        raise ValueError(f"{table_dir} is kept by key; its buckets can only be replaced")
+    path = _next_path(spark, table_dir)
+    added = max(listed["files"], default=-1) + 1
+    df.to(schema).write.mode("errorifexists").parquet(f"{path}/{_BUCKET}={added}")
+    files = listed["files"] | {added: f"{path.rsplit('/', 1)[1]}/{_BUCKET}={added}"}
+    _write_buckets(spark, path, {"width": None, "files": files})
     return _commit(spark, path)
 
 
+def name_latest(spark: SparkSession, name: str, table_dir: str) -> None:
+    """Give the newest complete version a name in the catalog, in place of the version it had before.
+
+    Whoever reads the table by its name finds the old rows until this call, and the new ones after it.
+    """
+    path = latest_version(spark, table_dir)
+    if path is None or _buckets(spark, path) is not None:
+        raise ValueError(f"{table_dir} has no complete version that a single folder holds")
+    quoted = ".".join(f"`{part}`" for part in name.split("."))
+    spark.sql(f"CREATE OR REPLACE VIEW {quoted} AS SELECT * FROM parquet.`{path}`")
+
+
 def publish(df: DataFrame, table_dir: str, schema: T.StructType | None = None) -> str:
     """Write ``df`` as the next version of the table and return its path."""
     spark = df.sparkSession
@@ -180,7 +230,7 @@ def publish(df: DataFrame, table_dir: str, schema: T.StructType | None = None) -
 
 
 def add_unseen(df: DataFrame, table_dir: str) -> int:
-    """Keep a table of distinct rows: publish it again only with rows that it lacks; returns their number.
+    """Keep a table of distinct rows: add only rows that it lacks; returns their number.
 
     Repeating a load or a micro-batch therefore changes nothing.
     """
@@ -189,5 +239,5 @@ def add_unseen(df: DataFrame, table_dir: str) -> int:
     new = df.subtract(known).checkpoint(eager=True)
     n = new.count()
     if n:
-        publish(known.union(new), table_dir)
+        append(new, table_dir, df.schema)
     return n
