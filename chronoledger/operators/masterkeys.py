@@ -45,32 +45,26 @@ def party_version_conflicts(party: DataFrame, as_of) -> DataFrame:
     )
 
 
-def reachability(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
-    """All pairs ``(src, node, hops)`` with ``node`` reachable from ``src``, at least distance.
+def _ends_of_runs(single: DataFrame) -> DataFrame:
+    """Where runs of single links lead: ``(key, end, hops, endless)`` for every key of ``(key, end, hops)``.
 
-    Breadth-first: each round joins the newest frontier with the edges and keeps pairs not
-    seen before. Rounds stop when the frontier is empty (at most the longest shortest path),
-    and each round's result is checkpointed so the plan does not grow with the rounds.
+    Every key jumps as far as the key it points to has jumped already, so the jumps double from round to
+    round. Runs that end in a circle never leave ``single``; they are ``endless``.
     """
-    reached = edges.select("src", F.col("dst").alias("node"), F.lit(1).alias("hops")).checkpoint(eager=True)
-    frontier = reached
-    rounds = 0
+    state, going = single.checkpoint(eager=True), None
     while True:
-        rounds += 1
-        if max_rounds is not None and rounds >= max_rounds:
-            break
-        hop = edges.select(F.col("src").alias("_via"), F.col("dst").alias("_to"))
-        step = (
-            frontier.join(hop, frontier["node"] == hop["_via"])
-            .select("src", F.col("_to").alias("node"), (F.col("hops") + 1).alias("hops"))
-            .distinct()
-        )
-        new = step.join(reached, ["src", "node"], "left_anti").checkpoint(eager=True)
-        if new.isEmpty():
-            break
-        reached = reached.unionByName(new).checkpoint(eager=True)
-        frontier = new
-    return reached
+        ahead = state.select(F.col("key").alias("end"), F.col("end").alias("_far"), F.col("hops").alias("_more"))
+        state = state.select("key", "end", "hops").join(ahead, "end", "left").select(
+            "key",
+            F.coalesce("_far", "end").alias("end"),
+            (F.col("hops") + F.coalesce("_more", F.lit(0))).alias("hops"),
+            F.col("_far").isNotNull().alias("endless"),
+        ).checkpoint(eager=True)
+        # Keys lie at all distances up to the longest run. Once a doubled jump brings no key to an end, none will.
+        now = state.where("endless").count()
+        if now in (0, going):
+            return state
+        going = now
 
 
 def resolve_transitive(links: DataFrame, src: str = MASTER_SOURCE) -> DataFrame:
@@ -79,34 +73,63 @@ def resolve_transitive(links: DataFrame, src: str = MASTER_SOURCE) -> DataFrame:
     ``status`` is ``cycle`` when a reachable key (itself included) lies on a cycle,
     ``ambiguous`` when more than one reachable key has no outgoing link, else ``resolved``
     with that key as ``master_rk`` and the least number of links to it as ``hops``.
+
+    One row is kept per key or link, never one per reachable pair. Keys with a single link first jump
+    to the end of their run, in rounds that grow with the logarithm of its length. Keys with
+    several links are then decided from the ends backwards, each once all that it links to is
+    decided. What can never be decided leads into a cycle.
     """
     edges = master_links(links, src).checkpoint(eager=True)
-    reach = reachability(edges)
-    on_cycle = reach.where(F.col("src") == F.col("node")).select(F.col("src").alias("cyc")).distinct()
-    has_out = edges.select(F.col("src").alias("out")).distinct()
-    starts = edges.select("src").distinct()
-    # a start is on a cycle itself when it reaches itself; other cycles are reached nodes
-    touches_cycle = (
-        reach.join(on_cycle, reach["node"] == on_cycle["cyc"], "left_semi").select("src").distinct()
+    degrees = edges.groupBy(F.col("src").alias("key")).agg(F.count(F.lit(1)).alias("n"), F.min("dst").alias("end"))
+    runs = _ends_of_runs(degrees.where("n = 1").select("key", "end", F.lit(1).cast("long").alias("hops")))
+    forks = degrees.where("n > 1").select("key")
+    # Links of keys with several, each led on to the end of the run that it enters.
+    entered = runs.select(F.col("key").alias("dst"), F.col("end").alias("_end"), F.col("hops").alias("_more"), "endless")
+    open_links = (
+        edges.join(forks, F.col("src") == F.col("key"), "left_semi")
+        .join(entered, "dst", "left")
+        .groupBy(F.col("src").alias("key"), F.coalesce("_end", "dst").alias("end"))
+        .agg(F.min(F.coalesce("_more", F.lit(0)) + 1).alias("hops"), F.bool_or(F.coalesce("endless", F.lit(False))).alias("endless"))
+        .checkpoint(eager=True)
     )
-    sinks = reach.join(has_out, reach["node"] == has_out["out"], "left_anti")
-    sink_stats = sinks.groupBy("src").agg(
-        F.count(F.lit(1)).alias("_sinks"),
-        F.min(F.struct("hops", "node")).alias("_best"),
+    # Ends without links of their own are decided: they are their own master.
+    ends = runs.select("end", "endless").unionByName(open_links.select("end", "endless")).where("not endless")
+    decided = (
+        ends.select(F.col("end").alias("key")).distinct().join(forks, "key", "left_anti")
+        .select("key", F.col("key").alias("master_rk"), F.lit(0).cast("long").alias("hops"))
+        .checkpoint(eager=True)
     )
-    out = (
-        starts.join(touches_cycle.withColumn("_cyc", F.lit(True)), "src", "left")
-        .join(sink_stats, "src", "left")
+    while True:
+        known = decided.select(F.col("key").alias("end"), F.col("master_rk"), F.col("hops").alias("_more"), F.lit(True).alias("_known"))
+        one_master = (F.count("master_rk") == F.count(F.lit(1))) & (F.min("master_rk") == F.max("master_rk"))
+        new = (
+            open_links.join(known, "end", "left")
+            .groupBy("key")
+            .agg(
+                F.bool_and(F.col("_known").isNotNull() & ~F.col("endless")).alias("_all"),
+                F.when(one_master, F.min("master_rk")).alias("master_rk"),
+                F.when(one_master, F.min(F.col("hops") + F.col("_more"))).alias("hops"),
+            )
+            .where("_all")
+            .drop("_all")
+            .checkpoint(eager=True)
+        )
+        if new.isEmpty():
+            break
+        decided = decided.unionByName(new)
+        open_links = open_links.join(new.select("key"), "key", "left_anti").checkpoint(eager=True)
+    final = decided.select(F.col("key").alias("end"), "master_rk", F.col("hops").alias("_more"), F.lit(True).alias("_known"))
+    on_runs = runs.join(final, "end", "left").select(
+        "key", "master_rk", (F.col("hops") + F.col("_more")).alias("hops"), (F.col("_known").isNotNull() & ~F.col("endless")).alias("_known")
     )
-    status = (
-        F.when(F.col("_cyc"), F.lit("cycle"))
-        .when(F.coalesce(F.col("_sinks"), F.lit(0)) > 1, F.lit("ambiguous"))
-        .otherwise(F.lit("resolved"))
+    at_forks = forks.join(decided.withColumn("_known", F.lit(True)), "key", "left").select(
+        "key", "master_rk", "hops", F.col("_known").isNotNull().alias("_known")
     )
+    status = F.when(~F.col("_known"), "cycle").when(F.col("master_rk").isNull(), "ambiguous").otherwise("resolved")
     resolved = status == "resolved"
-    return out.select(
-        F.col("src").alias("counterparty_rk"),
-        F.when(resolved, F.col("_best.node")).alias("master_rk"),
-        F.when(resolved, F.col("_best.hops")).cast("int").alias("hops"),
+    return on_runs.unionByName(at_forks).select(
+        F.col("key").alias("counterparty_rk"),
+        F.when(resolved, F.col("master_rk")).alias("master_rk"),
+        F.when(resolved, F.col("hops")).cast("int").alias("hops"),
         status.alias("status"),
     )

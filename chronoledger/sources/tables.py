@@ -31,11 +31,6 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_path(tables_dir, name), TABLES.get(name))
 
 
-def append_table(df: DataFrame, path: str) -> None:
-    """Append rows (``INSERT ... SELECT``)."""
-    df.write.mode("append").parquet(path)
-
-
 def reload_table(df: DataFrame, path: str, schema: T.StructType) -> str:
     """Truncate and reload a table: publish ``df`` as its next complete version.
 
