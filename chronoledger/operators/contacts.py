@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from ..functions.codes import INDIVIDUAL_DESC, MASTER_SOURCE, PHONE_TYPE_PRIORITY, SOURCE_PRIORITY, priority
 from ..functions.temporal import valid_at
-from .periods import merged_periods, overlap
+from .periods import merged_periods, numbered_runs, overlap
 from .sequence import SortTerm, asc, day_number, desc, ordered_scan, order_struct
 from .sizing import broadcast_if_small
 
@@ -395,6 +395,52 @@ def mart_periods(party: DataFrame, type_dict: DataFrame, contact: DataFrame, lin
     )
 
 
+def dialled_number(c: Column) -> Column:
+    """A phone number without its spaces; NULL for a text that is no number of 8 to 15 digits after a plus."""
+    bare = F.replace(c, F.lit(" "), F.lit(""))
+    return F.when(bare.rlike(r"\A\+[0-9]{8,15}\z"), bare)
+
+
+def phone_book_rejects(contact: DataFrame) -> DataFrame:
+    """Contacts that no phone book can hold, with ``reject_reason``."""
+    lo, hi = F.col("effective_from_date"), F.col("effective_to_date")
+    reason = (
+        F.when(dialled_number(F.col("contact_desc")).isNull(), F.lit("no_phone_number"))
+        .when(lo.isNull() | hi.isNull(), F.lit("missing_date"))
+        .when(lo > hi, F.lit("reversed_dates"))
+    )
+    return contact.select(*CONTACT_COLS, reason.alias("reject_reason")).where(reason.isNotNull())
+
+
+def phone_book(contact: DataFrame, links: DataFrame) -> DataFrame:
+    """Each master customer's numbers in one spelling, with the unbroken periods in which they were valid.
+
+    ``contacts`` counts the contacts that a period is made of, ``trusted`` tells whether a source trusts one.
+    """
+    usable = contact.where(dialled_number(F.col("contact_desc")).isNotNull() & (F.col("effective_from_date") <= F.col("effective_to_date")))
+    rows = mapped_contacts(usable, links).select(
+        "mdm_customer_rk",
+        dialled_number(F.col("contact_desc")).alias("phone_num"),
+        F.col("effective_from_date").alias("valid_from"),
+        F.col("effective_to_date").alias("valid_to"),
+        "contact_id",
+        "trust_system_flg",
+    )
+    keys = ["mdm_customer_rk", "phone_num"]
+    runs = numbered_runs(rows, keys, "valid_from", "valid_to").drop("valid_to")
+    return (
+        rows.join(runs, [*keys, "valid_from"])
+        .groupBy(*keys, "run")
+        .agg(
+            F.min("valid_from").alias("valid_from"),
+            F.max("valid_to").alias("valid_to"),
+            F.count_distinct("contact_id").alias("contacts"),
+            F.coalesce(F.bool_or("trust_system_flg"), F.lit(False)).alias("trusted"),
+        )
+        .drop("run")
+    )
+
+
 def reach_by_type(mart: DataFrame, as_of) -> DataFrame:
     """Per contact type of a mart: customers with such a contact, with one valid at ``as_of``, and with it as main phone."""
     valid = valid_at(as_of, "business_start_dt", "business_end_dt")

@@ -206,11 +206,12 @@ def chain_versions(changes: DataFrame, hot_rows: int | None = None, raw: DataFra
     effect, the last one until the open end. The next-change lookup runs as a skew-aware
     ordered scan, so a key with a large share of the log is split over many tasks.
     ``raw`` (the rows before de-duplication) lets the scan find hot keys from the key
-    column alone.
+    column alone. Changes that have a fingerprint already (``hash``) keep it.
     """
     eff = effective_time()
+    known = [c for c in ("hash",) if c in changes.columns]
     scanned = ordered_scan(
-        changes.select(*LOG_COLS),
+        changes.select(*LOG_COLS, *known),
         keys=[KEY],
         order=chain_order(),
         split_value=epoch_micros(eff),
@@ -219,7 +220,7 @@ def chain_versions(changes: DataFrame, hot_rows: int | None = None, raw: DataFra
         key_counts_from=raw,
     )
     is_delete = F.col("operation_cd") == "D"
-    hashed = with_row_hash(scanned)
+    hashed = scanned if known else with_row_hash(scanned)
     return hashed.select(
         *LOG_COLS,
         "hash",

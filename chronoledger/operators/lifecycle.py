@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import fiscal_year
 from ..functions.timestamps import epoch_micros, epoch_ntz, open_ts, seconds_between
+from ..schemas import LOG_COLS
 from .calendar import calendar_attributes, days_between
 from .history import KEY, capture_order, distinct_changes
 from .sequence import order_struct, ordered_scan
@@ -259,3 +260,25 @@ def approx_orders_per_day(log: DataFrame, rsd: float = 0.01) -> DataFrame:
         .groupBy(F.to_date("updated_dttm").alias("day"))
         .agg(F.approx_count_distinct(KEY, rsd).cast("double").alias("approx_orders"))
     )
+
+
+def outcomes_by_fiscal_month(*sources: DataFrame) -> DataFrame:
+    """What became of the orders created in each fiscal month, over the rows of all logs and histories.
+
+    An order is a key with its creation time, so a reused key is a new order. ``unfinished`` orders were
+    neither delivered, nor cancelled, nor deleted; the other counts may share an order.
+    """
+    rows = sources[0].select(*LOG_COLS)
+    for other in sources[1:]:
+        rows = rows.unionByName(other.select(*LOG_COLS))
+    ever = lambda test: F.bool_or(F.coalesce(test, F.lit(False)))
+    orders = rows.where(F.col("order_id").isNotNull() & F.col("create_dttm").isNotNull()).groupBy("order_id", "create_dttm").agg(
+        ever(F.col("status_nm") == "delivered").alias("delivered"),
+        ever(F.col("status_nm") == "cancellation").alias("cancelled"),
+        ever(F.col("operation_cd") == "D").alias("deleted"),
+    )
+    ends = ["delivered", "cancelled", "deleted"]
+    none = ~(F.col("delivered") | F.col("cancelled") | F.col("deleted"))
+    return orders.groupBy(fiscal_year("create_dttm").alias("fiscal_year"), F.month("create_dttm").alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"), *[F.count_if(F.col(c)).alias(c) for c in ends], F.count_if(none).alias("unfinished")
+    )

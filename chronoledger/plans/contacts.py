@@ -81,6 +81,17 @@ def phone_mart_periods(spark: SparkSession, d: str) -> DataFrame:
     return K.mart_periods(party, type_dict, contact, links)
 
 
+def customer_phone_book(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    """Every master customer's phone numbers, from all sources, with the periods they were valid.
+
+    Contacts without a phone number or a usable period are written to ``<out>/rejected`` with the reason.
+    """
+    _, _, contact, links = _inputs(spark, d)
+    out = out_dir or work_path(spark, "customer_phone_book", fresh=True)
+    versioned.publish(K.phone_book_rejects(contact), f"{out}/rejected")
+    return K.phone_book(contact, links)
+
+
 def contact_reach_report(spark: SparkSession, d: str, out_dir: str | None = None, as_of=RUN_DATE,
                          table_name: str = "phone_contact_mart") -> DataFrame:
     """How current individual customers can be reached, by contact type.

@@ -15,6 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampNTZType
 
 from ..functions.fingerprint import with_row_hash
 from ..functions.timestamps import epoch_text as epoch_text_expr
@@ -216,50 +217,52 @@ def replay_daily_loads(spark: SparkSession, d: str, out_dir: str | None = None)
     return current
 
 
-def history_after_daily_loads(spark: SparkSession, d: str) -> DataFrame:
-    """The history that daily close-append loads of the log would leave, in one plan.
+def _daily_changes(log: DataFrame, hist: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What daily close-append loads of the log add to a history, and what they close, in one plan.
 
     Rows staged by day ``d`` are that day's distinct log rows missing from the starting
-    history (earlier days' rows carry other capture dates, so they never match). A row's
-    final end is set by the last day whose load closes it. Per key, the start that a day's
-    load closes is the greatest start known before that day (history plus earlier days'
-    rows): a running maximum over the key's days, at most one row per key and day. So
-    each row's last closing day is an equi-join on (key, start), and the replay costs a
-    few shuffles instead of one full history rewrite per day. Equal to
-    :func:`replay_daily_loads`, which publishes every day's history.
+    history (earlier days' rows carry other capture dates, so they never match). Per key, the start
+    that a day's load closes is the greatest start known before that day (history plus earlier
+    days' rows): a running maximum over the key's days, at most one row per key and day.
+
+    Returns the added versions with their ``load_day``, and closings ``(order_id, closed_from, closed_to,
+    load_day)``: rows of the order that start at ``closed_from`` and were there before get that end.
     """
-    log, hist = _log(spark, d), _hist(spark, d)
-    staged = with_row_hash(H.unseen_changes(log, hist)).withColumn("_day", F.to_date("updated_dttm"))
-    per_day = staged.where(F.col("order_id").isNotNull()).groupBy("order_id", "_day").agg(
+    staged = with_row_hash(H.unseen_changes(log, hist)).withColumn("load_day", F.to_date("updated_dttm"))
+    per_day = staged.where(F.col("order_id").isNotNull()).groupBy("order_id", "load_day").agg(
         F.max("update_dttm").alias("_day_max_from"),
-        F.max(F.when(F.col("operation_cd").isin("U", "D"), F.col("update_dttm"))).alias("_close_to"),
+        F.max(F.when(F.col("operation_cd").isin("U", "D"), F.col("update_dttm"))).alias("closed_to"),
         F.count_if(F.col("operation_cd").isin("U", "D")).alias("_closers"),
     )
     hist_max = hist.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.max("valid_from_dttm").alias("_hist_max")
     )
-    w = Window.partitionBy("order_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    events = (
+    w = Window.partitionBy("order_id").orderBy("load_day").rowsBetween(Window.unboundedPreceding, -1)
+    closings = (
         per_day.join(hist_max, "order_id", "left")
-        .withColumn("_prior", F.greatest(F.col("_hist_max"), F.max("_day_max_from").over(w)))
-        .where((F.col("_closers") > 0) & F.col("_prior").isNotNull())
-        .groupBy("order_id", "_prior")
-        .agg(F.max(F.struct("_day", "_close_to")).alias("_last"))
-        .select("order_id", F.col("_prior").alias("_from"), F.col("_last._day").alias("_close_day"),
-                F.col("_last._close_to").alias("_close_to"))
+        .withColumn("closed_from", F.greatest(F.col("_hist_max"), F.max("_day_max_from").over(w)))
+        .where((F.col("_closers") > 0) & F.col("closed_from").isNotNull())
+        .select("order_id", "closed_from", "closed_to", "load_day")
     )
-    appended = H.open_versions(staged.drop("_day")).withColumn("_row_day", F.to_date("updated_dttm"))
-    old = hist.withColumn("_row_day", F.lit(None).cast("date"))
-    rows = old.select(*HIST_COLS, "_row_day").unionByName(appended.select(*HIST_COLS, "_row_day"))
-    joined = rows.join(
-        events, (rows["order_id"] == events["order_id"]) & (rows["valid_from_dttm"] == events["_from"]), "left"
+    added = H.open_versions(staged.drop("load_day")).withColumn("load_day", F.to_date("updated_dttm"))
+    return added.select(*HIST_COLS, "load_day"), closings
+
+
+def _history_with(hist: DataFrame, added: DataFrame, closings: DataFrame) -> DataFrame:
+    """A history with added versions, each row's end set by the last later load that closes it."""
+    last = (
+        closings.groupBy("order_id", "closed_from")
+        .agg(F.max(F.struct("load_day", "closed_to")).alias("_last"))
+        .select("order_id", "closed_from", "_last.*")
     )
-    closed = events["_close_day"].isNotNull() & (
-        F.col("_row_day").isNull() | (events["_close_day"] > F.col("_row_day"))
+    rows = hist.select(*HIST_COLS, F.lit(None).cast("date").alias("load_day")).unionByName(added)
+    joined = rows.join(
+        last, (rows["order_id"] == last["order_id"]) & (rows["valid_from_dttm"] == last["closed_from"]), "left"
     )
+    closed = last["load_day"].isNotNull() & (rows["load_day"].isNull() | (last["load_day"] > rows["load_day"]))
     return joined.select(
         *[
-            F.when(closed, F.col("_close_to")).otherwise(rows["valid_to_dttm"]).alias(c)
+            F.when(closed, F.col("closed_to")).otherwise(rows["valid_to_dttm"]).alias(c)
             if c == "valid_to_dttm"
             else rows[c]
             for c in HIST_COLS
@@ -267,6 +270,48 @@ def history_after_daily_loads(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def history_after_daily_loads(spark: SparkSession, d: str) -> DataFrame:
+    """The history that daily close-append loads of the log would leave, in one plan.
+
+    Each row's last closing day is an equi-join on (key, start), so the replay costs a few shuffles
+    instead of one full history rewrite per day. Equal to :func:`replay_daily_loads`, which
+    publishes every day's history.
+    """
+    hist = _hist(spark, d)
+    return _history_with(hist, *_daily_changes(_log(spark, d), hist))
+
+
+def history_reference_daily_replay(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    """Replay the log by daily close-append loads and keep the history as every one of them left it.
+
+    The starting history is stored once, and beside it what each day's load adds and closes, in files of
+    that day. :func:`history_after_load` merges them when it reads, so any day's history is there
+    without a copy of it. Returns the last one.
+    """
+    out = _work(spark, "history_reference_daily_replay", out_dir)
+    hist = _hist(spark, d)
+    versioned.publish(hist, f"{out}/start", ORDER_DATA_HIST)
+    for name, rows in zip(("added", "closings"), _daily_changes(_log(spark, d), hist), strict=True):
+        by_day = rows.withColumn("day_number", F.unix_date("load_day").cast("long"))
+        versioned.append(by_day, f"{out}/{name}", by_day.schema, key="day_number")
+    return history_after_load(spark, out)
+
+
+def history_after_load(spark: SparkSession, out_dir: str, day: dt.date | None = None) -> DataFrame:
+    """The history after the load of one day, from the tables of :func:`history_reference_daily_replay`."""
+
+    def upto(name: str, schema: StructType) -> DataFrame:
+        days = versioned.bucket_files(spark, f"{out_dir}/{name}")
+        wanted = [n for n in days if day is None or n <= (day - dt.date(1970, 1, 1)).days]
+        return versioned.read_latest(spark, f"{out_dir}/{name}", schema, wanted)
+
+    added = StructType([*ORDER_DATA_HIST.fields, StructField("load_day", DateType())])
+    times = [StructField(name, TimestampNTZType()) for name in ("closed_from", "closed_to")]
+    closings = StructType([StructField("order_id", LongType()), *times, StructField("load_day", DateType())])
+    start = versioned.read_latest(spark, f"{out_dir}/start", ORDER_DATA_HIST)
+    return _history_with(start, upto("added", added), upto("closings", closings))
+
+
 def date_dimension(spark: SparkSession, d: str) -> DataFrame:
     """The calendar dimension over every day the change log's timestamps touch.
 
@@ -437,6 +482,11 @@ def orders_created_by_fiscal_month(spark: SparkSession, d: str) -> DataFrame:
     return LC.created_by_fiscal_month(_log(spark, d))
 
 
+def order_outcome_report(spark: SparkSession, d: str) -> DataFrame:
+    """What became of the orders created in each fiscal month, over log and loaded history."""
+    return LC.outcomes_by_fiscal_month(_log(spark, d), _hist(spark, d))
+
+
 def change_rate_10min(spark: SparkSession, d: str) -> DataFrame:
     """Log rows per operation in the 10-minute windows of the load schedule, aligned to midnight."""
     return LC.change_rate(_log(spark, d), 10)

@@ -73,7 +73,7 @@ def _commit(spark: SparkSession, path: str) -> str:
 
 
 def _buckets(spark: SparkSession, version: str | None) -> dict | None:
-    """A version's list of buckets: `width` (keys of each) and `files` (bucket number -> folder in the table)."""
+    """A version's list of buckets: `width` (keys of each) and `files` (bucket number -> folders in the table)."""
     if version is None:
         return None
     fs, path = _fs(spark, f"{version}/{_BUCKETS}")
@@ -84,7 +84,7 @@ def _buckets(spark: SparkSession, version: str | None) -> dict | None:
         listed = json.loads(bytes(stream.readAllBytes()))
     finally:
         stream.close()
-    return {"width": listed["width"], "files": {int(number): folder for number, folder in listed["files"].items()}}
+    return {"width": listed["width"], "files": {int(number): folders for number, folders in listed["files"].items()}}
 
 
 def read_latest(spark: SparkSession, table_dir: str, schema: T.StructType, buckets: Iterable[int] | None = None) -> DataFrame:
@@ -108,11 +108,11 @@ def read_version(spark: SparkSession, path: str, schema: T.StructType, buckets:
     if listed is None:
         return spark.read.schema(schema).parquet(path)
     wanted = listed["files"].keys() if buckets is None else listed["files"].keys() & set(buckets)
-    folders = [f"{table_dir}/{listed['files'][number]}" for number in sorted(wanted)]
+    folders = [f"{table_dir}/{folder}" for number in sorted(wanted) for folder in listed["files"][number]]
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
-def bucket_files(spark: SparkSession, table_dir: str) -> dict[int, str]:
+def bucket_files(spark: SparkSession, table_dir: str) -> dict[int, list[str]]:
     """Where the current files of every bucket are, by bucket number."""
     listed = _buckets(spark, latest_version(spark, table_dir))
     return listed["files"] if listed else {}
@@ -164,23 +164,28 @@ def publish_buckets(
     current = _buckets(spark, base or latest_version(spark, table_dir)) if replaced is not None else None
     width = current["width"] if current else width
     path = _next_path(spark, table_dir)
-    rows = df.to(schema).withColumn(_BUCKET, _bucket_of(key, width)).hint("rebalance", F.col(_BUCKET))
-    # Spark's own mark would declare the version complete before its list of buckets is there.
-    writer = rows.sortWithinPartitions(_BUCKET, key).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    writer.mode("errorifexists").partitionBy(_BUCKET).parquet(path)
-    fs, root = _fs(spark, path)
-    name = path.rsplit("/", 1)[1]
-    folders = [status.getPath().getName() for status in (fs.listStatus(root) if fs.exists(root) else []) if status.isDirectory()]
-    files = {int(folder.split("=")[1]): f"{name}/{folder}" for folder in folders if folder.startswith(f"{_BUCKET}=")}
+    files = _write_by_key(df.to(schema), path, key, width)
     if current:
         replaced = set(replaced)
         if files.keys() - replaced:
             raise ValueError(f"rows belong to buckets that are not replaced: {sorted(files.keys() - replaced)[:10]}")
-        files |= {number: folder for number, folder in current["files"].items() if number not in replaced}
+        files |= {number: folders for number, folders in current["files"].items() if number not in replaced}
     _write_buckets(spark, path, {"width": width, "files": files})
     return _commit(spark, path)
 
 
+def _write_by_key(df: DataFrame, path: str, key: str, width: int) -> dict[int, list[str]]:
+    """Write rows in buckets; returns the folder of every bucket that has some."""
+    rows = df.withColumn(_BUCKET, _bucket_of(key, width)).hint("rebalance", F.col(_BUCKET))
+    # Spark's own mark would declare the version complete before its list of buckets is there.
+    writer = rows.sortWithinPartitions(_BUCKET, key).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.mode("errorifexists").partitionBy(_BUCKET).parquet(path)
+    fs, root = _fs(df.sparkSession, path)
+    names = [status.getPath().getName() for status in fs.listStatus(root)] if fs.exists(root) else []
+    version = path.rsplit("/", 1)[1]
+    return {int(name.split("=")[1]): [f"{version}/{name}"] for name in names if name.startswith(f"{_BUCKET}=")}
+
+
 def _write_buckets(spark: SparkSession, path: str, listed: dict) -> None:
     fs, file = _fs(spark, f"{path}/{_BUCKETS}")
     out = fs.create(file)
@@ -190,21 +195,27 @@ def _write_buckets(spark: SparkSession, path: str, listed: dict) -> None:
         out.close()
 
 
-def append(df: DataFrame, table_dir: str, schema: T.StructType, base: str | None = None) -> str:
+def append(
+    df: DataFrame, table_dir: str, schema: T.StructType, base: str | None = None, key: str | None = None, width: int = 1
+) -> str:
     """Publish a version that adds rows to the version ``base`` (by default the newest) and return its path.
 
-    The new version holds files for the new rows only, and a list of those it adds them to.
+    The new version holds files for the new rows only, and a list of those it adds them to. With
+    ``key``, the table is kept in buckets of ``width`` keys, to which the rows are added.
     """
     spark = df.sparkSession
     base = base or latest_version(spark, table_dir)
-    listed = _buckets(spark, base) or {"width": None, "files": {0: base.rsplit("/", 1)[1]} if base else {}}
-    if listed["width"] is not None:
-        raise ValueError(f"{table_dir} is kept by key; its buckets can only be replaced")
+    listed = _buckets(spark, base) or {"width": width if key else None, "files": {0: [base.rsplit("/", 1)[1]]} if base else {}}
+    if (listed["width"] is None) != (key is None):
+        raise ValueError(f"{table_dir} is {'not ' if key else ''}kept by key")
     path = _next_path(spark, table_dir)
-    added = max(listed["files"], default=-1) + 1
-    df.to(schema).write.mode("errorifexists").parquet(f"{path}/{_BUCKET}={added}")
-    files = listed["files"] | {added: f"{path.rsplit('/', 1)[1]}/{_BUCKET}={added}"}
-    _write_buckets(spark, path, {"width": None, "files": files})
+    if key:
+        added = _write_by_key(df.to(schema), path, key, listed["width"])
+    else:
+        added = {0: [f"{path.rsplit('/', 1)[1]}/rows"]}
+        df.to(schema).write.mode("errorifexists").parquet(f"{path}/rows")
+    files = {number: listed["files"].get(number, []) + added.get(number, []) for number in listed["files"].keys() | added.keys()}
+    _write_buckets(spark, path, {"width": listed["width"], "files": files})
     return _commit(spark, path)
 
 
