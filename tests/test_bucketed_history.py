@@ -1,7 +1,7 @@
 """Histories kept in buckets: loads rewrite only what they touch, and stopped loads leave no trace."""
 
 import datetime as dt
-from collections import Counter
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import pytest
@@ -37,8 +37,11 @@ def expected_history(log, hist):
     touched = {r["order_id"] for r in new.values()}
     out = Counter(tuple(r[c] for c in LOG_COLS + HIST_COLS[7:]) for r in hist if r["order_id"] not in touched)
     low = lambda v: (v is not None, v)
-    for order in touched:
-        own = {key(r): r for r in [*hist, *new.values()] if r["order_id"] == order and effective(r) is not None}
+    orders_rows = defaultdict(dict)
+    for r in [*hist, *new.values()]:
+        if r["order_id"] in touched and effective(r) is not None:
+            orders_rows[r["order_id"]][key(r)] = r
+    for own in orders_rows.values():
         chain = sorted(own.values(), key=lambda r: (effective(r), low(r["updated_dttm"]), "IUD".index(r["operation_cd"]),
                                                     low(r["status_nm"]), low(r["create_dttm"]), low(r["update_dttm"])))
         for r, following in zip(chain, [*chain[1:], None]):
