@@ -12,6 +12,7 @@ a stem over to inflected forms that the training rows lack.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +29,8 @@ LEAST_CHI2 = 24.0
 SHRINK = 1e-4
 #: Sentences of a lower score are no evidence, however many there are.
 LEAST_SCORE = 0.01
+#: The C library's way to return freed memory, where it has one.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
 _ENDS = np.isin(np.arange(256), [ord(c) for c in ".!?\n"])
 
 
@@ -56,14 +59,18 @@ def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0.0], np.cumsum(values, dtype=np.float64)])[first])
 
 
-def _telling(pairs: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Features whose presence in a text depends on its label (chi-squared test); pairs: feature * texts + text."""
-    n, positive = len(toxic), toxic.sum()
-    features, slot = np.unique(pairs // n, return_inverse=True)
-    present = np.bincount(slot, minlength=len(features))
-    both = np.bincount(slot, toxic[pairs % n], minlength=len(features))
+def _telling(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
+    """Features whose presence in a text depends on its label (chi-squared test), counted slice by slice."""
+    n, positive = len(toxic), float(toxic.sum())
+    present, both = np.zeros((2, WEIGHTS))
+    for done, own in _parts(texts):
+        text = np.repeat(np.arange(len(own.first) - 1), np.diff(own.bounds[own.first]))
+        pairs = np.unique(own.features.astype(np.int64) * len(own.first) + text[:, None])
+        features, text = np.divmod(pairs, len(own.first))
+        np.add.at(present, features, 1.0)
+        np.add.at(both, features, toxic[text + done])
     spread = present * (n - present) * positive * (n - positive) / n
-    return features[(both * n - present * positive) ** 2 >= LEAST_CHI2 * np.maximum(spread, 1e-9)]
+    return np.flatnonzero((present > 0) & ((both * n - present * positive) ** 2 >= LEAST_CHI2 * np.maximum(spread, 1e-9)))
 
 
 def _joined(evidence: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -75,6 +82,13 @@ def _joined(evidence: np.ndarray, first: np.ndarray) -> np.ndarray:
     return 1 - np.exp(-total)
 
 
+def _give_back_memory() -> None:
+    """Return what was freed to the system: workers outlive their tasks and share an executor's memory with Spark."""
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
+
+
 def _parts(texts: pa.Array) -> Iterator[tuple[int, Sentences]]:
     """The sentences of the texts, slice by slice, and the number of the slice's first text."""
     done = 0
@@ -96,11 +110,7 @@ def fit_weights(texts: pa.Array, toxic: np.ndarray, steps: int = 200) -> np.ndar
     n = len(toxic)
     if not 0 < toxic.sum() < n:
         return out
-    pairs = [np.zeros(0, np.int64)]
-    for done, own in _parts(texts):
-        text = np.repeat(np.arange(len(own.first) - 1), np.diff(own.bounds[own.first])) + done
-        pairs.append(np.unique(own.features.astype(np.int64) * n + text[:, None]))
-    known = _telling(np.concatenate(pairs), toxic.astype(np.float64))
+    known = _telling(texts, toxic.astype(np.float64))
     if not len(known):
         return out
     slot = np.full(WEIGHTS, -1, np.int32)
@@ -144,6 +154,7 @@ def train(labelled: DataFrame, sample: int = 8192) -> np.ndarray:
     )
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _give_back_memory()
         table = pa.Table.from_batches(batches, pa.schema([("text", pa.string()), ("toxic", pa.int32())]))
         weights = fit_weights(table.column("text").combine_chunks(), table.column("toxic").to_numpy())
         yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()])], names=["weights"])
@@ -160,6 +171,7 @@ def toxicity(spark: SparkSession, text: Column, weights: np.ndarray) -> Column:
     model = spark.sparkContext.broadcast(weights)
 
     def score(column: pa.Array) -> pa.Array:
+        _give_back_memory()
         scores, owners, found = [np.zeros(0)], [np.zeros(0, np.int64)], []
         done = 0
         for batch in slices(iter([pa.RecordBatch.from_arrays([column], names=["text"])]), "text"):
