@@ -246,7 +246,7 @@ def rank_order(dialect: Dialect, prefer_unique: bool) -> list[SortTerm]:
 
 
 def _rank_split(dialect: Dialect, prefer_unique: bool) -> Column:
-    """A number that never decreases along :func:`rank_order` (balances hot customers)."""
+    """A whole number that never decreases along :func:`rank_order` but for its last term (balances hot customers)."""
     order = rank_order(dialect, prefer_unique)
     packed = F.lit(0).cast("double")
     for term in order[:-2]:
@@ -257,10 +257,7 @@ def _rank_split(dialect: Dialect, prefer_unique: bool) -> Column:
     day = date_term.expr
     far = F.lit(1 << 21)
     day_key = F.when(day.isNull(), F.lit(0) if date_term.nulls_first else far * 2).otherwise(far - day)
-    # From 0 to 1 whatever the ids, so that an id never outweighs a term before it.
-    contact = F.col("contact_id").cast("double")
-    place = (F.signum(contact) * F.log2(F.abs(contact) + 1) / 64 + 1) / 2
-    return packed * (1 << 23) + day_key.cast("double") + place
+    return packed * (1 << 23) + day_key.cast("double")
 
 
 def rank_contacts(dup_marked: DataFrame, dialect: Dialect = NORMALIZED, prefer_unique: bool = True,
@@ -276,6 +273,7 @@ def rank_contacts(dup_marked: DataFrame, dialect: Dialect = NORMALIZED, prefer_u
         order=order,
         split_value=_rank_split(dialect, prefer_unique),
         running={"_upto": F.col(COPIES)},
+        tie_value=F.col("contact_id"),
     )
     numbered = scanned.withColumn(
         name, F.explode(F.sequence((F.col("_upto") - F.col(COPIES) + 1).cast("int"), F.col("_upto").cast("int")))

@@ -18,7 +18,7 @@ splits hot keys into chunks and stitches the chunks back together:
 The broadcast tables hold one row per hot key and one per chunk, at most
 ``(1 + 4) * total / hot_rows + 4 * hot keys`` rows. Correctness only needs the chunk
 number to be monotone in the order; the cut points only affect balance (rows that share
-one split value always share a chunk).
+one split value, and one tie value where there is one, always share a chunk).
 """
 
 from __future__ import annotations
@@ -96,6 +96,21 @@ def _count_at_or_below(cuts: Column, value: Column, steps: int) -> Column:
     return F.when(cuts.isNull() | value.isNull(), F.lit(0)).otherwise(found).cast("long")
 
 
+def _split_ties(base: DataFrame, keys: list[str], hot: DataFrame) -> DataFrame:
+    """Move a hot key's ``_split`` towards the next whole number by the place of ``_tie`` in the key's own range.
+
+    Ids of one key may lie close together anywhere, so the range is taken per key: one row for each hot key.
+    """
+    spans = (
+        base.join(F.broadcast(hot.select(*keys)), on=keys, how="left_semi")
+        .groupBy(*keys)
+        .agg(F.min("_tie").alias("_lo"), F.max("_tie").alias("_hi"))
+    )
+    place = (F.col("_tie") - F.col("_lo")) / (F.col("_hi") - F.col("_lo") + 1)
+    joined = base.join(F.broadcast(spans), on=keys, how="left")
+    return joined.withColumn("_split", F.col("_split") + F.coalesce(place, F.lit(0.0))).drop("_lo", "_hi", "_tie")
+
+
 def hot_rows_setting(spark) -> int:
     return int(spark.conf.get(HOT_ROWS_CONF, str(DEFAULT_HOT_ROWS)))
 
@@ -111,6 +126,7 @@ def ordered_scan(
     preceding_max: dict[str, Column] | None = None,
     key_counts_from: DataFrame | None = None,
     key_count_weight: int = 1,
+    tie_value: Column | None = None,
 ) -> DataFrame:
     """Add, per row, running sums and next-row values within ``keys`` under ``order``.
 
@@ -123,6 +139,9 @@ def ordered_scan(
     * ``split_value``: a number that never decreases along ``order`` within a key (NULL
       only where such rows sort first).
 
+    * ``tie_value``: a number that never decreases along ``order`` among rows of one whole-numbered
+      ``split_value``, such as a final id. It lets hot keys be cut inside long runs of ties.
+
     Descending terms of ``order`` must be numeric (see :func:`day_number`).
 
     ``key_counts_from`` (a DataFrame with the key columns, e.g. the raw rows before a
@@ -146,6 +165,8 @@ def ordered_scan(
         base = base.withColumn(f"_r_{name}", expr)
     for name, expr in preceding_max.items():
         base = base.withColumn(f"_m_{name}", expr)
+    if tie_value is not None:
+        base = base.withColumn("_tie", tie_value.cast("double"))
 
     # 1. hot keys (one scalar reaches the driver: the largest number of chunks).
     counted = key_counts_from.select(*keys) if key_counts_from is not None else base
@@ -159,6 +180,8 @@ def ordered_scan(
     if max_parts is None:
         return plain_ordered_scan(df, keys, order, running, following, preceding_max)
     grid = min(int(max_parts), MAX_GRID)
+    if tie_value is not None:
+        base = _split_ties(base, keys, counts)
 
     # 2. cut points per hot key from approximate quantiles, thinned to the key's own need.
     percentages = [i / grid for i in range(1, grid)] or [0.5]

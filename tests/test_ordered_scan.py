@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chronoledger.operators.contacts import count_ends_within
-from chronoledger.operators.sequence import asc, desc, ordered_scan, plain_ordered_scan
+from chronoledger.operators.sequence import _split_ties, asc, desc, ordered_scan, plain_ordered_scan
 
 
 def _rows(n=3000, seed=7):
@@ -102,3 +102,20 @@ def test_version_gaps_and_overlaps_match_brute_force(spark):
         n = sum(1 for i, (f, t) in enumerate(live)
                 if any(j != i and f < t2 and f2 < t for j, (f2, t2) in enumerate(live)))
         assert over.get(key, 0) == n
+
+
+def test_a_hot_key_is_cut_inside_a_long_run_of_ties(spark):
+    # Ids of one key that lie close together, far from zero and from those of another key.
+    rows = spark.range(3000).selectExpr("id % 2 as k", "cast(7 as double) as _split", "cast(1000000000 + id as double) as _tie")
+    rows = rows.unionAll(spark.createDataFrame([(3, 7.0, 5.0)], "k long, _split double, _tie double"))
+    hot = rows.groupBy("k").count().where("count > 1")
+    split = {r.k: (r.n, r.lo, r.hi) for r in _split_ties(rows, ["k"], hot).groupBy("k").agg(
+        F.count_distinct("_split").alias("n"), F.min("_split").alias("lo"), F.max("_split").alias("hi")).collect()}
+    assert split[3] == (1, 7, 7)
+    assert all(split[k][0] == 1500 and split[k][1] == 7 and split[k][2] < 8 for k in (0, 1))
+
+
+def test_numbers_of_tied_rows_in_a_hot_key(spark):
+    rows = spark.range(2000).selectExpr("1 as k", "id div 900 as v", "5000000000 + id * 3 as id")
+    found = ordered_scan(rows, ["k"], [asc("v"), asc("id")], F.col("v"), running={"n": F.lit(1)}, hot_rows=50, tie_value=F.col("id"))
+    assert [r.n for r in found.orderBy("id").collect()] == list(range(1, 2001))
