@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,12 +39,19 @@ LINK_DENSITY = 0.5
 CONTENT_LENGTH = 60
 STOP_DENSITY = 0.1
 
-_RAW = "script|style|title|noscript|template|textarea|select|button|svg|iframe|object|canvas|math|audio|video"
-_TOKENS = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<({_RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""",
-    re.S | re.I,
+#: Elements whose content is no text of the page.
+_SKIPPED = frozenset(
+    "script style title noscript template textarea select button svg iframe object canvas math audio video".split()
 )
+_MARKUP = re.compile(r"<(?=[a-zA-Z/!?])")
+_TAG_START = re.compile(r"</?[a-zA-Z]")
+#: A quote opens a value only after an equals sign. Its value may hold a >, but then the closing quote has to end the
+#: attribute: otherwise it opens another value, and the first one was never closed.
+_TAG = re.compile(
+    r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"(?=[\s/>])|'[^']*+'(?=[\s/>])|[^\s>"'][^\s>]*+)?+)*+)>"""
+)
+_PLAIN_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>")
+_END_TAGS = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>", re.I) for name in _SKIPPED}
 _SECTIONS = frozenset(
     "article aside blockquote body details dialog div dl fieldset figure footer form head header html main menu nav ol "
     "section table ul".split()
@@ -68,11 +76,14 @@ _APART_MARKS = re.compile(
 )
 #: Names that tell how a page is laid out, such as has-sidebar, not what a section is.
 _LAYOUT = re.compile(
-    r"(?<![^\s_-])(?:has|with|without|no)[_-]\S*|(?<!\S)(?:content[_-]sidebar\S*|\S*layout\S*sidebar\S*|\S*sidebar\S*layout\S*)", re.I
+    r"(?<![^\s_-])(?:has|with|without|no)[_-]\S*|(?<!\S)(?:content[_-]sidebar\S*|(?=\S*layout)(?=\S*sidebar)\S+)", re.I
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 _WORDS = re.compile(r"[^\W\d_]+")
+_LATIN = re.compile(r"[a-zA-Z\u00c0-\u024f\u1e00-\u1eff]")
+#: Chinese, Japanese and Korean characters; each says about as much as three letters.
+_DENSE = re.compile(r"[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af\U00020000-\U0003ffff]")
 
 GOOD, BAD = True, False
 
@@ -83,6 +94,48 @@ def _marked(attributes: str, marks: re.Pattern[str] = _MARKS) -> bool:
     return bool(_HIDDEN.search(attributes)) or any(marks.search(_LAYOUT.sub(" ", "".join(m))) for m in _NAMES.findall(attributes))
 
 
+def _tags(page: str) -> Iterator[tuple[str, str, bool, str]]:
+    """The text before each tag with the tag's name, whether it closes, and its attributes; last, the rest with no name.
+
+    Comments, declarations and skipped elements give an empty name. Time grows with the length of the
+    page, whatever is in it: no part is searched again for an end that an earlier search didn't find.
+    """
+    last = page.rfind(">")
+    tags = _TAG
+    next_end: dict[str, re.Match[str] | None] = {}
+    at = 0
+    while (found := _MARKUP.search(page, at)) and (found.start() < last or page.startswith("<!--", found.start())):
+        start = found.start()
+        before = page[at:start]
+        name, closing, attributes = "", False, ""
+        if page.startswith("<!--", start):
+            end = page.find("-->", start + 2)
+            at = end + 3 if end >= 0 else len(page)
+        elif not _TAG_START.match(page, start):
+            at = page.index(">", start) + 1
+        else:
+            tag = tags.match(page, start)
+            if tag is None and tags is _TAG:
+                # Some value runs to the end of the page: from here on, quotes mean nothing.
+                tags = _PLAIN_TAG
+                tag = tags.match(page, start)
+            at = tag.end()
+            name, closing, attributes = tag[2].lower(), bool(tag[1]), tag[3]
+            if name in _SKIPPED:
+                if not closing and not (name in ("svg", "math") and attributes.endswith("/")):
+                    if name not in next_end or (next_end[name] and next_end[name].start() < at):
+                        next_end[name] = _END_TAGS[name].search(page, at, last + 1)
+                    if next_end[name]:
+                        at = next_end[name].end()
+                    elif name in ("script", "style"):
+                        at = len(page)
+                name = ""
+        yield before, name, closing, attributes
+    # A page that was cut off may end inside a tag.
+    unfinished = _TAG_START.search(page, at)
+    yield page[at : unfinished.start() if unfinished else None], "", False, ""
+
+
 class _Blocks:
     """Blocks of a page in order: text, characters inside links, section, and whether a tag marks it as boilerplate."""
 
@@ -97,13 +150,10 @@ class _Blocks:
         self.form: list[int] = [0]
         self.parts: list[str] = []
         self.links, self.in_link, self.marked = 0, False, False
-        at = 0
-        for token in _TOKENS.finditer(page):
-            self.text(page[at : token.start()])
-            at = token.end()
-            if token[3]:
-                self.tag(token[3].lower(), bool(token[2]), token[4])
-        self.text(page[at:])
+        for text, name, closing, attributes in _tags(page):
+            self.text(text)
+            if name:
+                self.tag(name, closing, attributes)
         self.end_block()
         self.free_wide_forms()
 
@@ -167,14 +217,23 @@ class _Blocks:
             self.in_article.append(article or name in ("article", "main"))
 
 
-def _decide(text: str, links: int, marked: bool) -> bool | None:
-    """First pass: the label of a block by itself, None if its own text doesn't tell."""
-    if marked or links > LINK_DENSITY * len(text):
+def _decide(text: str, links: int, marked: bool, in_article: bool) -> bool | None:
+    """First pass: the label of a block by itself, None if its own text doesn't tell.
+
+    Articles have linked headlines and lists of links, so links alone condemn no block of theirs.
+    Stop words tell nothing about a text in another script; there, length and links decide.
+    """
+    if marked:
         return BAD
-    if len(text) >= CONTENT_LENGTH:
+    if links > LINK_DENSITY * len(text):
+        return None if in_article else BAD
+    dense = 0 if text.isascii() else len(_DENSE.findall(text))
+    if len(text) + 2 * dense >= CONTENT_LENGTH:
         words = _WORDS.findall(text.lower())
         if sum(word in STOP_WORDS for word in words) >= STOP_DENSITY * max(len(words), 1):
             return GOOD
+        if not text.isascii() and 2 * len(_LATIN.findall(text)) < sum(map(len, words)):
+            return GOOD
     return None
 
 
@@ -184,7 +243,10 @@ def main_text(page: str | None) -> str:
         return ""
     blocks = _Blocks(page)
     found = blocks.found
-    labels = [_decide(text, links, marked) for text, links, _, marked in found]
+    labels = [_decide(text, links, marked, blocks.in_article[section]) for text, links, section, marked in found]
+    if GOOD not in labels:
+        # A language without stop words here, or a page of short blocks: what is no boilerplate is the text.
+        labels = [GOOD if label is None else label for label in labels]
     # Second pass: distances to the decided block before and after, in the same section and anywhere.
     n = len(found)
     nearest: list[list[tuple[int, int, bool]]] = [[] for _ in found]
