@@ -8,6 +8,7 @@ be applied to bytes.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,6 +18,9 @@ import pyarrow.compute as pc
 #: Bytes of text handled at once; a longer text is handled alone, as a whole.
 SLICE_BYTES = 1 << 18
 
+#: The C library's way to return freed memory, where it has one.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
 _BASE = 0x9E3779B97F4A7C1B
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
@@ -43,6 +47,13 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 32
 
 
+def give_back_memory() -> None:
+    """Return what was freed to the system: workers outlive their tasks and share an executor's memory with Spark."""
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cuts record batches between rows, so that each slice holds about `limit` bytes of `column`.
 
@@ -60,8 +71,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BY
         for start, end in zip(edges, edges[1:], strict=False):
             if end > start:
                 yield batch.slice(start, end - start)
-        # Workers outlive their tasks and share an executor's memory with Spark.
         pa.default_memory_pool().release_unused()
+    give_back_memory()
 
 
 class Texts:

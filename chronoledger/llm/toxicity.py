@@ -12,7 +12,6 @@ a stem over to inflected forms that the training rows lack.
 
 from __future__ import annotations
 
-import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,8 +28,6 @@ LEAST_CHI2 = 24.0
 SHRINK = 1e-4
 #: Sentences of a lower score are no evidence, however many there are.
 LEAST_SCORE = 0.01
-#: The C library's way to return freed memory, where it has one.
-_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
 _ENDS = np.isin(np.arange(256), [ord(c) for c in ".!?\n"])
 
 
@@ -82,13 +79,6 @@ def _joined(evidence: np.ndarray, first: np.ndarray) -> np.ndarray:
     return 1 - np.exp(-total)
 
 
-def _give_back_memory() -> None:
-    """Return what was freed to the system: workers outlive their tasks and share an executor's memory with Spark."""
-    pa.default_memory_pool().release_unused()
-    if _trim:
-        _trim(0)
-
-
 def _parts(texts: pa.Array) -> Iterator[tuple[int, Sentences]]:
     """The sentences of the texts, slice by slice, and the number of the slice's first text."""
     done = 0
@@ -154,7 +144,7 @@ def train(labelled: DataFrame, sample: int = 8192) -> np.ndarray:
     )
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _give_back_memory()
+        give_back_memory()
         table = pa.Table.from_batches(batches, pa.schema([("text", pa.string()), ("toxic", pa.int32())]))
         weights = fit_weights(table.column("text").combine_chunks(), table.column("toxic").to_numpy())
         yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()])], names=["weights"])
@@ -171,7 +161,7 @@ def toxicity(spark: SparkSession, text: Column, weights: np.ndarray) -> Column:
     model = spark.sparkContext.broadcast(weights)
 
     def score(column: pa.Array) -> pa.Array:
-        _give_back_memory()
+        give_back_memory()
         scores, owners, found = [np.zeros(0)], [np.zeros(0, np.int64)], []
         done = 0
         for batch in slices(iter([pa.RecordBatch.from_arrays([column], names=["text"])]), "text"):
