@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from ..schemas import LOG_COLS, ORDER_COLS
 
 KEY = "order_id"
+# Groups of keys whose digests are compared before any rows are.
+DIGEST_BUCKETS = 1 << 16
 # Statuses that end an order's life; updates skip them.
 FINAL_STATUSES = ["delivered", "cancellation"]
 NEW_STATUS = "created"
@@ -116,12 +118,40 @@ def delete_rows(table: DataFrame, keys: DataFrame, at, key: str = KEY):
     return survivors, change_records(removed, "D", at)
 
 
-def diff_snapshots(before: DataFrame, after: DataFrame, at, key: str = KEY) -> DataFrame:
+def changed_buckets(before: DataFrame, after: DataFrame, key: str = KEY, buckets: int = DIGEST_BUCKETS):
+    """Both tables without the rows of key buckets that are the same in the two.
+
+    Each bucket's rows are summed up in two 64-bit digests that don't depend on row order, computed
+    where the rows lie; only ``buckets`` digests are shuffled. The list of differing buckets has at
+    most ``buckets`` rows, which bounds what is broadcast.
+    """
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    # A NULL leaves a hash as it was, so that NULLs are marked on their own.
+    row = [*ORDER_COLS, *[F.col(c).isNull() for c in ORDER_COLS]]
+
+    def digests(table: DataFrame, side: str) -> DataFrame:
+        return table.groupBy(bucket.alias("_bucket")).agg(
+            F.struct(F.count("*"), F.bit_xor(F.xxhash64(*row)), F.bit_xor(F.xxhash64(F.lit(1), *row))).alias(side)
+        )
+
+    differing = F.broadcast(
+        digests(before, "_before").join(digests(after, "_after"), "_bucket", "full")
+        .where(~F.col("_before").eqNullSafe(F.col("_after"))).select("_bucket")
+    )
+    return tuple(
+        table.withColumn("_bucket", bucket).join(differing, "_bucket", "left_semi").drop("_bucket") for table in (before, after)
+    )
+
+
+def diff_snapshots(before: DataFrame, after: DataFrame, at, key: str = KEY, buckets: int = DIGEST_BUCKETS) -> DataFrame:
     """Log rows that turn snapshot ``before`` into ``after`` (keys must be unique and non-null).
 
     Only net changes are visible: ``I`` for a new key, ``D`` (with the old row) for a
-    vanished key, ``U`` when any other column differs, NULL equal to NULL.
+    vanished key, ``U`` when any other column differs, NULL equal to NULL. Only rows of key
+    buckets whose digests differ are joined, so a small change shuffles little of a large table.
+    Both snapshots are read twice: pass stored tables.
     """
+    before, after = changed_buckets(before, after, key, buckets)
     values = [c for c in ORDER_COLS if c != key]
     b = before.select(F.col(key).alias("_k"), *[F.col(c).alias(f"b_{c}") for c in values], F.lit(True).alias("_inb"))
     a = after.select(F.col(key).alias("_k"), *[F.col(c).alias(f"a_{c}") for c in values], F.lit(True).alias("_ina"))

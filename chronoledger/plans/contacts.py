@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.codes import PHONE_TYPE_PRIORITY, SOURCE_PRIORITY, priority
 from ..functions.temporal import valid_at
-from ..operators import contacts as K
+from ..operators import contacts as K, dimension
 from ..operators import masterkeys as M
 from ..operators.erasure import erase, erased_keys
 from ..schemas import PHONE_MART, TABLES
@@ -150,6 +150,11 @@ def current_parties(spark: SparkSession, d: str, as_of=RUN_DATE) -> DataFrame:
     return K.current_parties(party, type_dict, as_of)
 
 
+def customer_dimension(spark: SparkSession, d: str) -> DataFrame:
+    """Every master-source customer's type by period: one type per day, though versions overlap."""
+    return dimension.customer_dimension(load(spark, d, "counterparty"), load(spark, d, "dict_counterparty_type_cd"))
+
+
 def resolve_master_keys(spark: SparkSession, d: str) -> DataFrame:
     """Each contact's master customer key, one row per master-source link (own key when unlinked)."""
     _, _, contact, links = _inputs(spark, d)

@@ -614,4 +614,5 @@ def change_records(spark: SparkSession, d: str, n: int = 5) -> DataFrame:
 def diff_snapshots(spark: SparkSession, d: str, before_at=SNAPSHOT_AT, after_at=DIFF_AFTER) -> DataFrame:
     """Log rows between the source snapshots at two capture instants, rebuilt from the log."""
     log = _log(spark, d)
-    return C.diff_snapshots(H.snapshot_as_of(log, before_at), H.snapshot_as_of(log, after_at), after_at)
+    before, after = (H.snapshot_as_of(log, at).checkpoint() for at in (before_at, after_at))
+    return C.diff_snapshots(before, after, after_at)
