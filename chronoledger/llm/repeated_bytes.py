@@ -6,18 +6,25 @@ smaller id, or earlier in the same one.
 Suffix arrays of a whole corpus don't fit a task, so the corpus is first reduced to what may repeat.
 Anchors are picked by content: of all short strings in any window of `length` bytes, the one with
 the least hash. Equal windows have equal anchors at equal places, so only windows around anchors
-that occur twice can repeat. Copies of an anchor with all its surroundings repeat as they are. The
-different surroundings of an anchor are compared in a suffix array: from its Burrows-Wheeler
-transform, a breadth-first search finds the common prefixes of neighbouring suffixes, shortest
-first, and stops at `length`. Neighbours that it never parts share at least that much.
+that occur twice can repeat. Copies of an anchor with all its surroundings repeat as they are.
+
+Different surroundings of an anchor mostly share little more than the anchor. The windows around it
+are therefore dealt into pieces by where they hold the anchor. All windows of a piece have its middle
+in common, its core, which is much longer than the anchor; a piece whose core no other has is done.
+The others are compared in a suffix array: from its Burrows-Wheeler transform, a breadth-first
+search finds the common prefixes of neighbouring suffixes, shortest first, and stops at `length`.
+Neighbours that it never parts share at least that much. If too many different pieces share a core,
+they are halved, which makes the cores longer, until they fit or each piece is a single window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,9 +34,10 @@ from chronoledger.llm.textscan import Texts, byte_hashes, mix, ranges, slices
 ANCHOR_BYTES = 32
 #: Bytes of surroundings that one suffix array covers, or those of one anchor if they are more.
 BLOCK_BYTES = 1 << 18
-#: The surroundings of an anchor that occurs more often are too many for one suffix array.
-#: Their windows are compared one by one, by fingerprints that Spark sorts.
-COMMON_ANCHOR = 4096
+#: Pieces into which the windows around an anchor are dealt at first.
+PIECES = 4
+#: Different pieces with one core that are compared in one suffix array; if there are more, they are halved.
+GROUP_PIECES = 2048
 
 
 def _anchors(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -71,7 +79,7 @@ def _surroundings(docs: DataFrame, length: int) -> DataFrame:
             end = np.minimum(places + length, texts.offsets[owner + 1] - 1)
             around = mix(byte_hashes(texts.bytes).spans(begin, end) + (places - begin).astype(np.uint64))
             doc, key = (batch.column(name).to_numpy()[owner] for name in ("doc", "text_key"))
-            start, stop = begin - texts.offsets[owner], end - texts.offsets[owner]
+            start, stop, at = (x - texts.offsets[owner] for x in (begin, end, places))
             order = np.lexsort([start, key, doc, around, anchors])
             again = (np.diff(around[order]) == 0) & (np.diff(anchors[order]) == 0)
             # Copies of one row are one document: the same place is no repetition.
@@ -81,18 +89,18 @@ def _surroundings(docs: DataFrame, length: int) -> DataFrame:
             # Rows that are settled needn't meet the others of their anchor: their own hash spreads them.
             anchors[repeated] = mix(around + start.astype(np.uint64) + doc.view(np.uint64))[repeated]
             # Rows stay in the order of the text: neighbours share most columns, and shuffle files compress well.
-            columns = (anchors.view(np.int64), around.view(np.int64), doc, key, start.astype(np.int32), stop.astype(np.int32))
+            columns = (anchors.view(np.int64), around.view(np.int64), doc, key, *(x.astype(np.int32) for x in (start, stop, at)))
             yield pa.RecordBatch.from_arrays(
                 [*map(pa.array, columns), pa.array(repeated)],
-                names=["anchor", "around", "doc", "text_key", "start", "stop", "repeated"],
+                names=["anchor", "around", "doc", "text_key", "start", "stop", "at", "repeated"],
             )
 
-    schema = "anchor long, around long, doc long, text_key long, start int, stop int, repeated boolean"
+    schema = "anchor long, around long, doc long, text_key long, start int, stop int, at int, repeated boolean"
     return docs.select("doc", "text_key", "text").mapInArrow(find, schema)
 
 
-def _marks(docs: DataFrame, length: int, common: int) -> DataFrame:
-    """Per document: ranges that occurred before as a whole (without anchor), and ranges to compare with others."""
+def _marks(docs: DataFrame, length: int) -> DataFrame:
+    """Per document: ranges that occurred before as a whole, and ranges to compare with others, with their anchor's place."""
     place = ["doc", "text_key", "start"]
     found = _surroundings(docs, length)
     ordered = Window.partitionBy("anchor").orderBy("around", *place)
@@ -102,14 +110,9 @@ def _marks(docs: DataFrame, length: int, common: int) -> DataFrame:
     return (
         found.withColumn("again", F.coalesce(again, F.lit(False)) | F.col("repeated"))
         .withColumn("differs", F.min("around").over(whole) != F.max("around").over(whole))
-        .withColumn("common", F.count("*").over(whole) > common)
         .where("again or differs")
         .groupBy("doc", "text_key")
-        .agg(
-            F.collect_set(
-                F.struct("start", "stop", F.when(~F.col("again"), F.col("anchor")).alias("anchor"), "common")
-            ).alias("marks")
-        )
+        .agg(F.collect_set(F.struct("start", "stop", F.when(~F.col("again"), F.col("at")).alias("at"))).alias("marks"))
     )
 
 
@@ -224,32 +227,62 @@ def _once(marked: DataFrame) -> DataFrame:
     return marked.where(~maybe).union(marked.where(maybe).dropDuplicates(document))
 
 
-def _compared(marked: DataFrame, length: int) -> DataFrame:
-    """Repeated ranges that come to light only in suffix arrays."""
+def _around_anchors(marked: DataFrame) -> DataFrame:
+    """The bytes of all ranges that are to be compared, and where the anchor lies in them."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            for doc, key, text, marks in zip(*(batch.column(c).to_pylist() for c in _MARKED), strict=True):
-                data = text.encode()
-                own = [m for m in marks or () if m["anchor"] is not None and not m["common"]]
-                columns = [
-                    pa.array([m["anchor"] for m in own], pa.int64()),
-                    pa.array([doc] * len(own), pa.int64()),
-                    pa.array([key] * len(own), pa.int64()),
-                    pa.array([m["start"] for m in own], pa.int32()),
-                    pa.array([data[m["start"] : m["stop"]] for m in own], pa.binary()),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, names=["anchor", "doc", "text_key", "start", "bytes"])
+            texts, marks = Texts(batch.column("text")), batch.column("marks")
+            own, text = pc.list_flatten(marks), pc.list_parent_indices(marks)
+            compared = pc.is_valid(own.field("at"))
+            start, stop, at = (own.field(name).filter(compared).to_numpy() for name in ("start", "stop", "at"))
+            text = text.filter(compared).to_numpy()
+            sizes = (stop - start).astype(np.int64)
+            data = texts.bytes[ranges(texts.offsets[text] + start, sizes)]
+            offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+            pieces = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+            ids = (batch.column(name).take(pa.array(text)) for name in ("doc", "text_key"))
+            yield pa.RecordBatch.from_arrays(
+                [*ids, pa.array(start), pa.array(at - start), pieces], names=["doc", "text_key", "start", "at", "bytes"]
+            )
+
+    return marked.select(*_MARKED).mapInArrow(cut, "doc long, text_key long, start int, at int, bytes binary")
+
+
+def _pieces(around: DataFrame, length: int, ways: int) -> DataFrame:
+    """Deals the windows of each row to pieces, by how many bytes before the anchor they begin (`least` to `most`).
+
+    `core` is a fingerprint of what all windows of such a piece have in common, wherever a text ends.
+    """
+    count = F.col("most") - F.col("least") + 1
+    bound = lambda i: F.col("least") + F.floor(i * count / ways).cast("int")
+    every = F.transform(F.sequence(F.lit(0), F.lit(ways - 1)), lambda i: F.struct(bound(i).alias("a"), (bound(i + 1) - 1).alias("b")))
+    begin = F.greatest(F.col("at") - F.col("p.b"), F.lit(0))
+    end = F.least(F.col("at") - F.col("p.a") + length, F.octet_length("bytes"))
+    core = F.substring("bytes", F.col("at") - F.col("p.a") + 1, length - F.col("p.b") + F.col("p.a"))
+    piece = F.substring("bytes", begin + 1, end - begin)
+    return (
+        around.withColumn("p", F.explode(every))
+        .where((F.col("p.a") <= F.col("p.b")) & (end - begin >= length))
+        .select(
+            F.xxhash64(core, "p.a").alias("core"), "doc", "text_key", (F.col("start") + begin).alias("start"),
+            (F.col("at") - begin).alias("at"), F.col("p.a").alias("least"), F.col("p.b").alias("most"), piece.alias("bytes"),
+        )
+    )
+
+
+def _compared(marked: DataFrame, length: int, group_pieces: int) -> DataFrame:
+    """Repeated ranges among those that are to be compared."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Gathers whole anchors up to a block."""
+        """Gathers whole cores up to a block."""
         held: list[pa.RecordBatch] = []
         for batch in batches:
             for part in slices(iter([batch]), "bytes", BLOCK_BYTES // 4):
-                anchors = part.column("anchor").to_numpy()
-                last = int(np.searchsorted(anchors, anchors[-1]))
+                cores = part.column("core").to_numpy()
+                last = int(np.searchsorted(cores, cores[-1]))
                 size = sum(b.column("bytes").nbytes for b in held)
-                if held and size >= BLOCK_BYTES and (last or held[-1].column("anchor")[-1].as_py() != anchors[0]):
+                if held and size >= BLOCK_BYTES and (last or held[-1].column("core")[-1].as_py() != cores[0]):
                     yield _repeats_in(_joined([*held, part.slice(0, last)]), length)
                     held = [part.slice(last)]
                 else:
@@ -257,37 +290,36 @@ def _compared(marked: DataFrame, length: int) -> DataFrame:
         if held:
             yield _repeats_in(_joined(held), length)
 
-    return (
-        marked.select(*_MARKED)
-        .mapInArrow(cut, "anchor long, doc long, text_key long, start int, bytes binary")
-        .repartition("anchor")
-        .sortWithinPartitions("anchor")
-        .mapInArrow(compare, "doc long, text_key long, start int, stop int")
-    )
-
-
-def _common_repeats(marked: DataFrame, length: int) -> DataFrame:
-    """Repeated windows in the surroundings of very common anchors."""
-
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            for doc, key, text, marks in zip(*(batch.column(c).to_pylist() for c in _MARKED), strict=True):
-                data = text.encode()
-                for m in marks or ():
-                    if m["common"] and m["anchor"] is not None:
-                        own = np.frombuffer(data[m["start"] : m["stop"]], np.uint8)
-                        hashes = byte_hashes(own).windows(length)
-                        columns = (hashes.view(np.int64), np.full(len(hashes), doc), np.full(len(hashes), key))
-                        start = np.arange(len(hashes), dtype=np.int32) + m["start"]
-                        yield pa.RecordBatch.from_arrays(
-                            [*map(pa.array, columns), pa.array(start.astype(np.int32))], names=["window", "doc", "text_key", "start"]
-                        )
-
-    before = F.lag("start").over(Window.partitionBy("window").orderBy("doc", "text_key", "start"))
-    found = marked.select(*_MARKED).mapInArrow(windows, "window long, doc long, text_key long, start int").distinct()
-    return found.withColumn("before", before).where("before is not null").select(
-        "doc", "text_key", "start", (F.col("start") + length).alias("stop")
-    )
+    around = stored(_around_anchors(marked), "around-anchors")
+    around = around.withColumns({"least": F.lit(0), "most": F.lit(length - ANCHOR_BYTES)})
+    place, piece = F.struct("doc", "text_key", "start"), ["core", "whole"]
+    found, ways = [], PIECES
+    while True:
+        dealt = _pieces(around, length, ways)
+        shared = stored(dealt.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core"), "shared-cores")
+        dealt = dealt.where(maybe_among(F.col("core"), shared, "core")).join(shared, "core", "left_semi")
+        dealt = stored(dealt.withColumn("whole", F.xxhash64("bytes")), "pieces")
+        # Of equal pieces, all but the first are repeated as a whole; only the first is compared with others.
+        first = dealt.groupBy(piece).agg(F.min(place).alias("first"))
+        several = first.groupBy("core").agg(F.count("*").alias("different"))
+        first = stored(first.join(several, "core"), "first-pieces")
+        placed = dealt.join(first, piece)
+        found.append(
+            placed.where(place != F.col("first")).select(
+                "doc", "text_key", "start", (F.col("start") + F.octet_length("bytes")).alias("stop")
+            )
+        )
+        differing = placed.where((place == F.col("first")) & (F.col("different") > 1))
+        found.append(
+            differing.where(F.col("different") <= group_pieces)
+            .select("core", "doc", "text_key", "start", "bytes")
+            .repartition("core")
+            .sortWithinPartitions("core")
+            .mapInArrow(compare, "doc long, text_key long, start int, stop int")
+        )
+        if first.where(F.col("different") > group_pieces).isEmpty():
+            return reduce(DataFrame.union, found)
+        around, ways = differing.where(F.col("different") > group_pieces), 2
 
 
 def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -297,7 +329,7 @@ def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
 def _without(text: str | None, *lists: list[dict] | None) -> tuple[bytes, int, int]:
     """The bytes outside the ranges, how many lie inside, and in how many runs."""
     data, kept, at, removed, runs = (text or "").encode(), [], 0, 0, 0
-    for start, stop in sorted((r["start"], r["stop"]) for own in lists for r in own or () if r.get("anchor") is None):
+    for start, stop in sorted((r["start"], r["stop"]) for own in lists for r in own or () if r.get("at") is None):
         if start > at or not runs:
             kept.append(data[at:start])
             runs += 1
@@ -309,7 +341,7 @@ def _without(text: str | None, *lists: list[dict] | None) -> tuple[bytes, int, i
 
 
 def without_repeats(
-    docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", length: int = 100, common_anchor: int = COMMON_ANCHOR
+    docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", length: int = 100, group_pieces: int = GROUP_PIECES
 ) -> DataFrame:
     """Every row with what is left of its text after the removal of repeated passages.
 
@@ -326,15 +358,14 @@ def without_repeats(
         text.alias("text"),
         F.struct(*(F.col(c) for c in docs.columns if c != text_column)).alias("row"),
     )
-    # Surroundings take up to twice `length` bytes: those of an anchor must fit a suffix array.
-    common_anchor = min(common_anchor, (1 << 20) // (2 * length))
-    marks = stored(_marks(docs, length, common_anchor), "repeat-marks")
+    # A piece takes up to twice `length` bytes: those of one core must fit a suffix array.
+    group_pieces = min(group_pieces, (1 << 20) // (2 * length))
+    marks = stored(_marks(docs, length), "repeat-marks")
     maybe = maybe_among(F.col("text_key"), marks, "text_key")
     marked = stored(docs.where(maybe).join(marks, ["doc", "text_key"], "left"), "marked-texts")
-    once = _once(marked.where("exists(marks, m -> m.anchor is not null)"))
+    once = _once(marked.where("exists(marks, m -> m.at is not null)"))
     more = stored(
-        _compared(once, length)
-        .union(_common_repeats(once, length))
+        _compared(once, length, group_pieces)
         .groupBy("doc", "text_key")
         .agg(F.collect_list(F.struct("start", "stop")).alias("more")),
         "compared-ranges",

@@ -101,8 +101,8 @@ def test_near_duplicates(docs, texts, empty, shingle):
     assert near_duplicate_components(empty).count() == 0
 
 
-@pytest.mark.parametrize("common", [4096, 2])
-def test_repeated_bytes(docs, texts, empty, common):
+@pytest.mark.parametrize("group", [2048, 1])
+def test_repeated_bytes(docs, texts, empty, group):
     seen, expected = set(), []
     for doc, text in sorted(texts, key=lambda row: -1 if row[0] is None else row[0]):
         data = (text or "").encode()
@@ -113,7 +113,7 @@ def test_repeated_bytes(docs, texts, empty, common):
             seen.add(data[i : i + 100])
         runs = len(re.findall(b"\1+", bytes(covered)))
         expected.append((str(doc), len(data), sum(covered), runs, bytes(b for b, c in zip(data, covered, strict=True) if not c)))
-    found = without_repeats(docs, common_anchor=common).collect()
+    found = without_repeats(docs, group_pieces=group).collect()
     assert sorted((str(r.row.doc_id), r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found) == sorted(expected)
     assert without_repeats(empty).count() == 0
 
