@@ -40,13 +40,14 @@ PIECES = 4
 GROUP_PIECES = 2048
 
 
-def _anchors(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places and hashes of the texts' anchors, and the number of each one's text."""
+def _anchors(texts: Texts, length: int) -> tuple[np.ndarray, ...]:
+    """Places and hashes of the texts' anchors, the number of each one's text, and the range of the windows that picked it."""
     n = len(texts.bytes)
     hashes = byte_hashes(texts.bytes).windows(ANCHOR_BYTES)
     width = length - ANCHOR_BYTES + 1
     if len(hashes) < width:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        none = np.zeros(0, np.int64)
+        return none, none.view(np.uint64), none, none, none
     bits = np.uint64(max(n.bit_length(), 1))
     least = (hashes >> bits << bits) | np.arange(len(hashes), dtype=np.uint64)
     covered = 1
@@ -56,16 +57,18 @@ def _anchors(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
         covered += step
     sizes = np.diff(texts.offsets) - 1
     windows = np.maximum(sizes - length + 1, 0)
-    picked = least[ranges(texts.offsets[:-1], windows)]
+    starts = ranges(texts.offsets[:-1], windows)
+    picked = least[starts]
     owner = np.repeat(np.arange(len(sizes)), windows)
     new = np.ones(len(picked), bool)
     new[1:] = (picked[1:] != picked[:-1]) | (owner[1:] != owner[:-1])
     places = (picked[new] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-    return places, hashes[places], owner[new]
+    ends = starts[np.append(new[1:], True)] + length if len(starts) else starts
+    return places, hashes[places], owner[new], starts[new], ends
 
 
 def _surroundings(docs: DataFrame, length: int) -> DataFrame:
-    """For every anchor, the range of its surroundings: all windows of `length` bytes that hold it.
+    """For every anchor, the range of its surroundings: all windows of `length` bytes that picked it.
 
     Of equal surroundings in one slice of documents, only the first are to be compared with those of
     other slices. The others are `repeated`.
@@ -74,9 +77,7 @@ def _surroundings(docs: DataFrame, length: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             texts = Texts(batch.column("text"))
-            places, anchors, owner = _anchors(texts, length)
-            begin = np.maximum(places - (length - ANCHOR_BYTES), texts.offsets[owner])
-            end = np.minimum(places + length, texts.offsets[owner + 1] - 1)
+            places, anchors, owner, begin, end = _anchors(texts, length)
             around = mix(byte_hashes(texts.bytes).spans(begin, end) + (places - begin).astype(np.uint64))
             doc, key = (batch.column(name).to_numpy()[owner] for name in ("doc", "text_key"))
             start, stop, at = (x - texts.offsets[owner] for x in (begin, end, places))
@@ -252,7 +253,7 @@ def _around_anchors(marked: DataFrame) -> DataFrame:
 def _pieces(around: DataFrame, length: int, ways: int) -> DataFrame:
     """Deals the windows of each row to pieces, by how many bytes before the anchor they begin (`least` to `most`).
 
-    `core` is a fingerprint of what all windows of such a piece have in common, wherever a text ends.
+    `core` is a fingerprint of what all windows of such a piece have in common, wherever the row's bytes end.
     """
     count = F.col("most") - F.col("least") + 1
     bound = lambda i: F.col("least") + F.floor(i * count / ways).cast("int")
@@ -326,18 +327,29 @@ def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     return pa.Table.from_batches(batches).combine_chunks().to_batches()[0]
 
 
-def _without(text: str | None, *lists: list[dict] | None) -> tuple[bytes, int, int]:
-    """The bytes outside the ranges, how many lie inside, and in how many runs."""
-    data, kept, at, removed, runs = (text or "").encode(), [], 0, 0, 0
-    for start, stop in sorted((r["start"], r["stop"]) for own in lists for r in own or () if r.get("at") is None):
-        if start > at or not runs:
-            kept.append(data[at:start])
-            runs += 1
-            at = start
-        removed += max(stop - at, 0)
-        at = max(at, stop)
-    kept.append(data[at:])
-    return b"".join(kept), removed, runs
+def _left(batch: pa.RecordBatch) -> pa.StructArray:
+    """Of each text, the bytes outside its repeated ranges, how many lie inside, and in how many runs."""
+    texts = Texts(batch.column("text"))
+    ends = texts.offsets[1:] - 1
+    begun = np.zeros(len(texts.bytes) + 1, np.int64)
+    for name in ("marks", "more"):
+        lists = batch.column(name)
+        own, text = pc.list_flatten(lists), pc.list_parent_indices(lists)
+        if name == "marks":
+            whole = pc.is_null(own.field("at"))
+            own, text = own.filter(whole), text.filter(whole)
+        at = texts.offsets[text.to_numpy()]
+        begun += np.bincount(at + own.field("start").to_numpy(), minlength=len(begun))
+        begun -= np.bincount(at + own.field("stop").to_numpy(), minlength=len(begun))
+    gone = np.cumsum(begun)[:-1] > 0
+    runs = gone.copy()
+    runs[1:] &= ~gone[:-1]
+    # Every text has its closing newline, which no range covers.
+    removed, runs = (np.add.reduceat(marked, texts.offsets[:-1], dtype=np.int64) for marked in (gone, runs))
+    gone[ends] = True
+    offsets = np.concatenate([[0], np.cumsum(np.diff(texts.offsets) - 1 - removed)]).astype(np.int32)
+    kept = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(texts.bytes[~gone])])
+    return pa.StructArray.from_arrays([kept, pa.array(removed), pa.array(runs)], names=["kept", "n_removed", "n_spans"])
 
 
 def without_repeats(
@@ -376,11 +388,8 @@ def without_repeats(
     )
 
     def cut(texts: pa.Array, marks: pa.Array, more: pa.Array) -> pa.Array:
-        parts = []
-        for part in slices(iter([pa.RecordBatch.from_arrays([texts, marks, more], names=["text", "marks", "more"])]), "text"):
-            kept, removed, runs = zip(*map(_without, *(column.to_pylist() for column in part.columns)), strict=True)
-            columns = [pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())]
-            parts.append(pa.StructArray.from_arrays(columns, names=["kept", "n_removed", "n_spans"]))
+        batch = pa.RecordBatch.from_arrays([texts, marks, more], names=["text", "marks", "more"])
+        parts = [_left(part) for part in slices(iter([batch]), "text")]
         return pa.concat_arrays(parts) if parts else pa.array([], _CUT)
 
     left = F.arrow_udf(cut, "kept binary, n_removed long, n_spans long")("text", "marks", "more")
