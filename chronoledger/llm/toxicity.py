@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronoledger.llm.textscan import ALPHANUMERIC_WORDS, Texts, Words, byte_hashes, slices
+from chronoledger.llm.textscan import ALPHANUMERIC_WORDS, Texts, Words, byte_hashes, give_back_memory, slices
 
 WEIGHTS = 1 << 20
 PREFIX_BYTES = (4, 5, 6)
