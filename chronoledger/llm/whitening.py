@@ -137,8 +137,9 @@ def identity_error(blocks: DataFrame, dimension: int, model: Whitening) -> float
 
 def _squared_deviation(block: np.ndarray, model: Whitening) -> np.ndarray:
     """Sum over the dimensions of (rows * x - sum of x)^2, exactly; an error where 64 bits cannot hold it."""
-    size = np.abs(model.rows * block.astype(np.float64) - model.sums).max(initial=0.0)
-    if size**2 * block.shape[1] >= 2.0**63:
+    # 64-bit sums would wrap around unnoticed; those of doubles are off by far less than the part kept free here.
+    sizes = ((model.rows * block.astype(np.float64) - model.sums) ** 2).sum(1)
+    if sizes.max(initial=0.0) >= 2.0**63 * (1 - 1e-9):
         raise OverflowError("the squared deviation from the exact mean exceeds 64 bits; scale the vectors down")
     return ((model.rows * block - model.sums) ** 2).sum(1)
 

@@ -56,6 +56,16 @@ def test_whitening_of_few_directions(spark):
         whitened(table_of(spark, np.eye(6) * 1e9)).count()
 
 
+def test_exact_deviations_up_to_64_bits(spark):
+    """One far entry in each vector: their squares fit, though a vector of such entries only would not."""
+    vectors = np.eye(6) * 4e8 / 1024
+    x = np.floor(1024 * vectors).astype(np.int64)
+    expected = [sum((6 * int(a) - int(s)) ** 2 for a, s in zip(row, x.sum(0), strict=True)) for row in x]
+    assert 2**62 < max(expected) < 2**63
+    found = whitened(table_of(spark, vectors)).where("component = 1").orderBy("vec_id").toPandas()
+    assert found.deviation.tolist() == expected
+
+
 def expected_negatives(vectors, labels, anchors):
     x = np.floor(256 * np.asarray(vectors)).astype(np.int64)
     for a in anchors:
