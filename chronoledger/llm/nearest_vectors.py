@@ -18,11 +18,17 @@ from pyspark.sql import functions as F
 
 #: Standard deviations of the estimate that the error bound spans.
 ERROR_BOUND = 3.0
+#: Share of squared lengths that single precision may be off by.
+ROUNDING = 1e-5
 #: Vectors and queries that are compared at once.
 BLOCK_ROWS = 4096
 QUERY_ROWS = 256
-#: Rows that each group of blocks holds; groups are searched in parallel.
-GROUP_ROWS = 8192
+#: Parts of the vectors and of the queries; each two of them meet in one group. Few parts keep copies few:
+#: there are more than `PARTS` only where a part would exceed the rows that one task can hold.
+PARTS = 32
+PART_ROWS = 8192
+MOST_PART_ROWS = 250_000
+MOST_PART_QUERIES = 100_000
 
 
 def _usable(vector: Column, dimension: int) -> Column:
@@ -35,21 +41,21 @@ def _rotation(dimension: int) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(11).normal(size=(dimension, dimension)))[0]
 
 
-def _blocks(vectors: DataFrame, centre: np.ndarray, rows: int) -> DataFrame:
+def _blocks(vectors: DataFrame, centre: np.ndarray) -> DataFrame:
     """Blocks of vectors, each one row: ids, packed codes, lengths and correction scalars, and the vectors."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rotation = _rotation(len(centre))
         for batch in batches:
-            for start in range(0, batch.num_rows, rows):
-                part = batch.slice(start, rows)
+            for start in range(0, batch.num_rows, BLOCK_ROWS):
+                part = batch.slice(start, BLOCK_ROWS)
                 ids = part.column("vec_id").to_numpy()
                 own = part.column("vector").flatten().to_numpy().reshape(len(ids), len(centre))
                 turned = (own - centre) @ rotation
                 length = np.maximum(np.linalg.norm(turned, axis=1), 1e-300)
                 # Inner product of the unit vector with its code, whose components are +-1 / sqrt(dimension).
                 scalar = np.abs(turned).sum(1) / length / np.sqrt(len(centre))
-                packed = [ids, np.packbits(turned > 0, axis=1), np.stack([length, scalar]), own]
+                packed = [ids, np.packbits(turned > 0, axis=1), np.stack([length, scalar], axis=1), own]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([values.tobytes()], pa.binary()) for values in packed], names=["ids", "codes", "scalars", "vectors"]
                 )
@@ -57,38 +63,68 @@ def _blocks(vectors: DataFrame, centre: np.ndarray, rows: int) -> DataFrame:
     return vectors.mapInArrow(pack, "ids binary, codes binary, scalars binary, vectors binary")
 
 
+def _joined(blocks: pa.Table, name: str, kind: type, width: int) -> np.ndarray:
+    """A column of all blocks as the rows of one matrix."""
+    joined = b"".join(blocks.column(name).to_pylist())
+    return np.frombuffer(joined, kind).reshape(len(joined) // np.dtype(kind).itemsize // width, width)
+
+
+def _nearest(owner: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The k candidates of least score of every owner, ties by id."""
+    order = np.lexsort([ids, scores, owner])
+    owner, ids, scores = owner[order], ids[order], scores[order]
+    best = np.arange(len(owner)) - np.searchsorted(owner, owner) < k
+    return owner[best], ids[best], scores[best]
+
+
 def _search(dimension: int, centre: np.ndarray, k: int):
-    """Compares blocks of codes with blocks of queries; yields each query's k nearest of a block."""
+    """Compares a part of the vectors with a part of the queries; gives each query's k nearest of that part.
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Least possible squared distances come from one matrix product each: first by the codes, with their
+    error bound, then by the vectors of those still possible, in single precision. Few are left for an exact check.
+    """
+
+    def search(blocks: pa.Table, query_blocks: pa.Table) -> pa.Table:
         rotation = _rotation(dimension)
-        for batch in batches:
-            for row in batch.to_pylist():
-                ids, query_ids = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["query_ids"], np.int64)
-                bits = np.unpackbits(np.frombuffer(row["codes"], np.uint8).reshape(len(ids), -1), axis=1, count=dimension)
-                length, scalar = np.frombuffer(row["scalars"], np.float64).reshape(2, -1)
-                vectors = np.frombuffer(row["vectors"], np.float64).reshape(-1, dimension)
-                queries = np.frombuffer(row["query_vectors"], np.float64).reshape(-1, dimension)
-                turned = ((queries - centre) @ rotation).astype(np.float32)
-                own = np.linalg.norm(turned, axis=1)
-                product = (bits.astype(np.float32) * 2 - 1) @ turned.T / np.sqrt(dimension) * (length / scalar)[:, None]
+        ids, query_ids = _joined(blocks, "ids", np.int64, 1)[:, 0], _joined(query_blocks, "ids", np.int64, 1)[:, 0]
+        codes = _joined(blocks, "codes", np.uint8, (dimension + 7) // 8)
+        lengths, scalars = _joined(blocks, "scalars", np.float64, 2).T
+        vectors, queries = (_joined(side, "vectors", np.float64, dimension) for side in (blocks, query_blocks))
+        unit = max(lengths.max(initial=0.0), np.linalg.norm(queries - centre, axis=1).max(initial=0.0)) or 1.0
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        for first in range(0, len(queries), QUERY_ROWS):
+            asked, asked_ids = queries[first : first + QUERY_ROWS], query_ids[first : first + QUERY_ROWS]
+            centred = (asked - centre) / unit
+            own = np.linalg.norm(centred, axis=1)
+            sizes = np.ones_like(own), own**2 * (1 - ROUNDING), own
+            by_code, by_vector = (np.vstack([q.T, *sizes]).astype(np.float32) for q in (centred @ rotation, centred))
+            best = found[0]
+            reach = np.full(len(asked), np.inf)  # distance of the k-th nearest so far
+            for start in range(0, len(ids), BLOCK_ROWS):
+                rows = slice(start, start + BLOCK_ROWS)
+                length, scalar = lengths[rows] / unit, scalars[rows]
                 error = np.sqrt(np.maximum(1 - scalar**2, 0) / max(dimension - 1, 1)) / scalar * length
-                estimate = (length**2)[:, None] + own**2 - 2 * product
-                margin = 2 * ERROR_BOUND * error[:, None] * own + 1e-5 * (length[:, None] + own) ** 2
-                found = []
-                for i, query_id in enumerate(query_ids):
-                    others = np.flatnonzero(ids != query_id)
-                    if not len(others):
-                        continue
-                    most = estimate[others, i] + margin[others, i]
-                    limit = np.partition(most, min(k, len(most)) - 1)[min(k, len(most)) - 1]
-                    rerank = others[estimate[others, i] - margin[others, i] <= limit]
-                    exact = np.sqrt(((vectors[rerank] - queries[i]) ** 2).sum(1))
-                    best = np.lexsort([ids[rerank], exact])[:k]
-                    found.append((np.full(len(best), query_id), ids[rerank][best], exact[best]))
-                if found:
-                    columns = [pa.array(np.concatenate(x)) for x in zip(*found, strict=True)]
-                    yield pa.RecordBatch.from_arrays(columns, names=["query_id", "vec_id", "score"])
+                signs = np.unpackbits(codes[rows], axis=1, count=dimension) * 2.0 - 1
+                square, one, slack = length**2 * (1 - ROUNDING), np.ones_like(length), -2 * ROUNDING * length
+                scaled = signs * (-2 * length / scalar / np.sqrt(dimension))[:, None]
+                coded = np.column_stack([scaled, square, one, slack - 2 * ERROR_BOUND * error])
+                whole = np.column_stack([(vectors[rows] - centre) * (-2 / unit), square, one, slack])
+                other = ids[rows, None] != asked_ids
+                distance = whole.astype(np.float32) @ by_vector
+                limit = (reach / unit) ** 2
+                if np.isinf(limit).any() and len(distance) >= k:
+                    most = np.partition(np.where(other, distance, np.inf), k - 1, axis=0)[k - 1]
+                    limit = np.minimum(limit, most + 2 * ROUNDING * (length.max() + own) ** 2)
+                limit = limit.astype(np.float32) * np.float32(1 + ROUNDING)
+                row, query = np.nonzero((coded.astype(np.float32) @ by_code <= limit) & (distance <= limit) & other)
+                exact = np.sqrt(((vectors[rows][row] - asked[query]) ** 2).sum(1))
+                near = exact <= reach[query]
+                new = query[near], ids[rows][row[near]], exact[near]
+                best = _nearest(*map(np.concatenate, zip(best, new, strict=True)), k)
+                full = np.flatnonzero(np.bincount(best[0], minlength=len(asked)) == k)
+                reach[full] = best[2][np.searchsorted(best[0], full, side="right") - 1]
+            found.append((asked_ids[best[0]], *best[1:]))
+        return pa.table(dict(zip(["query_id", "vec_id", "score"], map(np.concatenate, zip(*found, strict=True)), strict=True)))
 
     return search
 
@@ -115,18 +151,18 @@ def nearest_vectors(
     rows, asked = plain(vectors).where(usable), plain(queries).where(usable).dropDuplicates(["vec_id"])
     summary = rows.agg(F.count("*"), *(F.avg(F.col("vector")[i]) for i in range(dimension))).first()
     centre = np.array([x or 0.0 for x in summary[1:]])
-    # Every group of vector blocks meets every block of the queries.
-    groups = summary[0] // GROUP_ROWS + 1
-    blocks = _blocks(rows, centre, BLOCK_ROWS).withColumn("group", F.pmod(F.xxhash64("ids"), F.lit(groups)))
-    query_blocks = _blocks(asked, centre, QUERY_ROWS).select(
-        F.col("ids").alias("query_ids"),
-        F.col("vectors").alias("query_vectors"),
-        F.explode(F.expr(f"sequence(0L, {groups - 1}L)")).alias("group"),
+    # Every part of the vectors meets every part of the queries.
+    parts = max(min(summary[0] // PART_ROWS + 1, PARTS), summary[0] // MOST_PART_ROWS + 1)
+    query_parts = queries.count() // MOST_PART_QUERIES + 1
+    one, each = "pmod(xxhash64(ids), {0}L) as {1}", "explode(sequence(0L, {0}L - 1)) as {1}"
+    blocks = _blocks(rows, centre).selectExpr("*", one.format(parts, "part"), each.format(query_parts, "query_part"))
+    query_blocks = _blocks(asked, centre).selectExpr(
+        "ids", "vectors", each.format(parts, "part"), one.format(query_parts, "query_part")
     )
     found = (
-        blocks.join(query_blocks, "group")
-        .drop("group")
-        .mapInArrow(_search(dimension, centre, k), "query_id long, vec_id long, score double")
+        blocks.groupBy("part", "query_part")
+        .cogroup(query_blocks.groupBy("part", "query_part"))
+        .applyInArrow(_search(dimension, centre, k), "query_id long, vec_id long, score double")
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

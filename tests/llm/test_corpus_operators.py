@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from chronoledger.llm import nearest_vectors as nearest_vectors_module
 from chronoledger.llm.byte_pairs import Codec, decoded, encode_documents, read_ranks
 from chronoledger.llm.decontamination import contamination
 from chronoledger.llm.main_text import main_text
@@ -219,6 +220,27 @@ def test_nearest_vectors(spark):
     assert nearest_vectors(table.limit(0), table).count() == 0
 
 
+def test_nearest_vectors_meet_in_parts(spark, monkeypatch):
+    """Queries grow with the table, so they are neither broadcast nor copied once for every few thousand vectors."""
+    small = {"PART_ROWS": 16, "PARTS": 4, "MOST_PART_ROWS": 100, "MOST_PART_QUERIES": 40, "BLOCK_ROWS": 32, "QUERY_ROWS": 8}
+    for name, rows in small.items():
+        monkeypatch.setattr(nearest_vectors_module, name, rows)
+    vectors = np.random.default_rng(3).normal(size=(600, 8)).round(1)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest_vectors(table, table.where("vec_id % 6 = 0"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    own = {}
+    for row in found.collect():
+        own.setdefault(row.query_id, []).append((row.score, row.vec_id))
+    assert len(own) == 100 and {len(near) for near in own.values()} == {10}
+    right = 0
+    for query, near in own.items():
+        distances = np.sqrt(((vectors - vectors[query]) ** 2).sum(1))
+        expected = sorted((float(distance), i) for i, distance in enumerate(distances) if i != query)[:10]
+        right += len({i for _, i in expected} & {i for _, i in near})
+    assert right >= 0.95 * 1000
+
+
 def test_captures_are_judged_as_of_their_fetch(spark):
     day = lambda n: dt.datetime(2024, 1, n)
     entries = [("example.com", "block", day(2)), ("example.com", "remove", day(5)), ("ok.example.com", "allow", day(1)),
