@@ -219,13 +219,23 @@ def chain_versions(changes: DataFrame, hot_rows: int | None = None, raw: DataFra
         hot_rows=hot_rows,
         key_counts_from=raw,
     )
-    is_delete = F.col("operation_cd") == "D"
-    hashed = scanned if known else with_row_hash(scanned)
+    ends = F.coalesce(F.col("_next_eff"), open_ts()).alias("valid_to_dttm")
+    return whole_versions(scanned.select(*LOG_COLS, *known, ends))
+
+
+def whole_versions(versions: DataFrame) -> DataFrame:
+    """Chained versions with all columns, from their changes and ends (``valid_to_dttm``) alone.
+
+    Fingerprints are most of a version's bytes and do not compress, so large histories travel without
+    them. Versions that have one already (``hash``) keep it.
+    """
+    eff, is_delete = effective_time(), F.col("operation_cd") == "D"
+    hashed = versions if "hash" in versions.columns else with_row_hash(versions)
     return hashed.select(
         *LOG_COLS,
         "hash",
         eff.alias("valid_from_dttm"),
-        F.coalesce(F.col("_next_eff"), open_ts()).alias("valid_to_dttm"),
+        "valid_to_dttm",
         F.when(is_delete, F.lit("1")).otherwise(F.lit("0")).alias("deleted_flg"),
         F.when(is_delete, eff).alias("deleted_dttm"),
     )
@@ -245,12 +255,13 @@ def raw_keys(*sources: DataFrame) -> DataFrame:
     return keys
 
 
-def merge_chained(hist: DataFrame, stage: DataFrame, hot_rows: int | None = None) -> DataFrame:
+def merge_chained(hist: DataFrame, stage: DataFrame, hot_rows: int | None = None, unseen: bool = False) -> DataFrame:
     """Merge staged rows into a chained history, rebuilding only the keys they touch.
 
     Untouched keys pass through unchanged; touched keys are re-chained from their history
     rows and the staged rows, so the result equals the chained history of everything seen.
     History rows that have no place in a chain (see :func:`split_rejected`) leave touched keys.
+    ``unseen`` promises that no change occurs twice in the history and the staged rows together.
     """
     staged_ok, _ = split_rejected(log_rows(stage))
     touched = staged_ok.select(KEY).distinct()
@@ -258,7 +269,8 @@ def merge_chained(hist: DataFrame, stage: DataFrame, hot_rows: int | None = None
         touched = F.broadcast(touched)
     kept = hist.join(touched, KEY, "left_anti")
     touched_hist = hist.join(touched, KEY, "left_semi")
-    valid, _ = split_rejected(distinct_changes(touched_hist, staged_ok))
+    changes = log_rows(touched_hist).unionByName(staged_ok) if unseen else distinct_changes(touched_hist, staged_ok)
+    valid, _ = split_rejected(changes)
     rebuilt = chain_versions(valid, hot_rows=hot_rows, raw=raw_keys(touched_hist, staged_ok))
     return kept.select(*HIST_COLS).unionByName(rebuilt.select(*HIST_COLS))
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -153,18 +153,23 @@ def publish_buckets(
     width: int | None = None,
     replaced: Iterable[int] | None = None,
     base: str | None = None,
+    complete: Callable[[DataFrame], DataFrame] | None = None,
 ) -> str:
     """Publish a version of a table in buckets and return its path.
 
     ``df`` is the whole table, with ``width`` keys to a bucket, or the new content of the buckets
     ``replaced`` of the version ``base`` (by default the newest). All other buckets keep their files.
-    A bucket with many rows of one key is written by several tasks.
+    A bucket with many rows of one key is written by several tasks. ``complete`` adds columns that
+    follow from the others in a row; it is applied after the shuffle, which then need not carry them.
     """
     spark = df.sparkSession
     current = _buckets(spark, base or latest_version(spark, table_dir)) if replaced is not None else None
     width = current["width"] if current else width
     path = _next_path(spark, table_dir)
-    files = _write_by_key(df.to(schema), path, key, width)
+    if complete:
+        files = _write_by_key(df, path, key, width, lambda rows: complete(rows).to(schema))
+    else:
+        files = _write_by_key(df.to(schema), path, key, width)
     if current:
         replaced = set(replaced)
         if files.keys() - replaced:
@@ -174,9 +179,12 @@ def publish_buckets(
     return _commit(spark, path)
 
 
-def _write_by_key(df: DataFrame, path: str, key: str, width: int) -> dict[int, list[str]]:
+def _write_by_key(
+    df: DataFrame, path: str, key: str, width: int, complete: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> dict[int, list[str]]:
     """Write rows in buckets; returns the folder of every bucket that has some."""
-    rows = df.withColumn(_BUCKET, _bucket_of(key, width)).hint("rebalance", F.col(_BUCKET))
+    dealt = df.withColumn(_BUCKET, _bucket_of(key, width)).hint("rebalance", F.col(_BUCKET))
+    rows = complete(dealt.drop(_BUCKET)).withColumn(_BUCKET, _bucket_of(key, width))
     # Spark's own mark would declare the version complete before its list of buckets is there.
     writer = rows.sortWithinPartitions(_BUCKET, key).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     writer.mode("errorifexists").partitionBy(_BUCKET).parquet(path)

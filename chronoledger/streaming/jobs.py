@@ -63,13 +63,17 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True
 def history_batch_handler(hist_dir: str, initial: DataFrame | None, rejected_dir: str | None = None):
     """A ``foreachBatch`` function merging log rows into the chained history at ``hist_dir``."""
 
+    def publish(versions: DataFrame, table_dir: str, **buckets) -> None:
+        short = versions.select(*LOG_COLS, "valid_to_dttm")
+        versioned.publish_buckets(short, table_dir, ORDER_DATA_HIST, H.KEY, complete=H.whole_versions, **buckets)
+
     def handle(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         if versioned.latest_version(spark, hist_dir) is None:
             # seed: the chained history of the starting table becomes the first version
             known = initial if initial is not None else spark.createDataFrame([], ORDER_DATA_HIST)
             width = versioned.bucket_width(H.raw_keys(known, batch), H.KEY)
-            versioned.publish_buckets(H.chained_history(known), hist_dir, ORDER_DATA_HIST, H.KEY, width)
+            publish(H.chained_history(known), hist_dir, width=width)
         # the batch and its stage are read several times (checks, merge): keep them cached;
         # lost blocks are recomputed from the source files
         rows = H.log_rows(batch).persist()
@@ -85,7 +89,7 @@ def history_batch_handler(hist_dir: str, initial: DataFrame | None, rejected_dir
                 return
             touched = versioned.touched_buckets(stage, hist_dir, H.KEY)
             current = versioned.read_latest(spark, hist_dir, ORDER_DATA_HIST, touched)
-            versioned.publish_buckets(H.merge_chained(current, stage), hist_dir, ORDER_DATA_HIST, H.KEY, replaced=touched)
+            publish(H.merge_chained(current, stage, unseen=True), hist_dir, replaced=touched)
         finally:
             if stage is not None:
                 stage.unpersist()

@@ -87,3 +87,14 @@ def test_change_rate_stream_counts_late_rows(spark, parts, tmp_path):
     want = LC.change_rate(log)
     assert _sorted(got, ["window_start", "operation_cd", "changes"]) == _sorted(
         want, ["window_start", "operation_cd", "changes"])
+
+
+def test_history_is_dealt_to_buckets_without_fingerprints(spark, small_dir, tmp_path, monkeypatch):
+    """Fingerprints do not compress: they are computed where versions are written, not shuffled."""
+    log, hist = load(spark, small_dir, "order_data_changes"), load(spark, small_dir, "order_data_hist")
+    write, dealt = versioned._write_by_key, []
+    monkeypatch.setattr(versioned, "_write_by_key", lambda df, *rest: dealt.append(df.columns) or write(df, *rest))
+    S.history_batch_handler(str(tmp_path / "hist"), hist)(log, 0)
+    assert len(dealt) == 2 and not any("hash" in columns for columns in dealt)
+    found = versioned.read_latest(spark, str(tmp_path / "hist"), ORDER_DATA_HIST)
+    assert _sorted(found, HIST_COLS) == _sorted(H.chained_history(log, hist), HIST_COLS)
