@@ -1,17 +1,19 @@
 """Near-duplicate documents by MinHash signatures.
 
 A document is its set of word shingles; two documents are linked when the Jaccard similarity of
-their sets reaches a threshold. Every set gets a signature of MinHash coordinates, and is posted
-under each coordinate-value pair. Linked sets agree in most coordinates, so:
+their sets reaches a threshold. Every set gets a signature of MinHash values, two of which make a
+coordinate, and is posted under each of its coordinates. Linked sets agree in many coordinates, so:
 
-* a pair that agrees in enough of the `COORDINATES` must meet in the lists of the rarest pairs of
+* a pair that agrees in enough of the `COORDINATES` must meet in the lists of the rarest ones of
   either signature (prefix filter); the long lists of common values are skipped;
-* for sets that met, matches are counted over a longer signature, the sketch, which keeps one byte of
-  each coordinate; those with enough matches are compared by their full sets.
+* for sets that met, matches are counted over the sketch, which keeps one byte of each MinHash value;
+  those with enough matches are compared by their full sets.
 
 A list of many similar sets would yield a pair for every two of them. Instead each member meets the
-list's first one; once the links found so are joined to components, only members of different
-components still meet. Documents with equal sets are one member from the start.
+list's first one, and the links found so are joined to components. Sets that still share a list with
+another component are then posted under their rarest shingles. Linked sets differ in few shingles, so
+one that has many of its own is in no list of the others, however much else they share. Only members
+of different components meet in these lists. Documents with equal sets are one member from the start.
 """
 
 from __future__ import annotations
@@ -34,14 +36,15 @@ _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, SKETCH, dtype=np.uint64
 _SALTS = np.random.default_rng(8).integers(1, 1 << 63, SKETCH, dtype=np.uint64)
 
 
-def _least_matches(coordinates: int, percent: int) -> int:
-    """Sets of this similarity agree in fewer coordinates about once in 300,000 pairs: five standard deviations."""
-    share = percent / 100
+def _least_matches(coordinates: int, percent: int, values: int = 1) -> int:
+    """Sets of this similarity agree in fewer coordinates, of so many MinHash values each, about once in 300,000
+    pairs: five standard deviations."""
+    share = (percent / 100) ** values
     return max(int(coordinates * share - 5 * (coordinates * share * (1 - share)) ** 0.5), 1)
 
 
 def _least_hashes(hashes: np.ndarray) -> np.ndarray:
-    """The coordinates of one set, computed piece by piece: long texts have millions of shingles."""
+    """The MinHash values of one set, computed piece by piece: long texts have millions of shingles."""
     least = np.full(SKETCH, np.iinfo(np.uint64).max, np.uint64)
     for at in range(0, len(hashes), 1024):
         np.minimum(least, (_FACTORS[:, None] * hashes[at : at + 1024]).min(1), out=least)
@@ -49,7 +52,7 @@ def _least_hashes(hashes: np.ndarray) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, shingle: int) -> DataFrame:
-    """Per document: size and fingerprint of its shingle set, and the coordinate-value pairs of its signature."""
+    """Per document: size and fingerprint of its shingle set, its coordinates and its sketch."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -61,7 +64,7 @@ def _signatures(docs: DataFrame, shingle: int) -> DataFrame:
                     least[i] = _least_hashes(hashes[a:b])
                     sets[i] = mix(hashes[a:b] + np.uint64(b - a)).sum()
             least = mix(least ^ _SALTS)
-            keys = least[:, :COORDINATES].ravel().view(np.int64)
+            keys = mix(least[:, :COORDINATES] + mix(least[:, COORDINATES : 2 * COORDINATES])).ravel().view(np.int64)
             columns = [
                 batch.column("doc_id"),
                 batch.column("text_key"),
@@ -82,16 +85,37 @@ def _signatures(docs: DataFrame, shingle: int) -> DataFrame:
     )
 
 
-def _postings(nodes: DataFrame, percent: int) -> DataFrame:
-    """(key, node) for the rarest coordinate-value pairs of each signature, as many as the prefix filter needs.
+def _postings(sets: DataFrame) -> DataFrame:
+    """(key, node, size, rest) for the rarest keys of each set (node, size, keys, least).
 
-    Pairs that no other signature has come first in rarity and lead nowhere; they only use up places.
+    Two sets with `least` keys in common meet in these lists. `rest` counts the keys of the set from this
+    one on that other sets have too. Keys that no other set has come first in rarity and lead nowhere.
     """
-    every = nodes.select("node", F.explode("signature").alias("key"))
+    every = sets.select("node", "size", "least", F.explode("keys").alias("key"))
     shared = every.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    own = every.join(shared, "key").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("n", "key"))).alias("keys"))
-    prefix = F.slice("keys", F.lit(1), F.greatest(F.size("keys") - (_least_matches(COORDINATES, percent) - 1), F.lit(0)))
-    return own.select("node", F.explode(prefix).alias("entry")).select("entry.key", "node")
+    own = (
+        every.join(shared, "key")
+        .groupBy("node", "size", "least")
+        .agg(F.array_sort(F.collect_list(F.struct("n", "key"))).alias("keys"))
+        .where(F.size("keys") >= F.col("least"))
+    )
+    prefix = F.slice("keys", F.lit(1), F.size("keys") - F.col("least") + 1)
+    return own.select("node", "size", F.size("keys").alias("n"), F.posexplode(prefix).alias("at", "entry")).select(
+        "entry.key", "node", "size", (F.col("n") - F.col("at")).alias("rest")
+    )
+
+
+def _mixed(postings: DataFrame, joined: DataFrame) -> DataFrame:
+    """The lists that hold several components, with the component of each member and the list's largest, `main`."""
+    placed = postings.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    main = (
+        placed.groupBy("key", "component")
+        .agg(F.count("*").alias("n"))
+        .groupBy("key")
+        .agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
+        .where("parts > 1")
+    )
+    return placed.join(main, "key")
 
 
 def _packed(text: Column) -> Column:
@@ -109,24 +133,45 @@ def _matches(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array((a == b).sum(1, dtype=np.int32))
 
 
-def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose full shingle sets reach the similarity."""
+def _alike(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose sketches agree in enough values."""
     sketch = nodes.select("node", "sketch")
-    near = stored(
+    return stored(
         pairs.join(sketch.toDF("a", "of_a"), "a")
         .join(sketch.toDF("b", "of_b"), "b")
         .where(F.arrow_udf(_matches, "int")("of_a", "of_b") >= _least_matches(SKETCH, percent))
         .select("a", "b"),
         "similar-signatures",
     )
-    needed = near.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+
+
+def _texts(needed: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """A compressed text for each needed node, and its size."""
     first = stored(nodes.join(needed, "node").select("node", "first.doc_id", "first.text_key"), "compared-documents")
     candidates = docs.where(maybe_among(F.col("text_key"), first, "text_key"))
     same = candidates["doc_id"].eqNullSafe(first["doc_id"]) & (candidates["text_key"] == first["text_key"])
     texts = first.join(candidates, same).select(
         "node", F.octet_length("text").cast("long").alias("size"), _packed(F.col("text")).alias("text")
     ).dropDuplicates(["node"])
-    texts = stored(texts, "compared-texts")
+    return stored(texts, "compared-texts")
+
+
+def _shingles(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The full sets as `_postings` takes them; linked sets have at least `percent` hundredths of either in common."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "size"):
+            hashes, bounds = shingle_sets(Words(_unpacked(batch.column("text")), SPACED_WORDS, lower=True), shingle)
+            sizes = np.diff(bounds).astype(np.int64)
+            keys = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(hashes.view(np.int64)))
+            columns = [batch.column("node"), pa.array(sizes), keys, pa.array(-(-percent * sizes // 100))]
+            yield pa.RecordBatch.from_arrays(columns, names=["node", "size", "keys", "least"])
+
+    return stored(texts.mapInArrow(cut, "node long, size long, keys array<long>, least long"), "shingle-sets")
+
+
+def _linked(near: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose full shingle sets reach the similarity."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "size"):
@@ -173,37 +218,46 @@ def near_duplicate_components(
         .agg(
             F.min(F.struct("doc_id", "text_key")).alias("first"),
             F.min("doc_id").alias("least"),
+            F.first("n_shingles").alias("size"),
             F.first("signature").alias("signature"),
             F.first("sketch").alias("sketch"),
         ),
         "distinct-sets",
     )
-    postings = stored(_postings(nodes, percent), "postings")
+    matches = F.lit(_least_matches(COORDINATES, percent, values=2))
+    signatures = nodes.select("node", "size", F.col("signature").alias("keys"), matches.alias("least"))
+    postings = stored(_postings(signatures), "postings")
     leaders = postings.groupBy("key").agg(F.min("node").alias("b"))
-    met = stored(
-        postings.join(leaders, "key").where("node <> b").select(F.col("node").alias("a"), "b").distinct(), "first-meetings"
-    )
-    links = stored(_similar(met, nodes, docs, shingle, percent), "first-links")
+    met = postings.join(leaders, "key").where("node <> b").select(F.col("node").alias("a"), "b").distinct()
+    near = _alike(met, nodes, percent)
+    texts = _texts(near.select(F.explode(F.array("a", "b")).alias("node")).distinct(), nodes, docs)
+    links = stored(_linked(near, texts, shingle, percent), "first-links")
     joined = components(links)
 
-    placed = postings.join(joined, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
-    main = (
-        placed.groupBy("key", "component")
-        .agg(F.count("*").alias("n"))
-        .groupBy("key")
-        .agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
-        .where("parts > 1")
-    )
-    mixed = stored(placed.join(main, "key"), "mixed-lists")
-    others = mixed.where("component <> main").select("key", F.col("node").alias("a"), F.col("component").alias("part"))
+    unsettled = _mixed(postings, joined).select("node").distinct()
+    texts = _texts(unsettled, nodes, docs)
+    rare = stored(_postings(_shingles(texts, shingle, percent)), "rare-shingles")
+    # Larger sets need more in common: a place in a list counts only if it is enough for the list's smallest set.
+    smallest = rare.groupBy("key").agg(F.min("size").alias("smallest"))
+    enough = (100 + percent) * F.col("rest") >= percent * (F.col("size") + F.col("smallest"))
+    rare = rare.join(smallest, "key").where(enough).drop("smallest")
+    # The member with the fewest rare shingles is the likeliest to be linked with the others of its list.
+    central = rare.groupBy("key").agg(F.max_by("node", F.struct("rest", "node")).alias("b"))
+    met = _mixed(rare, joined).join(central, "key").where("node <> b").select(F.col("node").alias("a"), "b").distinct()
+    links = stored(_linked(_alike(met, nodes, percent), texts, shingle, percent), "central-links")
+    joined = components(joined.toDF("a", "b").union(links))
+
+    mixed = stored(_mixed(rare, joined), "mixed-lists")
+    renamed = [F.col(name).alias(f"{name}_a") for name in ("node", "size", "rest", "component")]
+    others = mixed.where("component <> main").select("key", *renamed)
     across = (
-        others.join(mixed.select("key", F.col("node").alias("b"), "component"), "key")
-        .where("part <> component")
-        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        others.join(mixed, "key")
+        .where("component_a <> component")
+        .where((100 + percent) * F.least("rest_a", "rest") >= percent * (F.col("size_a") + F.col("size")))
+        .select(F.greatest("node_a", "node").alias("a"), F.least("node_a", "node").alias("b"))
         .distinct()
-        .join(met.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), ["a", "b"], "left_anti")
     )
-    more = stored(_similar(across, nodes, docs, shingle, percent), "further-links")
+    more = stored(_linked(_alike(across, nodes, percent), texts, shingle, percent), "further-links")
     joined = components(joined.toDF("a", "b").union(more))
     least = (
         nodes.join(joined, "node", "left")

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from chronoledger.llm import nearest_vectors as nearest_vectors_module
+from chronoledger.llm import near_duplicates
 from chronoledger.llm.byte_pairs import Codec, decoded, encode_documents, read_ranks
 from chronoledger.llm.decontamination import contamination
 from chronoledger.llm.main_text import main_text
@@ -102,6 +103,29 @@ def test_near_duplicates(docs, texts, empty, shingle):
     assert near_duplicate_components(empty).count() == 0
 
 
+def test_unlinked_near_copies_are_not_compared_in_pairs(spark, monkeypatch):
+    r = random.Random(5)
+    base = [f"w{i}" for i in range(150)]
+    copies = []
+    for i in range(150):  # Made-up copies of one text, each with nine words of its own: two share three fifths.
+        changed = set(r.sample(range(0, 150, 2), 9))
+        copies.append((i, " ".join(f"own{i}x{at}" if at in changed else word for at, word in enumerate(base))))
+    compared, stored = [], near_duplicates.stored
+
+    def counted(df, name):
+        table = stored(df, name)
+        if name == "similar-signatures":
+            compared.append(table.count())
+        return table
+
+    monkeypatch.setattr(near_duplicates, "stored", counted)
+    rows = [*copies, (200, copies[9][1] + " end")]
+    found = near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string"), shingle=2).collect()
+    assert {row.doc_id: row.component_id for row in found} == {i: i for i in range(150)} | {200: 9}
+    # The first count is of meetings with the first member of each list.
+    assert sum(compared[1:]) < len(copies)
+
+
 @pytest.mark.parametrize("group", [2048, 1])
 def test_repeated_bytes(docs, texts, empty, group):
     seen, expected = set(), []
