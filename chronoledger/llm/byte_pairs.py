@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chronoledger.llm.tables import texts_of
+from chronoledger.llm.textscan import converted
 
 #: The split pattern of the rank files: contractions, words, numbers, other signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -75,7 +76,7 @@ def encoded(spark: SparkSession, text: Column, ranks_file: bytes) -> Column:
 
     def encode(texts: pa.Array) -> pa.Array:
         own = codec(shared.value)
-        return pa.array([own.encode(text.as_py() or "") for text in texts], pa.binary())
+        return converted(texts, lambda text: own.encode(text or ""), pa.binary())
 
     return F.arrow_udf(encode, "binary")(text)
 
@@ -86,7 +87,7 @@ def decoded(spark: SparkSession, ids: Column, ranks_file: bytes) -> Column:
 
     def decode(column: pa.Array) -> pa.Array:
         own = codec(shared.value)
-        return pa.array([own.decode(ids.as_py() or b"") for ids in column], pa.binary())
+        return converted(column, lambda ids: own.decode(ids or b""), pa.binary())
 
     return F.arrow_udf(decode, "binary")(ids)
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronoledger.llm.tables import FILTER_BITS, key_bitmap, stored, texts_of
+from chronoledger.llm.tables import key_bitmap, lets_through, stored, texts_of
 from chronoledger.llm.textscan import ALPHANUMERIC_WORDS, Hashes, Texts, Words, ranges, slices
 
 SHINGLE_WORDS = 3
@@ -58,12 +58,12 @@ def _windows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Record
         )
 
 
-def _wanted(words: Words, sizes: list[int], bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _wanted(words: Words, sizes: list[int], bitmap: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Shingles of the texts that the bitmap lets through, and the places of their first words."""
     rolling, hashes, places = Hashes(words.hashes()), [], []
     for size in sizes:
         own, starts = _spans(words, rolling, size)
-        through = bits[own & np.uint64(FILTER_BITS - 1)]
+        through = lets_through(bitmap, own.view(np.int64))
         hashes.append(own[through])
         places.append(starts[through])
     return np.concatenate(hashes), np.concatenate(places)
@@ -73,10 +73,9 @@ def _frequencies(docs: DataFrame, sizes: list[int], bitmap) -> DataFrame:
     """How often each wanted shingle occurs in all documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.unpackbits(bitmap.value).view(bool)
         for batch in slices(batches, "text"):
             words = Words(Texts(batch.column("text")), ALPHANUMERIC_WORDS, lower=True)
-            grams, n = np.unique(_wanted(words, sizes, bits)[0], return_counts=True)
+            grams, n = np.unique(_wanted(words, sizes, bitmap.value)[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n)], names=["gram", "n"])
 
     return docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
@@ -90,10 +89,9 @@ def _places(docs: DataFrame, sizes: list[int], window: int, bitmap) -> DataFrame
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.unpackbits(bitmap.value).view(bool)
         for batch in slices(batches, "text"):
             words = Words(Texts(batch.column("text")), ALPHANUMERIC_WORDS, lower=True)
-            grams, at = _wanted(words, sizes, bits)
+            grams, at = _wanted(words, sizes, bitmap.value)
             row = np.searchsorted(words.first, at, side="right") - 1
             low = np.maximum(at - window + 1, words.first[row])
             high = np.minimum(at + window, words.first[row + 1])

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from chronoledger.llm.components import components
 from chronoledger.llm.tables import maybe_among, stored, texts_of
-from chronoledger.llm.textscan import SPACED_WORDS, Texts, Words, mix, shingle_sets, slices
+from chronoledger.llm.textscan import SPACED_WORDS, Texts, Words, converted, mix, shingle_sets, slices
 
 COORDINATES = 32
 SKETCH = 128
@@ -120,7 +120,7 @@ def _mixed(postings: DataFrame, joined: DataFrame) -> DataFrame:
 
 def _packed(text: Column) -> Column:
     """Compressed texts: each travels once for every pair it is in."""
-    return F.arrow_udf(lambda texts: pa.array([zlib.compress(t.as_py().encode(), 1) for t in texts], pa.binary()), "binary")(text)
+    return F.arrow_udf(lambda texts: converted(texts, lambda t: zlib.compress(t.encode(), 1), pa.binary()), "binary")(text)
 
 
 def _unpacked(packed: pa.Array) -> Texts:

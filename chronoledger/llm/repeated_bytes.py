@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chronoledger.llm.tables import maybe_among, stored
-from chronoledger.llm.textscan import Texts, byte_hashes, mix, ranges, slices
+from chronoledger.llm.textscan import Texts, byte_hashes, converted, mix, ranges, slices
 
 ANCHOR_BYTES = 32
 #: Bytes of surroundings that one suffix array covers, or those of one anchor if they are more.
@@ -382,26 +382,27 @@ def without_repeats(
         .agg(F.collect_list(F.struct("start", "stop")).alias("more")),
         "compared-ranges",
     )
-    nothing = F.lit(None)
-    every = marked.join(more, ["doc", "text_key"], "left").unionByName(
-        docs.where(~maybe).withColumns({"marks": nothing.cast(marked.schema["marks"].dataType), "more": nothing.cast(more.schema["more"].dataType)})
-    )
 
     def cut(texts: pa.Array, marks: pa.Array, more: pa.Array) -> pa.Array:
         batch = pa.RecordBatch.from_arrays([texts, marks, more], names=["text", "marks", "more"])
         parts = [_left(part) for part in slices(iter([batch]), "text")]
         return pa.concat_arrays(parts) if parts else pa.array([], _CUT)
 
+    n_bytes = F.octet_length("text").cast("long").alias("n_bytes")
     left = F.arrow_udf(cut, "kept binary, n_removed long, n_spans long")("text", "marks", "more")
-    return every.select("row", F.octet_length("text").cast("long").alias("n_bytes"), left.alias("left")).select(
-        "row", "n_bytes", "left.*"
+    reduced = marked.join(more, ["doc", "text_key"], "left").select("row", n_bytes, left.alias("left"))
+    # Texts without marks stay whole. Another Python worker for each task would only copy them.
+    none = F.lit(0).cast("long")
+    whole = docs.where(~maybe).select(
+        "row", n_bytes, F.col("text").cast("binary").alias("kept"), none.alias("n_removed"), none.alias("n_spans")
     )
+    return reduced.select("row", "n_bytes", "left.*").union(whole)
 
 
 def as_text(kept: Column) -> Column:
     """The text of what is left; bytes of characters that a cut parted are dropped."""
     return F.arrow_udf(
-        lambda column: pa.array([(b.as_py() or b"").decode(errors="ignore") for b in column], pa.string()), "string"
+        lambda column: converted(column, lambda b: (b or b"").decode(errors="ignore"), pa.string()), "string"
     )(kept)
 
 

@@ -31,6 +31,12 @@ def key_bitmap(keys: DataFrame, column: str, bits: int = FILTER_BITS) -> np.ndar
     return packed.ravel()
 
 
+def lets_through(packed: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Which of the long values a bitmap of `FILTER_BITS` bits has. It stays packed: unpacked, it takes eight times the memory."""
+    bit = values & (FILTER_BITS - 1)
+    return (packed[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1
+
+
 def maybe_among(value: Column, keys: DataFrame, column: str) -> Column:
     """False only where the long `value` is surely not in a column of `keys`.
 
@@ -40,8 +46,7 @@ def maybe_among(value: Column, keys: DataFrame, column: str) -> Column:
     bitmap = keys.sparkSession.sparkContext.broadcast(key_bitmap(keys, column))
 
     def test(values: pa.Array) -> pa.Array:
-        bit = values.to_numpy(zero_copy_only=False) & (FILTER_BITS - 1)
-        return pa.array((bitmap.value[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1)
+        return pa.array(lets_through(bitmap.value, values.to_numpy(zero_copy_only=False)))
 
     return F.arrow_udf(test, "boolean")(F.coalesce(value, F.lit(0)))
 

@@ -9,7 +9,7 @@ be applied to bytes.
 from __future__ import annotations
 
 import ctypes
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -75,6 +75,15 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BY
     give_back_memory()
 
 
+def converted(column: pa.Array, convert: Callable, kind: pa.DataType) -> pa.Array:
+    """`convert` applied to each text or byte string; only one slice of the results exists as Python objects."""
+    batch = pa.RecordBatch.from_arrays([column], names=["value"])
+    parts = [
+        pa.array([convert(value.as_py()) for value in part.column("value")], kind) for part in slices(iter([batch]), "value")
+    ]
+    return pa.concat_arrays(parts) if parts else pa.array([], kind)
+
+
 class Texts:
     """Texts of a column (null reads as empty) as one byte array; text i spans offsets[i] to offsets[i + 1] - 1."""
 

@@ -16,7 +16,7 @@ from chronoledger.llm.decontamination import contamination
 from chronoledger.llm.main_text import main_text
 from chronoledger.llm.near_duplicates import near_duplicate_components
 from chronoledger.llm.nearest_vectors import nearest_vectors
-from chronoledger.llm.repeated_bytes import long_common_prefixes, suffix_order, without_repeats
+from chronoledger.llm.repeated_bytes import as_text, long_common_prefixes, suffix_order, without_repeats
 from chronoledger.llm.repeated_words import without_repeated_words
 from chronoledger.llm.sharding import balanced_shards
 from chronoledger.llm.textscan import SLICE_BYTES, SPACED_WORDS, Texts, Words, byte_hashes
@@ -170,6 +170,24 @@ def test_repeated_rows_are_compared_once(spark):
         suffix_order(np.zeros((1 << 21) + 1, np.uint8), 100)
 
 
+def python_steps(df):
+    """The most Python steps that one task of the plan runs at a time; each has a worker process of its own."""
+    most, above = 0, [(-1, 0)]
+    for line in df._jdf.queryExecution().executedPlan().toString().splitlines():
+        node = re.search(r"[A-Z]\w*", line)
+        above = [(depth, n) for depth, n in above if depth < node.start()]
+        n = 0 if "Exchange" in node[0] else above[-1][1] + bool(re.search("Python|Arrow", node[0]))
+        above.append((node.start(), n))
+        most = max(most, n)
+    return most
+
+
+def test_texts_without_repeats_need_few_workers(docs):
+    found = without_repeats(docs)
+    assert python_steps(found) == 1
+    assert python_steps(found.select(as_text(found["kept"]))) == 2
+
+
 def test_repeated_words(docs, texts, empty):
     own = [words_of(text) for _, text in texts]
     windows = Counter(tuple(w[i : i + 35]) for w in own for i in range(len(w) - 34))
